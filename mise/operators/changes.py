@@ -71,7 +71,7 @@ def combine_summaries(summaries: DataFrame, keys: list[str]) -> DataFrame:
     return summaries.groupBy(*keys).agg(*aggs)
 
 
-def _field_value(f: str, value: Column, value_k: Column, reset_k: Column) -> Column:
+def field_value(f: str, value: Column, value_k: Column, reset_k: Column) -> Column:
     """A field's value: the last value set at or after the last create or delete."""
     return F.when(value_k.isNotNull() & (reset_k.isNull() | (value_k >= reset_k)), value).alias(f)
 
@@ -81,7 +81,7 @@ def finalize_state(summary: DataFrame) -> DataFrame:
     c = F.col
     return summary.where(c("last_type") != DELETE).select(
         "url",
-        *[_field_value(f, c(f), c(f"{f}_k"), c("reset_k")) for f in PAYLOAD_FIELDS],
+        *[field_value(f, c(f), c(f"{f}_k"), c("reset_k")) for f in PAYLOAD_FIELDS],
         c("last_k.changed_at").alias("last_changed_at"),
     )
 
@@ -228,7 +228,7 @@ def recipe_versions(changes: DataFrame, chunk: str = "hour", fields: list[str] |
     for f in keep:
         best = F.when(c(f"cur_{f}_k").isNotNull(), c(f"cur_{f}")).otherwise(c(f"in_{f}"))
         best_k = F.coalesce(c(f"cur_{f}_k"), c(f"in_{f}_k"))
-        out.append(_field_value(f, best, best_k, reset))
+        out.append(field_value(f, best, best_k, reset))
     return j.select(*out)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mise.operators import audit, duplicates, profile, text
 from mise.operators.curate import keep_unknown_rows
+from mise.plans import reference_sql as _sql
 from mise.plans.tables import DEFAULT_KEYWORDS, DEFAULT_SITE, dump, registry
 from mise.sources.registry import load_sites
 
@@ -157,3 +158,153 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     from mise.operators.quarantine import defects
 
     return defects(dump(spark, data_dir), load_sites(registry(spark, data_dir)))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named after the tables) stating what the queries return.
+
+_HOST = _sql.host("url")
+_URL_SHAPE = r"^(https?)://(?:[^/$.?#]|\S).\S*$"
+
+ROWS_PER_HOST_SQL = f"SELECT {_HOST} AS host, count(*) AS rows FROM recipe_dump GROUP BY 1"
+
+HOST_AUDIT_SQL = f"""
+WITH c AS (SELECT {_HOST} AS host, count(*) AS n FROM recipe_dump GROUP BY 1)
+SELECT coalesce(r.host, c.host) AS host,
+       CASE WHEN r.host IS NULL THEN 'unregistered' WHEN c.n IS NULL THEN 'absent' ELSE 'present' END AS status,
+       coalesce(c.n, 0)::BIGINT AS rows, r.rules
+FROM c FULL OUTER JOIN site_registry r ON c.host = r.host
+"""
+
+ACTIVE_SITES_SQL = f"SELECT host, rules FROM site_registry WHERE host IN (SELECT {_HOST} FROM recipe_dump WHERE url IS NOT NULL)"
+
+CAST_FAILURES_SQL = f"""
+SELECT count(*) FILTER (WHERE datePublished IS NOT NULL AND {_sql.publish_date('datePublished')} IS NULL) AS bad_dates,
+       count(*) FILTER (WHERE datePublished IS NULL) AS null_dates,
+       count(*) FILTER (WHERE recipeYield IS NOT NULL AND NOT {_sql.whole_number('recipeYield')}) AS bad_yields,
+       count(*) FILTER (WHERE recipeYield IS NULL) AS null_yields
+FROM recipe_dump
+"""
+
+PUBLISH_DATE_RANGE_SQL = f"""
+WITH d AS (SELECT {_HOST} AS host, {_sql.publish_date('datePublished')} AS pd FROM recipe_dump)
+SELECT host, min(pd) AS first_date, max(pd) AS last_date, count(pd) AS dated FROM d GROUP BY host
+UNION ALL
+SELECT '*', min(pd), max(pd), count(pd) FROM d
+"""
+
+URL_FORMAT_VIOLATIONS_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, count({c}) AS checked,
+       count(*) FILTER (WHERE {c} IS NOT NULL AND NOT regexp_matches({c}, '{_URL_SHAPE}')) AS bad,
+       count(*) FILTER (WHERE {c} IS NULL) AS nulls FROM recipe_dump"""
+    for c in ("url", "image")
+)
+
+DISTINCT_YIELDS_SQL = "SELECT recipeYield, count(*) AS rows FROM recipe_dump GROUP BY 1"
+
+_DURATIONS = f"""
+SELECT {_HOST} AS host, 'cookTime' AS column_name, cookTime AS v FROM recipe_dump
+UNION ALL SELECT {_HOST}, 'prepTime', prepTime FROM recipe_dump
+"""
+
+DURATION_CONFORMANCE_SQL = f"""
+SELECT column_name, {_sql.duration_ok('v')} AS matches, count(*) AS rows
+FROM ({_DURATIONS}) WHERE v IS NOT NULL GROUP BY 1, 2
+"""
+
+DURATION_CONFORMANCE_BY_HOST_SQL = f"""
+SELECT host, column_name, {_sql.duration_ok('v')} AS matches, count(*) AS rows
+FROM ({_DURATIONS}) WHERE v IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+DURATION_VALUES_BY_CONFORMANCE_SQL = f"""
+SELECT {_sql.duration_ok('v')} AS matches, list_sort(list(DISTINCT v)) AS value_list
+FROM ({_DURATIONS}) WHERE v IS NOT NULL AND host = 'pantry.example' GROUP BY 1
+"""
+
+DURATION_VALUE_FREQUENCIES_SQL = f"""
+SELECT v AS value, count(*) AS rows FROM ({_DURATIONS}) WHERE host = 'pantry.example' GROUP BY 1
+"""
+
+BLANK_NAMES_SQL = "SELECT url, name, description, image FROM recipe_dump WHERE name = ''"
+
+UNCASTABLE_YIELDS_SQL = f"""
+SELECT url, recipeYield FROM recipe_dump
+WHERE recipeYield IS NOT NULL AND recipeYield <> '' AND NOT {_sql.whole_number('recipeYield')}
+"""
+
+KEYWORD_COUNT_SQL = """
+SELECT count(*) FILTER (WHERE contains(lower(ingredients), 'beef')) AS matches, count(*) AS total FROM recipe_dump
+"""
+
+RECIPES_PER_YEAR_SQL = f"""
+SELECT host, year(pd)::INTEGER AS year, count(*) AS rows, count(DISTINCT url) AS urls
+FROM (SELECT {_HOST} AS host, {_sql.publish_date('datePublished')} AS pd, url FROM recipe_dump)
+WHERE pd IS NOT NULL GROUP BY 1, 2
+"""
+
+MENTION_ONLY_RECIPES_SQL = """
+SELECT url, name, description, ingredients FROM recipe_dump
+WHERE ingredients IS NOT NULL AND NOT contains(lower(ingredients), 'beef')
+  AND (coalesce(contains(lower(name), 'beef'), false) OR coalesce(contains(lower(description), 'beef'), false))
+"""
+
+INGREDIENT_LINES_SQL = """
+SELECT url, generate_subscripts(l, 1)::INTEGER AS line_no, unnest(l) AS line
+FROM (SELECT url, string_split(ingredients, chr(10)) AS l FROM recipe_dump WHERE ingredients IS NOT NULL)
+"""
+
+TOP_INGREDIENT_LINES_SQL = f"""
+WITH per_row AS (
+  SELECT DISTINCT rid, line FROM (
+    SELECT rid, lower({_sql.trim_ws('unnest(string_split(ingredients, chr(10)))')}) AS line
+    FROM (SELECT row_number() OVER () AS rid, ingredients FROM recipe_dump WHERE ingredients IS NOT NULL)
+  ) WHERE line <> ''
+), counts AS (SELECT line, count(*) AS rows FROM per_row GROUP BY line)
+SELECT row_number() OVER (ORDER BY rows DESC, line)::INTEGER AS rank, line, rows
+FROM counts ORDER BY rows DESC, line LIMIT 20
+"""
+
+DEDUPE_DUMP_SQL = "SELECT DISTINCT * FROM recipe_dump"
+
+DUPLICATE_URLS_SQL = """
+SELECT url, sum(n)::BIGINT AS copies, count(*) AS versions FROM (
+  SELECT cookTime, datePublished, description, image, ingredients, name, prepTime, recipeYield, url, count(*) AS n
+  FROM recipe_dump WHERE url IS NOT NULL
+  GROUP BY cookTime, datePublished, description, image, ingredients, name, prepTime, recipeYield, url
+) GROUP BY url HAVING sum(n) >= 2
+"""
+
+IMAGE_REUSE_SQL = """
+SELECT image, count(DISTINCT url) AS pages, count(*) AS rows FROM recipe_dump
+WHERE image IS NOT NULL AND image <> '' AND url IS NOT NULL GROUP BY image HAVING count(DISTINCT url) >= 2
+"""
+
+_TITLE_KEY = rf"nullif(lower(regexp_replace({_sql.trim_ws('name')}, '\s+', ' ', 'g')), '')"
+
+TITLE_DUPLICATES_SQL = f"""
+WITH k AS (SELECT DISTINCT {_TITLE_KEY} AS title_key, url FROM recipe_dump WHERE url IS NOT NULL)
+SELECT title_key, count(*) AS pages, count(DISTINCT {_HOST}) AS hosts FROM k
+WHERE title_key IS NOT NULL GROUP BY 1 HAVING count(*) >= 2
+"""
+
+BACKFILL_NAMES_SQL = f"""
+SELECT d.url,
+  CASE WHEN d.name IS NOT NULL AND d.name <> '' THEN d.name ELSE coalesce(
+    {_sql.marker_title('d.description', 'r.name_marker')}, {_sql.title_from_url('d.url')}, {_sql.title_from_url('d.image')}) END AS name,
+  CASE WHEN d.recipeYield IS NULL OR d.recipeYield = '' THEN NULL ELSE split_part(d.recipeYield, chr(10), 1) END AS recipeYield
+FROM recipe_dump d JOIN site_registry r ON {_sql.host('d.url')} = r.host AND r.rules = 'keep_unknown'
+"""
+
+QUARANTINE_BAD_ROWS_SQL = f"""
+SELECT * FROM (
+  SELECT url, name, datePublished, cookTime, prepTime, list_sort(list_filter([
+    CASE WHEN url IS NULL OR url = '' THEN 'no_url' END,
+    CASE WHEN url IS NOT NULL AND url <> '' AND NOT coalesce({_HOST} IN (SELECT host FROM site_registry), false) THEN 'unknown_host' END,
+    CASE WHEN datePublished IS NOT NULL AND datePublished <> '' AND {_sql.publish_date('datePublished')} IS NULL THEN 'bad_date' END,
+    CASE WHEN cookTime IS NOT NULL AND cookTime <> '' AND NOT {_sql.duration_ok('cookTime')} THEN 'bad_cook_time' END,
+    CASE WHEN prepTime IS NOT NULL AND prepTime <> '' AND NOT {_sql.duration_ok('prepTime')} THEN 'bad_prep_time' END,
+    CASE WHEN name IS NULL OR name = '' THEN 'blank_name' END
+  ], lambda x: x IS NOT NULL)) AS reasons FROM recipe_dump
+) WHERE len(reasons) > 0
+"""
