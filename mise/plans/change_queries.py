@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mise.operators import changes as ch
 from mise.operators import duplicates
+from mise.plans import reference_sql as _sql
 from mise.plans.tables import changes, dump, history
 
 DEFAULT_INSTANT = dt.datetime(2019, 7, 1, 0, 0, 0)
@@ -66,3 +67,93 @@ def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def all_known_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every url of the dump, the snapshots and the change stream."""
     return duplicates.all_known_urls(dump(spark, data_dir), history(spark, data_dir), changes(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the default parameters.
+
+
+
+_EV = f"({_sql.dedup_changes()})"
+_US = "epoch_us"
+
+CHANGES_PER_DAY_SQL = f"""
+SELECT arrival_date, change_type, count(*) AS events, count(DISTINCT url) AS recipes FROM {_EV} GROUP BY 1, 2
+"""
+
+LATE_CHANGES_SQL = f"""
+SELECT event_id, url, changed_at, arrived_at, ((epoch_us(arrived_at) - epoch_us(changed_at)) // 1000000)::BIGINT AS delay_seconds
+FROM {_EV} WHERE epoch_us(arrived_at) - epoch_us(changed_at) > 86400000000
+"""
+
+HOT_RECIPES_SQL = f"""
+SELECT (row_number() OVER (ORDER BY events DESC, url))::INTEGER AS rank, url, events, last_changed_at FROM (
+  SELECT url, count(*) AS events, max(changed_at) AS last_changed_at FROM {_EV} GROUP BY url
+) ORDER BY events DESC, url LIMIT 20
+"""
+
+REDELIVERY_REPORT_SQL = """
+SELECT arrival_date, count(*) AS rows, count(*) FILTER (WHERE rn > 1) AS redelivered
+FROM (SELECT arrival_date, row_number() OVER (PARTITION BY event_id ORDER BY arrived_at) AS rn FROM recipe_changes)
+GROUP BY 1
+"""
+
+FIELD_CHANGE_FREQUENCY_SQL = " UNION ALL ".join(
+    f"""SELECT '{f}' AS field, count(payload.{f}) AS updates, count(*) FILTER (WHERE payload.{f} = '') AS cleared
+        FROM {_EV} WHERE change_type = 'update' HAVING count(payload.{f}) > 0"""
+    for f in ["cookTime", "datePublished", "description", "image", "ingredients", "name", "prepTime", "recipeYield"]
+)
+
+ORPHAN_CHANGES_SQL = f"""
+SELECT url, count(*) FILTER (WHERE change_type IN ('update', 'delete')) AS events,
+       min(changed_at) FILTER (WHERE change_type IN ('update', 'delete')) AS first_changed_at
+FROM {_EV} GROUP BY url
+HAVING count(*) FILTER (WHERE change_type IN ('update', 'delete')) > 0
+   AND count(*) FILTER (WHERE change_type = 'create') = 0
+   AND url NOT IN (SELECT url FROM recipe_dump WHERE url IS NOT NULL)
+"""
+
+CHANGE_GAPS_SQL = f"""
+SELECT url, count(*) AS gaps, avg(g) AS mean_gap_s, min(g) AS min_gap_s, max(g) AS max_gap_s FROM (
+  SELECT url, (epoch_us(changed_at) - epoch_us(lag(changed_at) OVER (PARTITION BY url ORDER BY changed_at, event_id))) / 1e6 AS g
+  FROM {_EV}
+) WHERE g IS NOT NULL GROUP BY url
+"""
+
+EDIT_SESSIONS_SQL = f"""
+SELECT url, min(changed_at) AS session_start, max(changed_at) AS session_end, count(*) AS events FROM (
+  SELECT url, changed_at, sum(starts) OVER (PARTITION BY url ORDER BY changed_at, event_id ROWS UNBOUNDED PRECEDING) AS s
+  FROM (
+    SELECT url, changed_at, event_id,
+      CASE WHEN lag(changed_at) OVER w IS NULL OR epoch_us(changed_at) - epoch_us(lag(changed_at) OVER w) > 1800000000
+           THEN 1 ELSE 0 END AS starts
+    FROM {_EV} WINDOW w AS (PARTITION BY url ORDER BY changed_at, event_id)
+  )
+) GROUP BY url, s
+"""
+
+_FIELDS = "cookTime, datePublished, description, image, ingredients, name, prepTime, recipeYield"
+
+
+def _final_state(where: str = "") -> str:
+    return f"""
+    WITH st AS ({_sql.state_after_each_event(where)})
+    SELECT url, {_FIELDS}, changed_at AS last_changed_at FROM st
+    QUALIFY rn = max(rn) OVER (PARTITION BY url) AND present
+    """
+
+
+RECIPES_AS_OF_SQL = _final_state("WHERE changed_at <= TIMESTAMPTZ '2019-07-01 00:00:00+00'")
+
+RECIPE_VERSIONS_SQL = f"""
+WITH st AS ({_sql.state_after_each_event()})
+SELECT url, rn::INTEGER AS version, event_id, present, changed_at AS valid_from,
+       lead(changed_at) OVER (PARTITION BY url ORDER BY rn) AS valid_to, cookTime, prepTime, name, recipeYield
+FROM st
+"""
+
+ALL_KNOWN_URLS_SQL = """
+SELECT url, bool_or(s = 0) AS in_dump, bool_or(s = 1) AS in_snapshots, bool_or(s = 2) AS in_changes FROM (
+  SELECT url, 0 AS s FROM recipe_dump UNION ALL SELECT url, 1 FROM recipe_snapshots UNION ALL SELECT url, 2 FROM recipe_changes
+) WHERE url IS NOT NULL GROUP BY url
+"""

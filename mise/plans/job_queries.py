@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from mise.operators import learn, mining, quality, similarity
+from mise.plans import reference_sql as _sql
 from mise.plans import reports, state
 from mise.plans.tables import (
     DEFAULT_DATE,
@@ -167,3 +168,61 @@ def recipe_clusters(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame
 def ingredient_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vectors of ingredient words learned from recipes."""
     return learn.ingredient_embeddings(dump(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the default parameters.
+
+
+
+_TOTAL = "(coalesce(cookTime, 0) + coalesce(prepTime, 0))"
+
+DIFFICULTY_REPORT_SQL = f"""
+SELECT {_sql.level(_TOTAL)} AS difficulty, avg({_TOTAL})::DOUBLE AS avg_total_cooking_time
+FROM recipe_snapshots
+WHERE execution_date = DATE '2019-11-11' AND (cookTime IS NOT NULL OR prepTime IS NOT NULL)
+  AND contains(lower(ingredients), 'beef')
+GROUP BY 1
+"""
+
+REPORT_FROM_DUMP_SQL = f"""
+SELECT {_sql.level(_TOTAL)} AS difficulty, avg({_TOTAL})::DOUBLE AS avg_total_cooking_time
+FROM ({_sql.curated_dump()})
+WHERE (cookTime IS NOT NULL OR prepTime IS NOT NULL) AND contains(lower(ingredients), 'beef')
+GROUP BY 1
+"""
+
+REPORT_REQUESTS_BATCH_SQL = f"""
+WITH req AS (
+  SELECT request_id, execution_date,
+         list_filter(string_split_regex(lower(keywords), '[,|]'), lambda t: t <> '') AS terms
+  FROM report_requests WHERE regexp_full_match(keywords, '\\w+(?:[,|]\\w+)*[,|]?')
+), s AS (
+  SELECT execution_date, lower(ingredients) AS ing, {_TOTAL} AS total, {_sql.level(_TOTAL)} AS difficulty
+  FROM recipe_snapshots WHERE cookTime IS NOT NULL OR prepTime IS NOT NULL
+)
+SELECT req.request_id, s.difficulty, avg(s.total)::DOUBLE AS avg_total_cooking_time, count(*) AS recipes
+FROM req JOIN s ON s.execution_date = req.execution_date
+WHERE EXISTS (SELECT 1 FROM unnest(req.terms) AS t(x) WHERE contains(s.ing, t.x))
+GROUP BY 1, 2
+"""
+
+CURRENT_RECIPES_FROM_CHANGES_SQL = f"""
+WITH st AS ({_sql.state_after_each_event()})
+SELECT url, cookTime, datePublished, description, image, ingredients, name, prepTime, recipeYield,
+       changed_at AS last_changed_at
+FROM st QUALIFY rn = max(rn) OVER (PARTITION BY url) AND present
+"""
+
+DIFFICULTY_FROM_CHANGES_SQL = f"""
+WITH st AS ({_sql.state_after_each_event()}),
+cur AS (SELECT * FROM st QUALIFY rn = max(rn) OVER (PARTITION BY url) AND present),
+timed AS (
+  SELECT cur.url,
+    CASE WHEN cookTime IS NULL OR cookTime = '' THEN (CASE WHEN r.rules = 'keep_unknown' THEN NULL ELSE 0 END) ELSE {_sql.minutes('cookTime')} END AS c,
+    CASE WHEN prepTime IS NULL OR prepTime = '' THEN (CASE WHEN r.rules = 'keep_unknown' THEN NULL ELSE 0 END) ELSE {_sql.minutes('prepTime')} END AS p
+  FROM cur JOIN site_registry r ON {_sql.host('cur.url')} = r.host
+)
+SELECT url, (coalesce(c, 0) + coalesce(p, 0))::INTEGER AS total_cook_time, {_sql.level('(coalesce(c, 0) + coalesce(p, 0))')} AS difficulty
+FROM timed WHERE c IS NOT NULL OR p IS NOT NULL
+"""
