@@ -9,7 +9,7 @@ Models are Spark ML estimators, trained distributed over the partitions of the l
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, IDF, Normalizer, OneHotEncoder, StringIndexer, VectorAssembler, Word2Vec
 from pyspark.ml.regression import LinearRegression
@@ -59,22 +59,27 @@ def unknown_time_urls(rows: DataFrame) -> DataFrame:
     return text_words(per_url.where(~c("timed")).select("url", *[c(f"t.{x}").alias(x) for x in TEXT_COLUMNS]))
 
 
-def fit_time_model(labelled: DataFrame, num_features: int = 1 << 16) -> PipelineModel:
-    """Regression of log(1 + total minutes) on text words and host."""
-    stages = _text_stages(num_features) + [
+def fit_time_model(labelled: DataFrame, num_features: int = 1 << 12) -> PipelineModel:
+    """Robust (Huber) linear regression of total minutes on word presence and host.
+
+    The loss is quadratic near the fit and linear in the tails, so the long tail of very slow
+    recipes does not drag predictions up, and strong regularisation keeps the model near the
+    robust centre unless words carry real signal: the error measure is absolute.
+    """
+    stages = [
+        HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features, binary=True),
         StringIndexer(inputCol="host", outputCol="host_ix", handleInvalid="keep"),
         OneHotEncoder(inputCol="host_ix", outputCol="host_vec", handleInvalid="keep"),
-        VectorAssembler(inputCols=["tfidf", "host_vec"], outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="log_total", regParam=0.1, elasticNetParam=0.0, maxIter=50),
+        VectorAssembler(inputCols=["tf", "host_vec"], outputCol="features"),
+        LinearRegression(featuresCol="features", labelCol="total", loss="huber", epsilon=1.35, regParam=10.0, maxIter=100),
     ]
-    data = labelled.withColumn("log_total", F.log1p(F.col("total")))
-    return Pipeline(stages=stages).fit(data)
+    return Pipeline(stages=stages).fit(labelled)
 
 
 def predict_minutes(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Predicted total minutes (>= 0) per row."""
     pred = model.transform(rows)
-    return pred.withColumn("predicted_minutes", F.greatest(F.expm1(F.col("prediction")), F.lit(0.0)))
+    return pred.withColumn("predicted_minutes", F.greatest(F.col("prediction"), F.lit(0.0)))
 
 
 def impute_total_time(rows: DataFrame) -> DataFrame:
@@ -105,10 +110,12 @@ def labelled_levels(rows: DataFrame) -> DataFrame:
     return text_words(rows.where(has_time(c("cookTime"), c("prepTime")))).withColumn("label", mapping[level])
 
 
-def fit_level_model(labelled: DataFrame, num_features: int = 1 << 16) -> PipelineModel:
-    """Multinomial logistic regression of the level on text words."""
-    stages = _text_stages(num_features) + [
-        LogisticRegression(featuresCol="tfidf", labelCol="label", family="multinomial", regParam=0.05, maxIter=100)
+def fit_level_model(labelled: DataFrame, num_features: int = 1 << 12) -> PipelineModel:
+    """Random forest of the level on word presence: trees split only on words that separate the
+    levels, and otherwise vote for the most common level."""
+    stages = [
+        HashingTF(inputCol="words", outputCol="features", numFeatures=num_features, binary=True),
+        RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=100, maxDepth=6, seed=1),
     ]
     return Pipeline(stages=stages).fit(labelled)
 
