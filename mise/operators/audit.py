@@ -58,7 +58,8 @@ def host_audit(raw: DataFrame, registry: DataFrame) -> DataFrame:
 
 def active_sites(raw: DataFrame, registry: DataFrame) -> DataFrame:
     """Registered sites with at least one dump row whose host equals theirs exactly."""
-    hosts = raw.select(host_of(F.col("url")).alias("host")).where(F.col("host").isNotNull())
+    # Distinct hosts are few; their partial aggregation runs before any row leaves its task.
+    hosts = raw.select(host_of(F.col("url")).alias("host")).where(F.col("host").isNotNull()).distinct()
     return registry.select("host", "rules").join(hosts, "host", "left_semi")
 
 

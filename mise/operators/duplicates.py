@@ -23,7 +23,11 @@ def dedupe_rows(raw: DataFrame) -> DataFrame:
 
 def duplicate_urls(raw: DataFrame) -> DataFrame:
     """urls in two or more rows: copies (rows) and versions (distinct rows among them)."""
-    versions = raw.where(F.col("url").isNotNull()).groupBy(*RECIPE_FIELDS).agg(F.count(F.lit(1)).alias("n"))
+    from mise.operators.snapshots import row_digest
+
+    # Rows are compared by a digest of their exact encoding, so only url and 32 bytes move.
+    digested = raw.where(F.col("url").isNotNull()).select("url", row_digest(RECIPE_FIELDS).alias("digest"))
+    versions = digested.groupBy("url", "digest").agg(F.count(F.lit(1)).alias("n"))
     return (
         versions.groupBy("url")
         .agg(F.sum("n").cast("bigint").alias("copies"), F.count(F.lit(1)).alias("versions"))

@@ -18,24 +18,30 @@ class NoConvergenceError(RuntimeError):
     """Raised when the component labels do not settle within the allowed rounds."""
 
 
-def _symmetric(edges: DataFrame) -> DataFrame:
-    both = edges.select("u", "v").union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    return both.where(F.col("u") != F.col("v")).distinct()
+def _oriented(edges: DataFrame) -> DataFrame:
+    """Each undirected edge once, as (hi, lo) with hi > lo; self loops dropped."""
+    return edges.select(F.greatest("u", "v").alias("hi"), F.least("u", "v").alias("lo")).where(
+        F.col("hi") != F.col("lo")
+    ).distinct()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Link every larger neighbour of u to the least node around u."""
-    m = edges.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
-    return edges.join(m, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    """Link every larger neighbour of a node to the least node around it.
+
+    With edges kept as (hi, lo), the least node around ``lo`` is ``lo`` itself or its least
+    lower neighbour, which one aggregation finds for every node at once.
+    """
+    least_below = edges.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("m"))
+    linked = edges.join(least_below, edges["lo"] == least_below["node"], "left")
+    return linked.select(F.col("hi").alias("u"), F.least(F.col("lo"), F.col("m")).alias("v"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Link u and its smaller neighbours to the least of them."""
-    smaller = edges.where(F.col("v") < F.col("u"))
-    m = smaller.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
-    linked = smaller.join(m, "u")
-    return linked.select(F.col("v").alias("u"), F.col("m").alias("v")).union(
-        m.select("u", F.col("m").alias("v"))
+    """Link a node and its smaller neighbours to the least of them."""
+    least_below = edges.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("m"))
+    linked = edges.join(least_below, edges["hi"] == least_below["node"])
+    return linked.select(F.col("lo").alias("u"), F.col("m").alias("v")).union(
+        least_below.select(F.col("node").alias("u"), F.col("m").alias("v"))
     )
 
 
@@ -44,14 +50,18 @@ def connected_components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
     (string or numeric ids). The component is the least node id in it."""
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    current = _symmetric(edges).checkpoint()
+    current = _oriented(edges).checkpoint()
+    size = current.count()
     for _ in range(max_rounds):
-        nxt = _symmetric(_small_star(_symmetric(_large_star(current)))).checkpoint()
-        same = nxt.count() == current.count() and nxt.exceptAll(current).isEmpty()
-        current = nxt
+        nxt = _oriented(_small_star(_oriented(_large_star(current)))).checkpoint()
+        nxt_size = nxt.count()
+        same = nxt_size == size and nxt.exceptAll(current).isEmpty()
+        current, size = nxt, nxt_size
         if same:
             break
     else:
         raise NoConvergenceError(f"components did not settle within {max_rounds} rounds")
-    labels = current.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("component"))
-    return labels.select(F.col("u").alias("node"), "component")
+    # Converged: every edge joins a node to the least node of its component.
+    labels = current.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
+    roots = current.select(F.col("lo").alias("node"), F.col("lo").alias("component"))
+    return labels.union(roots).distinct()

@@ -146,11 +146,16 @@ def level_model_quality(rows: DataFrame, share: float = 0.2, seed: int = 42) ->
 
 
 def recipe_clusters(raw: DataFrame, k: int = 8, seed: int = 11, num_features: int = 1 << 16) -> DataFrame:
-    """Cluster pages by tf-idf weights of their ingredient words into ``k`` themes. One row per
-    page with its cluster and the cluster's three most frequent words as its theme."""
+    """Cluster pages by idf-weighted ingredient words into ``k`` themes. One row per page with
+    its cluster and the cluster's three most common words as its theme.
+
+    A page's words are its distinct ingredient words over all its rows (collected per page, so
+    bounded by the vocabulary, not by how many rows repeat the page).
+    """
     docs = (
         raw.where(F.col("url").isNotNull() & F.col("ingredients").isNotNull())
         .select("url", F.explode(word_tokens(F.col("ingredients"))).alias("w"))
+        .distinct()
         .groupBy("url")
         .agg(F.collect_list("w").alias("words"))
     )
@@ -159,7 +164,7 @@ def recipe_clusters(raw: DataFrame, k: int = 8, seed: int = 11, num_features: in
         KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=30),
     ]
     assigned = Pipeline(stages=stages).fit(docs).transform(docs).select("url", "cluster", "words")
-    counts = assigned.select("cluster", F.explode(F.array_distinct("words")).alias("w")).groupBy("cluster", "w").count()
+    counts = assigned.select("cluster", F.explode("words").alias("w")).groupBy("cluster", "w").count()
     rank = F.row_number().over(Window.partitionBy("cluster").orderBy(F.col("count").desc(), F.col("w")))
     themes = counts.withColumn("r", rank).where(F.col("r") <= 3).groupBy("cluster").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("r", "w"))), lambda s: s["w"]), " ").alias("theme")

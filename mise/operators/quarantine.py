@@ -39,3 +39,17 @@ def split_trusted(raw: DataFrame, sites: list[Site]) -> tuple[DataFrame, DataFra
     """(trusted rows, quarantined rows with reasons) of one dump, from one tagging projection."""
     tagged = raw.withColumn("reasons", reasons(sites))
     return tagged.where(F.size("reasons") == 0).drop("reasons"), tagged.where(F.size("reasons") > 0)
+
+
+def write_split(raw: DataFrame, sites: list[Site], trusted_path: str, quarantine_path: str) -> DataFrame:
+    """Tag a dump once, stage the tagged rows, and write the trusted rows and the quarantined
+    rows (raw, with their defect codes) apart. Returns the quarantined rows as written."""
+    from mise.session import fresh_folder
+
+    spark = raw.sparkSession
+    staged = fresh_folder(spark, "tagged")
+    raw.withColumn("reasons", reasons(sites)).write.parquet(staged)
+    tagged = spark.read.parquet(staged)
+    tagged.where(F.size("reasons") == 0).drop("reasons").write.parquet(trusted_path)
+    tagged.where(F.size("reasons") > 0).write.parquet(quarantine_path)
+    return spark.read.parquet(quarantine_path).select("url", "name", "datePublished", "cookTime", "prepTime", "reasons")

@@ -17,6 +17,12 @@ from mise.schemas import RECIPE_FIELDS
 MAX_BROADCAST_DATES = 1_000_000
 
 
+def row_digest(columns: list[str]):
+    """SHA-256 of a row's exact JSON encoding (NULL fields left out, '' kept), so rows can be
+    compared through a shuffle with 32 bytes instead of their full text."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
+
+
 def snapshot_dates(history: DataFrame) -> DataFrame:
     """Rows and distinct urls per stored date."""
     per_url = history.groupBy("execution_date", "url").agg(F.count(F.lit(1)).alias("n"))
@@ -57,10 +63,14 @@ def date_index(history: DataFrame) -> DataFrame:
     return dates.select("execution_date", (F.row_number().over(Window.orderBy("execution_date")) - 1).alias("idx"))
 
 
-def _indexed(history: DataFrame) -> DataFrame:
-    idx = date_index(history)
+def _small_dates(idx: DataFrame) -> tuple[DataFrame, int]:
+    """The date numbering marked for broadcast when its (counted) size allows."""
     n = idx.count()
-    side = F.broadcast(idx) if n <= MAX_BROADCAST_DATES else idx
+    return (F.broadcast(idx) if n <= MAX_BROADCAST_DATES else idx), n
+
+
+def _indexed(history: DataFrame, idx: DataFrame | None = None) -> tuple[DataFrame, int]:
+    side, n = _small_dates(date_index(history) if idx is None else idx)
     return history.join(side, "execution_date"), n
 
 
@@ -79,11 +89,13 @@ def recipe_lifespans(history: DataFrame) -> DataFrame:
 def churn_per_date(history: DataFrame) -> DataFrame:
     """Per stored date after the first: urls added, removed, changed (different sets of distinct
     rows) and kept, compared with the previous stored date."""
-    rows, n_dates = _indexed(history.select("execution_date", *RECIPE_FIELDS).distinct())
-    new = rows.select((F.col("idx")).alias("pair"), F.lit(True).alias("is_new"), F.lit(False).alias("is_old"), *RECIPE_FIELDS)
-    old = rows.select((F.col("idx") + 1).alias("pair"), F.lit(False).alias("is_new"), F.lit(True).alias("is_old"), *RECIPE_FIELDS)
+    digested = history.select("execution_date", "url", row_digest(RECIPE_FIELDS).alias("digest")).distinct()
+    idx = date_index(history)
+    rows, n_dates = _indexed(digested, idx)
+    new = rows.select(F.col("idx").alias("pair"), F.lit(True).alias("is_new"), F.lit(False).alias("is_old"), "url", "digest")
+    old = rows.select((F.col("idx") + 1).alias("pair"), F.lit(False).alias("is_new"), F.lit(True).alias("is_old"), "url", "digest")
     both = new.union(old).where((F.col("pair") >= 1) & (F.col("pair") < n_dates))
-    per_row = both.groupBy("pair", *RECIPE_FIELDS).agg(F.bool_or("is_new").alias("n"), F.bool_or("is_old").alias("o"))
+    per_row = both.groupBy("pair", "url", "digest").agg(F.bool_or("is_new").alias("n"), F.bool_or("is_old").alias("o"))
     per_url = per_row.groupBy("pair", "url").agg(
         F.bool_or("n").alias("on_new"), F.bool_or("o").alias("on_old"), F.bool_or(F.col("n") != F.col("o")).alias("differs")
     )
@@ -93,8 +105,8 @@ def churn_per_date(history: DataFrame) -> DataFrame:
         F.count_if(F.col("on_new") & F.col("on_old") & F.col("differs")).alias("changed"),
         F.count_if(F.col("on_new") & F.col("on_old") & ~F.col("differs")).alias("kept"),
     )
-    idx = date_index(history)
-    return counts.join(F.broadcast(idx), counts["pair"] == idx["idx"]).select(
+    small_idx, _ = _small_dates(idx)
+    return counts.join(small_idx, counts["pair"] == small_idx["idx"]).select(
         "execution_date", "added", "removed", "changed", "kept"
     )
 
@@ -111,8 +123,8 @@ def difficulty_transitions(history: DataFrame) -> DataFrame:
         .where(F.col("lo") == F.col("hi"))
         .select("execution_date", "url", F.col("lo").alias("level"))
     )
-    idx = date_index(history)
-    lv = levels.join(F.broadcast(idx), "execution_date")
+    idx, _ = _small_dates(date_index(history))
+    lv = levels.join(idx, "execution_date")
     cur = lv.alias("cur")
     prev = lv.select("url", (F.col("idx") + 1).alias("idx"), F.col("level").alias("prev_level"))
     return (

@@ -8,6 +8,7 @@ from mise.operators import audit, duplicates, profile, text
 from mise.operators.curate import keep_unknown_rows
 from mise.plans import reference_sql as _sql
 from mise.plans.tables import DEFAULT_KEYWORDS, DEFAULT_SITE, dump, registry
+from mise.session import fresh_folder
 from mise.sources.registry import load_sites
 
 
@@ -154,10 +155,12 @@ def backfill_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dump rows with the row-level defects that stop them from being trusted."""
-    from mise.operators.quarantine import defects
+    """Dump rows with the row-level defects that stop them from being trusted; the trusted and
+    the quarantined rows are written apart, and the quarantined ones are returned."""
+    from mise.operators.quarantine import write_split
 
-    return defects(dump(spark, data_dir), load_sites(registry(spark, data_dir)))
+    out = fresh_folder(spark, "quarantine")
+    return write_split(dump(spark, data_dir), load_sites(registry(spark, data_dir)), f"{out}/trusted", f"{out}/quarantined")
 
 
 # ---------------------------------------------------------------------------------------------

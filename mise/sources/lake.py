@@ -52,15 +52,16 @@ def write_snapshot(
     """Write ``df`` as the Parquet snapshot of ``run_date``; only that date's folder is touched.
 
     Fails when the date exists unless ``overwrite``. ``max_files`` caps the file count with a
-    rebalance (a shuffle that keeps upstream parallelism, unlike ``coalesce``).
+    round-robin shuffle (which keeps upstream parallelism, unlike ``coalesce``). Partitioned
+    writes are rebalanced by the partition columns: AQE groups each value's rows into few tasks
+    but splits a value that holds a large share of the rows over many.
     """
     path = dated_folder(root, run_date)
     out = df
     if max_files:
-        out = out.repartition(max_files) if not partition_by else out.repartition(max_files, *partition_by)
+        out = out.repartition(max_files)
     elif partition_by:
-        # One writer task per partition value keeps the file count per folder low.
-        out = out.repartition(*[F.col(c) for c in partition_by])
+        out = out.hint("rebalance", *partition_by)
     writer = out.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -153,3 +153,40 @@ def test_frequent_sets_match_counting(spark):
     assert got == want
     pairs = {(r["token_a"], r["token_b"]): r["baskets"] for r in job_queries.ingredient_cooccurrence(spark, data).collect()}
     assert pairs == {c: n for c, n in counts.items() if len(c) == 2 and n >= 50}
+
+
+def test_near_duplicates_on_planted_pairs(spark):
+    """Made-up ingredient lists: pairs planted at known similarities among random lists."""
+    rnd = random.Random(41)
+    vocab = [f"zq{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(400)]
+    rows = []
+    for i in range(300):
+        words = rnd.sample(vocab, 12)
+        rows.append((f"http://ranch.example/r{i:03d}", "\n".join(words)))
+    planted = []
+    for i in range(40):
+        base = rnd.sample(vocab, 20)
+        change = rnd.choice([0, 1, 2, 4, 8])
+        other = base[: 20 - change] + rnd.sample([w for w in vocab if w not in base], change)
+        a, b = f"http://ranch.example/p{i:03d}a", f"http://ranch.example/p{i:03d}b"
+        rows += [(a, "\n".join(base)), (b, "\n".join(other))]
+        planted.append((a, b, len(set(base) & set(other)) / len(set(base) | set(other))))
+    raw = spark.createDataFrame(
+        [(None, None, None, None, ing, None, None, None, url) for url, ing in rows],
+        "cookTime string, datePublished string, description string, image string, ingredients string, "
+        "name string, prepTime string, recipeYield string, url string",
+    )
+    from mise.operators.similarity import near_duplicates
+
+    got = {(r["url_a"], r["url_b"]): r["similarity"] for r in near_duplicates(raw, 0.8).collect()}
+    sets = {u: set(i.split("\n")) for u, i in rows}
+    exact = set()
+    urls = sorted(sets)
+    for i, a in enumerate(urls):
+        for b in urls[i + 1 :]:
+            if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.8:
+                exact.add((a, b))
+    assert exact
+    assert len(set(got) & exact) >= 0.9 * len(exact)
+    for (a, b), s in got.items():
+        assert abs(s - len(sets[a] & sets[b]) / len(sets[a] | sets[b])) < 1e-9 and s >= 0.8
