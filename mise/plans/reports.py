@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from mise.functions import parse_keywords
 from mise.operators import report
 from mise.operators.curate import HOST, curate, registered
-from mise.plans.validation import CURATED_SUITE, REPORT_SUITE, validation_run
+from mise.operators.quality import evaluate_suite, observed_suite
+from mise.plans.validation import CURATED_SUITE, REPORT_SUITE, record_run
 from mise.schemas import RECIPE_FIELDS, REPORT_SCHEMA
 from mise.sources.lake import as_date, read_csv_report, read_snapshot, write_csv_report
 from mise.sources.registry import load_sites
@@ -38,13 +39,15 @@ def difficulty_report_job(
     """
     parse_keywords(keywords)
     rows = read_snapshot(spark, lake_root, run_date)
-    result = report.difficulty_report(rows, keywords)
+    # The curated suite's aggregates ride along the report's own scan of the date.
+    observed, curated_results = (rows, None) if checks is None else observed_suite(rows, checks, CURATED_SUITE)
+    result = report.difficulty_report(observed, keywords)
     path = write_csv_report(result, report_root, run_date, overwrite=overwrite)
     written = read_csv_report(spark, path, REPORT_SCHEMA)
     if checks is not None:
-        validation_run(
-            [(rows, CURATED_SUITE), (written, REPORT_SUITE)],
-            checks,
+        results = curated_results().unionByName(evaluate_suite(written, checks, REPORT_SUITE))
+        record_run(
+            results,
             run_name or f"report-{as_date(run_date)}",
             dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
             validation_log,
