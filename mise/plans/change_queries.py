@@ -64,6 +64,14 @@ def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ch.redelivery_report(changes(spark, data_dir))
 
 
+def site_freshness(spark: SparkSession, data_dir: str, recent_days: int = 30) -> DataFrame:
+    """Per registered site: latest publication, latest snapshot, and recent change activity."""
+    from mise.operators.monitoring import site_freshness as freshness
+    from mise.plans.tables import registry
+
+    return freshness(dump(spark, data_dir), history(spark, data_dir), changes(spark, data_dir), registry(spark, data_dir), recent_days)
+
+
 def all_known_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every url of the dump, the snapshots and the change stream."""
     return duplicates.all_known_urls(dump(spark, data_dir), history(spark, data_dir), changes(spark, data_dir))
@@ -157,3 +165,17 @@ SELECT url, bool_or(s = 0) AS in_dump, bool_or(s = 1) AS in_snapshots, bool_or(s
   SELECT url, 0 AS s FROM recipe_dump UNION ALL SELECT url, 1 FROM recipe_snapshots UNION ALL SELECT url, 2 FROM recipe_changes
 ) WHERE url IS NOT NULL GROUP BY url
 """
+
+SITE_FRESHNESS_SQL = f"""
+WITH pub AS (SELECT {_sql.host('url')} AS host, max({_sql.publish_date('datePublished')}) AS last_published FROM recipe_dump GROUP BY 1),
+seen AS (SELECT {_sql.host('url')} AS host, max(execution_date) AS last_snapshot FROM recipe_snapshots GROUP BY 1),
+latest AS (SELECT DISTINCT {_sql.host('url')} AS host, url FROM recipe_snapshots
+           WHERE execution_date = (SELECT max(execution_date) FROM recipe_snapshots)),
+ev AS ({_sql.dedup_changes()}),
+recent AS (SELECT DISTINCT url FROM ev WHERE changed_at >= (SELECT max(changed_at) FROM ev) - INTERVAL 30 DAYS),
+per AS (SELECT host, count(*) AS n, count(r.url) AS c FROM latest LEFT JOIN recent r USING (url) GROUP BY host)
+SELECT s.host, pub.last_published, seen.last_snapshot, coalesce(per.n, 0)::BIGINT AS snapshot_recipes,
+       coalesce(per.c, 0)::BIGINT AS recently_changed,
+       CASE WHEN per.n > 0 THEN per.c / per.n END::DOUBLE AS changed_share
+FROM site_registry s LEFT JOIN pub USING (host) LEFT JOIN seen USING (host) LEFT JOIN per USING (host)
+"""

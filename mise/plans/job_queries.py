@@ -89,6 +89,12 @@ def check_suite(spark: SparkSession, data_dir: str, suite: str = RAW_SUITE) -> D
     return quality.evaluate_suite(tables[suite](), checks(spark, data_dir), suite)
 
 
+def curated_suite_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated suite on every stored snapshot date, from one grouped aggregation, to follow
+    data quality over time."""
+    return quality.evaluate_suite_by(history(spark, data_dir), checks(spark, data_dir), CURATED_SUITE, ["execution_date"])
+
+
 def schema_checks(spark: SparkSession, data_dir: str, suite: str = CURATED_SUITE) -> DataFrame:
     """Presence and type checks of a suite answered from the snapshot table's schema."""
     table = history(spark, data_dir).drop("execution_date")

@@ -99,3 +99,26 @@ def test_schema_checks_read_no_rows(spark):
     )
     got = {r["check_id"]: (r["present"], r["actual_type"], r["success"]) for r in schema_checks(spark, table, checks, "s").collect()}
     assert got == {1: (True, "StringType", True), 2: (True, "LongType", False), 3: (False, None, False)}
+
+
+def test_grouped_suite_equals_per_group_runs(spark):
+    from pyspark.sql import functions as F
+
+    from mise.operators.quality import evaluate_suite, evaluate_suite_by
+    from mise.plans.tables import checks, history
+
+    data = os.path.join(data_root(), "odd")
+    h, ch = history(spark, data), checks(spark, data)
+    grouped = evaluate_suite_by(h, ch, "recipes_curated", ["execution_date"]).collect()
+    days = sorted({r["execution_date"] for r in grouped})
+    assert days
+    for day in days:
+        mine = sorted(tuple(r)[1:] for r in grouped if r["execution_date"] == day)
+        alone = evaluate_suite(h.where(F.col("execution_date") == day).drop("execution_date"), ch, "recipes_curated")
+        assert mine == sorted(map(tuple, alone.collect()))
+    raw = spark.read.parquet(os.path.join(data, "recipe_dump.parquet")).withColumn("g", F.col("url").substr(1, 5))
+    grouped = evaluate_suite_by(raw, ch, "recipes_raw", ["g"]).collect()
+    for g in {r["g"] for r in grouped}:
+        mine = sorted(tuple(r)[1:] for r in grouped if r["g"] == g)
+        part = raw.where(F.col("g").eqNullSafe(F.lit(g))).drop("g")
+        assert mine == sorted(map(tuple, evaluate_suite(part, ch, "recipes_raw").collect()))
