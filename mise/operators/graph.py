@@ -45,23 +45,29 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
+def is_star_forest(edges: DataFrame) -> bool:
+    """Whether (hi, lo) edges form disjoint stars: no node is both above and below another, and
+    every node above has exactly one edge. Then each edge joins a node to the least node of its
+    component, and the components can be read off."""
+    ends = edges.select(F.col("hi").alias("n"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        edges.select(F.col("lo").alias("n"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+    )
+    per_node = ends.groupBy("n").agg(F.sum("up").alias("ups"), F.max("down").alias("down"))
+    return per_node.where((F.col("ups") > 1) | ((F.col("ups") >= 1) & (F.col("down") == 1))).isEmpty()
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
     """(node, component) for every node of an undirected edge list with columns ``u`` and ``v``
     (string or numeric ids). The component is the least node id in it."""
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     current = _oriented(edges).checkpoint()
-    size = current.count()
     for _ in range(max_rounds):
-        nxt = _oriented(_small_star(_oriented(_large_star(current)))).checkpoint()
-        nxt_size = nxt.count()
-        same = nxt_size == size and nxt.exceptAll(current).isEmpty()
-        current, size = nxt, nxt_size
-        if same:
+        if is_star_forest(current):
             break
+        current = _oriented(_small_star(_oriented(_large_star(current)))).checkpoint()
     else:
         raise NoConvergenceError(f"components did not settle within {max_rounds} rounds")
-    # Converged: every edge joins a node to the least node of its component.
     labels = current.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
     roots = current.select(F.col("lo").alias("node"), F.col("lo").alias("component"))
     return labels.union(roots).distinct()
