@@ -20,7 +20,7 @@ from mise.functions import (
     publish_date,
     title_from_url,
 )
-from mise.schemas import CURATED_SCHEMA, RECIPE_FIELDS
+from mise.schemas import CURATED_SCHEMA
 from mise.sources.registry import KEEP_UNKNOWN, ZERO_FILL, Site
 
 HOST = "url_domain"
@@ -134,7 +134,6 @@ def keep_unknown_rows(raw: DataFrame, sites: list[Site]) -> DataFrame:
 
 __all__ = [
     "HOST",
-    "RECIPE_FIELDS",
     "backfilled_name",
     "curate",
     "curated_columns",

@@ -24,7 +24,7 @@ def ingredient_tokens(raw: DataFrame) -> DataFrame:
 
 def top_ingredient_lines(raw: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` most common trimmed, lower-cased, non-empty ingredient lines, each counted once
-    per dump row, ties broken by line text. Only the top ``n`` reach the driver-side ranking."""
+    per dump row, ties broken by line text. Only the top ``n`` rows reach the final ranking."""
     lines = F.transform(F.split(F.col("ingredients"), "\n"), lambda s: F.lower(trim_space(s)))
     per_row = raw.where(F.col("ingredients").isNotNull()).select(F.explode(F.array_distinct(lines)).alias("line"))
     counts = per_row.where(F.col("line") != "").groupBy("line").agg(F.count(F.lit(1)).alias("rows"))
