@@ -119,6 +119,14 @@ def curate(raw: DataFrame, sites: list[Site], keep_host: bool = False) -> DataFr
     return hosted.select(*cols)
 
 
+def split_by_site(raw: DataFrame, sites: list[Site]) -> dict[str, DataFrame]:
+    """One table per registered site (its rows, by exact host); a site without rows gets an
+    empty table. Each table is a filter over the same scan; prefer ``curate`` to clean all
+    sites in one pass."""
+    hosted = with_host(raw)
+    return {s.host: hosted.where(F.col(HOST) == F.lit(s.host)).drop(HOST) for s in sites}
+
+
 def keep_unknown_rows(raw: DataFrame, sites: list[Site]) -> DataFrame:
     """Raw rows of keep_unknown sites with their names backfilled and yields cut to a first line."""
     keep_unknown = [s for s in sites if s.rules == KEEP_UNKNOWN]
@@ -139,6 +147,7 @@ __all__ = [
     "curated_columns",
     "keep_unknown_rows",
     "marker_pattern",
+    "split_by_site",
     "registered",
     "title_after_marker",
     "with_host",

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mise.functions import difficulty_of, has_time, total_minutes
+from mise.operators import reconcile
 from mise.schemas import RECIPE_FIELDS
 
 # Largest date table broadcast to the history scan (one row per stored date).
@@ -31,30 +32,23 @@ def snapshot_dates(history: DataFrame) -> DataFrame:
     )
 
 
-def _two_dates(history: DataFrame, date_a, date_b) -> DataFrame:
-    h = history.where(F.col("execution_date").isin(date_a, date_b))
-    side = F.when(F.col("execution_date") == F.lit(date_a), F.lit("A")).otherwise(F.lit("B"))
-    return h.select(side.alias("side"), *RECIPE_FIELDS).groupBy(*RECIPE_FIELDS).agg(
-        F.min("side").alias("lo"), F.max("side").alias("hi")
-    )
+def _on(history: DataFrame, day) -> DataFrame:
+    return history.where(F.col("execution_date") == F.lit(day)).select(*RECIPE_FIELDS)
 
 
 def snapshot_diff(history: DataFrame, date_a, date_b) -> DataFrame:
     """Distinct rows found on exactly one of two dates, tagged 'A' or 'B'."""
-    g = _two_dates(history, date_a, date_b)
-    return g.where(F.col("lo") == F.col("hi")).select(F.col("lo").alias("side"), *RECIPE_FIELDS)
+    return reconcile.table_diff(_on(history, date_a), _on(history, date_b))
 
 
 def snapshot_intersect(history: DataFrame, date_a, date_b) -> DataFrame:
     """Distinct rows found on both dates."""
-    g = _two_dates(history, date_a, date_b)
-    return g.where(F.col("lo") != F.col("hi")).select(*RECIPE_FIELDS)
+    return reconcile.intersect_rows(_on(history, date_a), _on(history, date_b))
 
 
 def snapshot_new_rows(history: DataFrame, date_a, date_b) -> DataFrame:
     """Distinct rows of date B that date A does not have."""
-    g = _two_dates(history, date_a, date_b)
-    return g.where((F.col("lo") == "B") & (F.col("hi") == "B")).select(*RECIPE_FIELDS)
+    return reconcile.except_rows(_on(history, date_b), _on(history, date_a))
 
 
 def date_index(history: DataFrame) -> DataFrame:

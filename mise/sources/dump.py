@@ -38,3 +38,9 @@ def with_date_parsed(raw: DataFrame) -> DataFrame:
     from mise.functions import publish_date
 
     return raw.withColumn("datePublished", publish_date(F.col("datePublished")))
+
+
+def write_json_lines(df: DataFrame, path: str, overwrite: bool = True) -> str:
+    """Write rows as JSON Lines (NULL fields left out), replacing ``path`` by default."""
+    df.write.mode("overwrite" if overwrite else "errorifexists").json(path)
+    return path

@@ -88,9 +88,13 @@ def write_csv_report(df: DataFrame, root: str, run_date, overwrite: bool = False
     return path
 
 
-def read_csv_report(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a headed CSV report back with its schema, failing on malformed lines."""
-    return spark.read.option("header", True).option("mode", "FAILFAST").schema(schema).csv(path)
+def read_csv_report(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read a headed CSV report back: typed by ``schema`` and failing on malformed lines, or,
+    without a schema, with every column as text."""
+    reader = spark.read.option("header", True)
+    if schema is None:
+        return reader.option("inferSchema", False).csv(path)
+    return reader.option("mode", "FAILFAST").schema(schema).csv(path)
 
 
 def append_log(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
