@@ -11,7 +11,7 @@ from mise.operators import duplicates
 from mise.plans import reference_sql as _sql
 from mise.plans.tables import changes, dump, history
 
-DEFAULT_INSTANT = dt.datetime(2019, 7, 1, 0, 0, 0)
+DEFAULT_INSTANT = dt.datetime(2019, 7, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def recipes_as_of(spark: SparkSession, data_dir: str, instant=DEFAULT_INSTANT) -> DataFrame:

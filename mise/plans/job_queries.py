@@ -29,7 +29,7 @@ from mise.session import fresh_folder, table_path
 from mise.sources.dump import with_date_parsed
 
 DEFAULT_RUN_NAME = "nightly"
-DEFAULT_RUN_TIME = dt.datetime(2019, 11, 11, 6, 0, 0)
+DEFAULT_RUN_TIME = dt.datetime(2019, 11, 11, 6, 0, 0, tzinfo=dt.timezone.utc)
 DEFAULT_ROLL_TO = dt.date(2019, 11, 18)
 
 
@@ -44,6 +44,7 @@ def difficulty_report(spark: SparkSession, data_dir: str, run_date=DEFAULT_DATE,
         f"{out}/report",
         checks=checks(spark, data_dir),
         validation_log=f"{out}/validation_log",
+        by_folder=False,
     )
 
 

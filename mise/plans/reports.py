@@ -29,16 +29,19 @@ def difficulty_report_job(
     validation_log: str | None = None,
     overwrite: bool = False,
     run_name: str | None = None,
+    by_folder: bool = True,
 ) -> DataFrame:
     """Average total minutes per difficulty for the keyword recipes of one run date.
 
     The keyword list is validated before anything is read; only the snapshot of the date is
     read (a partition filter); the report is written as exactly one headed CSV under
     ``<report_root>/execution_date=D``, even when empty. The curated suite is evaluated on the
-    input and the report suite on the written report. Returns the report as written.
+    input (from the report's own scan) and the report suite on the written report. Returns the
+    report as written. ``by_folder`` tells whether ``lake_root`` is a lake of date folders or
+    one dataset with an ``execution_date`` column.
     """
     parse_keywords(keywords)
-    rows = read_snapshot(spark, lake_root, run_date)
+    rows = read_snapshot(spark, lake_root, run_date, by_folder=by_folder)
     # The curated suite's aggregates ride along the report's own scan of the date.
     observed, curated_results = (rows, None) if checks is None else observed_suite(rows, checks, CURATED_SUITE)
     result = report.difficulty_report(observed, keywords)

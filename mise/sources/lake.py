@@ -69,10 +69,16 @@ def write_snapshot(
     return path
 
 
-def read_snapshot(spark: SparkSession, root: str, run_date) -> DataFrame:
-    """The rows of one run date from a lake root laid out as ``execution_date=D`` folders,
-    without the date column. The date filter prunes every other folder."""
+def read_snapshot(spark: SparkSession, root: str, run_date, by_folder: bool = True) -> DataFrame:
+    """The rows of one run date, without the date column.
+
+    With ``by_folder`` the root is a lake of ``execution_date=D`` folders and only the date's
+    folder is listed and read. Otherwise the root is one dataset with an ``execution_date``
+    column, and the date filter is pushed into the Parquet scan.
+    """
     day = as_date(run_date)
+    if by_folder:
+        return spark.read.option("basePath", root).parquet(dated_folder(root, day)).drop("execution_date")
     return spark.read.parquet(root).where(F.col("execution_date") == F.lit(day)).drop("execution_date")
 
 
