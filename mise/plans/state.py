@@ -46,8 +46,15 @@ def merge_changes(spark: SparkSession, changes: DataFrame, state_root: str) -> D
 
 def difficulty_from_changes(changes: DataFrame, registry: DataFrame) -> DataFrame:
     """Current difficulty of every present recipe on a registered site with a known time."""
+    return difficulty_of_recipes(ch.current_recipes(changes), registry)
+
+
+def difficulty_of_recipes(present: DataFrame, registry: DataFrame) -> DataFrame:
+    """Difficulty of raw recipe states (url and the eight raw fields, e.g. from the change
+    stream's current state): times by the rules of each recipe's registered site; recipes of
+    unregistered hosts and recipes with no known time are left out."""
     sites = load_sites(registry)
-    state = ch.current_recipes(changes).select(*RECIPE_FIELDS)
+    state = present.select(*RECIPE_FIELDS)
     hosted = state.withColumn(HOST, host_of(F.col("url"))).where(registered(F.col(HOST), sites))
     curated = curate(hosted.select(*RECIPE_FIELDS), sites)
     c = F.col

@@ -63,3 +63,20 @@ def test_hourly_counts_match_batch(spark):
     }
     assert got == want
     assert all(isinstance(k[0], dt.datetime) for k in got)
+
+
+def test_state_log_stream_matches_batch_state(spark):
+    from mise.operators.changes import current_recipes
+    from mise.streaming.state import compact_state, current_state, stream_recipe_state
+
+    rows = make_events(seed=37)
+    base = fresh_folder(spark, "state-stream")
+    incoming, log, ckpt = f"{base}/in", f"{base}/log", f"{base}/ckpt"
+    land_in_parts(spark, rows[: len(rows) // 2], incoming, 2)
+    stream_recipe_state(spark, incoming, log, ckpt, max_files_per_trigger=1).awaitTermination()
+    land_in_parts(spark, rows[len(rows) // 2 :], incoming, 2)
+    stream_recipe_state(spark, incoming, log, ckpt, max_files_per_trigger=1).awaitTermination()
+    want = sorted(map(tuple, current_recipes(spark.createDataFrame(rows, CHANGES_SCHEMA)).collect()), key=repr)
+    assert sorted(map(tuple, current_state(spark, log).collect()), key=repr) == want
+    compacted = compact_state(spark, log, f"{base}/compacted")
+    assert sorted(map(tuple, current_state(spark, compacted).collect()), key=repr) == want
