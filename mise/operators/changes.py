@@ -20,16 +20,22 @@ from mise.schemas import PAYLOAD_FIELDS
 
 CREATE, UPDATE, DELETE = "create", "update", "delete"
 EVENT_COLUMNS = ["event_id", "url", "change_type", "changed_at", "arrived_at", "arrival_date", "payload"]
+# What recipe state needs of an event.
+STATE_COLUMNS = ["url", "change_type", "changed_at", "payload"]
 
 
-def dedupe_events(changes: DataFrame) -> DataFrame:
-    """One row per event_id: the copy that arrived first (copies with equal arrival are equal)."""
-    cols = [c for c in changes.columns if c != "event_id"]
+def dedupe_events(changes: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per event_id: the copy that arrived first (copies with equal arrival are equal).
+
+    ``columns`` names the columns the caller needs; only those travel through the shuffle, so
+    counting queries do not move the payloads.
+    """
+    cols = [c for c in (columns or changes.columns) if c != "event_id"]
     first = changes.groupBy("event_id").agg(F.min_by(F.struct(*cols), F.col("arrived_at")).alias("e"))
     return first.select("event_id", *[F.col(f"e.{c}").alias(c) for c in cols])
 
 
-def order_key(df_changed_at: Column | None = None) -> Column:
+def order_key() -> Column:
     """The order of a url's events: (changed_at, event_id)."""
     return F.struct(F.col("changed_at").alias("changed_at"), F.col("event_id").alias("event_id"))
 
@@ -88,7 +94,7 @@ def finalize_state(summary: DataFrame) -> DataFrame:
 
 def state_summary(changes: DataFrame, until=None) -> DataFrame:
     """Per-url state summary of deduplicated events (those with changed_at <= ``until``)."""
-    events = dedupe_events(changes)
+    events = dedupe_events(changes, STATE_COLUMNS)
     if until is not None:
         events = events.where(F.col("changed_at") <= F.lit(until).cast("timestamp"))
     return combine_summaries(event_summaries(events), ["url"])
@@ -96,7 +102,7 @@ def state_summary(changes: DataFrame, until=None) -> DataFrame:
 
 def merge_state(previous: DataFrame | None, changes: DataFrame) -> DataFrame:
     """A stored per-url summary merged with new change events (idempotent)."""
-    new = event_summaries(dedupe_events(changes))
+    new = event_summaries(dedupe_events(changes, STATE_COLUMNS))
     if previous is not None:
         new = previous.select(*new.columns).unionByName(new)
     return combine_summaries(new, ["url"])
@@ -134,7 +140,7 @@ def _seconds_between(later: Column, earlier: Column) -> Column:
 
 def change_gaps(changes: DataFrame, chunk: str = "hour") -> DataFrame:
     """Per url with two or more events: the number of gaps and their mean, min and max seconds."""
-    ev = with_previous_time(dedupe_events(changes).select("event_id", "url", "changed_at"), chunk)
+    ev = with_previous_time(dedupe_events(changes, ["url", "changed_at"]), chunk)
     gaps = ev.where(F.col("prev_changed_at").isNotNull()).select(
         "url", _seconds_between(F.col("changed_at"), F.col("prev_changed_at")).alias("gap")
     )
@@ -149,7 +155,7 @@ def change_gaps(changes: DataFrame, chunk: str = "hour") -> DataFrame:
 def edit_sessions(changes: DataFrame, gap_seconds: int = 1800, chunk: str = "hour") -> DataFrame:
     """Editing sessions per url: a new session starts at the first event and after any quiet gap
     longer than ``gap_seconds``. One row per session with its first and last change and size."""
-    ev = with_previous_time(dedupe_events(changes).select("event_id", "url", "changed_at"), chunk)
+    ev = with_previous_time(dedupe_events(changes, ["url", "changed_at"]), chunk)
     starts = ev.withColumn(
         "starts",
         (
@@ -185,7 +191,7 @@ def recipe_versions(changes: DataFrame, chunk: str = "hour", fields: list[str] |
     ``present`` is false after a delete, when the fields are NULL.
     """
     keep = fields or ["cookTime", "prepTime", "name", "recipeYield"]
-    ev = _chunked(dedupe_events(changes), chunk)
+    ev = _chunked(dedupe_events(changes, STATE_COLUMNS), chunk)
     sums = event_summaries(ev).withColumn("chunk", F.date_trunc(chunk, F.col("last_k.changed_at")))
     chunk_sum = combine_summaries(sums, ["url", "chunk"])
     before = Window.partitionBy("url").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
@@ -237,7 +243,7 @@ def recipe_versions(changes: DataFrame, chunk: str = "hour", fields: list[str] |
 
 def changes_per_day(changes: DataFrame) -> DataFrame:
     """Deduplicated events and distinct urls per (arrival_date, change_type)."""
-    ev = dedupe_events(changes)
+    ev = dedupe_events(changes, ["url", "change_type", "arrival_date"])
     per_url = ev.groupBy("arrival_date", "change_type", "url").agg(F.count(F.lit(1)).alias("n"))
     return per_url.groupBy("arrival_date", "change_type").agg(
         F.sum("n").cast("bigint").alias("events"), F.count(F.lit(1)).alias("recipes")
@@ -246,7 +252,7 @@ def changes_per_day(changes: DataFrame) -> DataFrame:
 
 def late_changes(changes: DataFrame, allowed_lag_seconds: int = 86_400) -> DataFrame:
     """Events that landed more than the allowed lag after they happened."""
-    ev = dedupe_events(changes)
+    ev = dedupe_events(changes, ["url", "changed_at", "arrived_at"])
     lag_us = F.unix_micros(F.col("arrived_at")) - F.unix_micros(F.col("changed_at"))
     return ev.where(lag_us > F.lit(allowed_lag_seconds * 1_000_000)).select(
         "event_id", "url", "changed_at", "arrived_at", F.floor(lag_us / F.lit(1_000_000)).cast("bigint").alias("delay_seconds")
@@ -255,7 +261,7 @@ def late_changes(changes: DataFrame, allowed_lag_seconds: int = 86_400) -> DataF
 
 def hot_recipes(changes: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` urls with the most events (ties by url), ranked 1..n."""
-    ev = dedupe_events(changes)
+    ev = dedupe_events(changes, ["url", "changed_at"])
     per_url = ev.groupBy("url").agg(F.count(F.lit(1)).alias("events"), F.max("changed_at").alias("last_changed_at"))
     top = per_url.orderBy(F.col("events").desc(), F.col("url").asc()).limit(n)
     rank = F.row_number().over(Window.orderBy(F.col("events").desc(), F.col("url").asc()))
@@ -274,7 +280,7 @@ def redelivery_report(changes: DataFrame) -> DataFrame:
 
 def field_change_frequency(changes: DataFrame) -> DataFrame:
     """Per payload field: updates that set it and updates that cleared it ('')."""
-    ups = dedupe_events(changes).where(F.col("change_type") == UPDATE)
+    ups = dedupe_events(changes, ["change_type", "payload"]).where(F.col("change_type") == UPDATE)
     pairs = ups.select(
         F.explode(
             F.array(*[F.struct(F.lit(f).alias("field"), F.col("payload").getField(f).alias("value")) for f in PAYLOAD_FIELDS])
@@ -287,7 +293,7 @@ def field_change_frequency(changes: DataFrame) -> DataFrame:
 
 def orphan_changes(changes: DataFrame, dump: DataFrame) -> DataFrame:
     """urls with updates or deletes but no create event and no dump row."""
-    ev = dedupe_events(changes)
+    ev = dedupe_events(changes, ["url", "change_type", "changed_at"])
     ud = F.col("change_type").isin(UPDATE, DELETE)
     per_url = ev.groupBy("url").agg(
         F.count_if(ud).alias("events"),

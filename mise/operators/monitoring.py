@@ -24,7 +24,7 @@ def site_freshness(dump: DataFrame, history: DataFrame, changes: DataFrame, regi
     last_seen = hosted.groupBy("host").agg(F.max("execution_date").alias("last_snapshot"))
     latest_day = history.agg(F.max("execution_date")).first()[0]
     latest_urls = hosted.where(F.col("execution_date") == F.lit(latest_day)).select("host", "url").distinct()
-    events = dedupe_events(changes).select("url", "changed_at")
+    events = dedupe_events(changes, ["url", "changed_at"])
     newest = events.agg(F.max("changed_at")).first()[0]
     recent = (
         events.where(F.col("changed_at") >= F.lit(newest) - F.expr(f"INTERVAL {int(recent_days)} DAYS"))

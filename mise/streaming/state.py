@@ -22,7 +22,7 @@ from mise.streaming.changes import read_change_stream
 
 def append_batch_summaries(batch: DataFrame, log_root: str) -> None:
     """Append one micro-batch's per-url summaries to the summary log."""
-    summaries = ch.combine_summaries(ch.event_summaries(ch.dedupe_events(batch)), ["url"])
+    summaries = ch.combine_summaries(ch.event_summaries(ch.dedupe_events(batch, ch.STATE_COLUMNS)), ["url"])
     summaries.write.mode("append").parquet(log_root)
 
 
