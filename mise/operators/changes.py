@@ -4,8 +4,8 @@ Events are keyed per url and ordered by (changed_at, event_id). One popular url
 share of all events, so nothing here sends all of a url's events to one task:
 
 * the current state of every url is a single aggregation whose partial step combines events
-  map-side (``state_summary``); the combine is associative and idempotent, so a stored state is
-  merged with new events by the same aggregation;
+  map-side (``state_summary``); the combine is associative and, for the state it yields,
+  idempotent, so a stored state is merged with new events by the same aggregation;
 * sequential operators (versions, gaps, sessions) cut each url's events into time chunks, work
   within a chunk with window functions, and carry what precedes a chunk from a small table of
   per-chunk summaries (a two-level prefix scan).
@@ -64,7 +64,8 @@ def event_summaries(events: DataFrame) -> DataFrame:
 
 def combine_summaries(summaries: DataFrame, keys: list[str]) -> DataFrame:
     """Combine state summaries per key. The result is again a summary, so combining is
-    associative; it is also idempotent, so re-applying the same events changes nothing."""
+    associative; apart from the event count ``n`` it is also idempotent, so re-applying the
+    same events leaves the state (fields, presence, last change) unchanged."""
     aggs = [
         F.max("last_k").alias("last_k"),
         F.max_by("last_type", "last_k").alias("last_type"),
