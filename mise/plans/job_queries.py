@@ -91,8 +91,9 @@ def check_suite(spark: SparkSession, data_dir: str, suite: str = RAW_SUITE) -> D
 
 
 def curated_suite_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curated suite on every stored snapshot date, from one grouped aggregation, to follow
-    data quality over time."""
+    """The curated suite on every stored snapshot date, from one grouped aggregation.
+
+    Follows data quality over time without one scan per date."""
     return quality.evaluate_suite_by(history(spark, data_dir), checks(spark, data_dir), CURATED_SUITE, ["execution_date"])
 
 
