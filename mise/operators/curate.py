@@ -1,8 +1,9 @@
 """Curation: apply each registered site's cleaning rules to its rows, in one projection.
 
-Every site's rule set is a map from output column to expression. All sites compile into a single
-``CASE`` per column keyed by the row's host, so a dump is cleaned in one scan whatever the number
-of sites, inside one whole-stage-codegen span.
+Every rule set is a map from output column to expression. All sites compile into one projection
+that tests the row's host against each rule set's host list (a hash-set lookup) and branches
+per distinct title marker, so a dump is cleaned in one scan inside one whole-stage-codegen span,
+and the expressions do not grow with the number of registered sites.
 """
 
 from __future__ import annotations
@@ -48,39 +49,44 @@ def backfilled_name(name: Column, description: Column, url: Column, image: Colum
     )
 
 
-def _by_site(host: Column, sites: list[Site], build) -> Column:
-    """CASE host WHEN site THEN build(site) ... END (NULL for unregistered hosts)."""
+def _hosts(sites: list[Site], rules: str) -> list[str]:
+    return [s.host for s in sites if s.rules == rules]
+
+
+def _in(host: Column, hosts: list[str]) -> Column:
+    """Membership in a host list (a hash-set lookup in the optimised plan); False when empty."""
+    return host.isin(hosts) if hosts else F.lit(False)
+
+
+def backfilled_name_by_marker(host: Column, sites: list[Site]) -> Column:
+    """Backfilled names for keep_unknown sites, with one branch per distinct title marker (not
+    per site), so the expression stays small however many sites share a marker."""
+    c = F.col
+    by_marker: dict = {}
+    for s in sites:
+        if s.rules == KEEP_UNKNOWN:
+            by_marker.setdefault(s.name_marker, []).append(s.host)
     expr = None
-    for site in sites:
-        branch = build(site)
-        expr = F.when(host == site.host, branch) if expr is None else expr.when(host == site.host, branch)
-    return expr if expr is not None else F.lit(None)
+    for marker, hosts in sorted(by_marker.items(), key=lambda kv: (kv[0] is None, kv[0] or "")):
+        branch = backfilled_name(c("name"), c("description"), c("url"), c("image"), marker)
+        expr = F.when(_in(host, hosts), branch) if expr is None else expr.when(_in(host, hosts), branch)
+    return expr if expr is not None else c("name")
 
 
 def curated_columns(sites: list[Site], host: Column | None = None) -> list[Column]:
-    """The nine curated columns of a raw row, by the rules of the site its host names."""
+    """The nine curated columns of a raw row, by the rules of the site its host names (NULL
+    times for hosts that are not registered)."""
     c = F.col
     host = host_of(c("url")) if host is None else host
+    zero_fill = _in(host, _hosts(sites, ZERO_FILL))
+    keep_unknown = _in(host, _hosts(sites, KEEP_UNKNOWN))
 
     def times(col_name: str) -> Column:
-        return _by_site(
-            host,
-            sites,
-            lambda s: minutes_zero_fill(c(col_name)) if s.rules == ZERO_FILL else minutes_keep_unknown(c(col_name)),
-        ).cast("int")
-
-    def name_rule(s: Site) -> Column:
-        if s.rules == KEEP_UNKNOWN:
-            return backfilled_name(c("name"), c("description"), c("url"), c("image"), s.name_marker)
-        return c("name")
-
-    def yield_rule(s: Site) -> Column:
-        return first_line(c("recipeYield")) if s.rules == KEEP_UNKNOWN else c("recipeYield")
-
-    keep_unknown = [s for s in sites if s.rules == KEEP_UNKNOWN]
-    name = _by_site(host, keep_unknown, name_rule) if keep_unknown else None
-    recipe_yield = _by_site(host, keep_unknown, yield_rule) if keep_unknown else None
-    is_keep_unknown = host.isin([s.host for s in keep_unknown]) if keep_unknown else F.lit(False)
+        return (
+            F.when(zero_fill, minutes_zero_fill(c(col_name)))
+            .when(keep_unknown, minutes_keep_unknown(c(col_name)))
+            .cast("int")
+        )
 
     exprs = {
         "cookTime": times("cookTime"),
@@ -88,11 +94,9 @@ def curated_columns(sites: list[Site], host: Column | None = None) -> list[Colum
         "description": c("description"),
         "image": c("image"),
         "ingredients": c("ingredients"),
-        "name": F.when(is_keep_unknown, name).otherwise(c("name")) if name is not None else c("name"),
+        "name": F.when(keep_unknown, backfilled_name_by_marker(host, sites)).otherwise(c("name")),
         "prepTime": times("prepTime"),
-        "recipeYield": (
-            F.when(is_keep_unknown, recipe_yield).otherwise(c("recipeYield")) if recipe_yield is not None else c("recipeYield")
-        ),
+        "recipeYield": F.when(keep_unknown, first_line(c("recipeYield"))).otherwise(c("recipeYield")),
         "url": c("url"),
     }
     return [exprs[f.name].cast(f.dataType).alias(f.name) for f in CURATED_SCHEMA.fields]
@@ -105,7 +109,7 @@ def with_host(raw: DataFrame, column: str = HOST) -> DataFrame:
 
 def registered(host: Column, sites: list[Site]) -> Column:
     """Whether a host is exactly a registered host (NULL and '' hosts are not)."""
-    return F.coalesce(host.isin([s.host for s in sites]), F.lit(False)) if sites else F.lit(False)
+    return F.coalesce(_in(host, [s.host for s in sites]), F.lit(False))
 
 
 def curate(raw: DataFrame, sites: list[Site], keep_host: bool = False) -> DataFrame:
@@ -129,14 +133,11 @@ def split_by_site(raw: DataFrame, sites: list[Site]) -> dict[str, DataFrame]:
 
 def keep_unknown_rows(raw: DataFrame, sites: list[Site]) -> DataFrame:
     """Raw rows of keep_unknown sites with their names backfilled and yields cut to a first line."""
-    keep_unknown = [s for s in sites if s.rules == KEEP_UNKNOWN]
-    c = F.col
-    h = c(HOST)
-    name = _by_site(
-        h, keep_unknown, lambda s: backfilled_name(c("name"), c("description"), c("url"), c("image"), s.name_marker)
-    )
-    return with_host(raw).where(registered(h, keep_unknown)).select(
-        c("url"), name.cast("string").alias("name"), first_line(c("recipeYield")).alias("recipeYield")
+    h = F.col(HOST)
+    return with_host(raw).where(_in(h, _hosts(sites, KEEP_UNKNOWN))).select(
+        F.col("url"),
+        backfilled_name_by_marker(h, sites).cast("string").alias("name"),
+        first_line(F.col("recipeYield")).alias("recipeYield"),
     )
 
 
