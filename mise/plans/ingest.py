@@ -27,10 +27,19 @@ from mise.functions import host_of
 
 
 def stage_dump(spark: SparkSession, dump_path: str) -> DataFrame:
-    """Parse a JSON dump once and stage it as Parquet in the shared work folder."""
-    staged = fresh_folder(spark, "dump-stage")
-    read_dump_json(spark, dump_path).write.parquet(staged)
-    return spark.read.parquet(staged)
+    """Parse a JSON dump once and stage it as Parquet in a fresh folder of the shared work
+    folder (scratch space, not the lake)."""
+    raw = read_dump_json(spark, dump_path)
+    path = fresh_folder(spark, "dump-stage")
+    raw.write.parquet(path)
+    return spark.read.schema(raw.schema).parquet(path)
+
+
+def keep_raw(raw: DataFrame, raw_root: str | None, run_date, overwrite: bool) -> None:
+    """After a successful run, keep the parsed dump as the raw layer ``<raw_root>/execution_date=D``
+    (columnar, reusable for re-curation and profiling without parsing JSON again)."""
+    if raw_root is not None:
+        write_snapshot(raw, raw_root, run_date, overwrite=overwrite)
 
 
 def _validate(spark, pairs, checks, run_date, validation_log, run_name):
@@ -51,19 +60,22 @@ def ingest_recipes(
     overwrite: bool = False,
     run_name: str | None = None,
     max_files: int | None = None,
+    raw_root: str | None = None,
 ) -> DataFrame:
     """Curate a JSON dump into ``<lake_root>/execution_date=D`` and return the written rows.
 
     Fails with ``UnregisteredHostError`` (writing nothing) when a row's host is NULL or not a
     registered host, and with ``SnapshotExistsError`` when the date exists and ``overwrite`` is
     off. Overwriting replaces only that date. The raw suite is evaluated on the read table and
-    the curated suite on the written one; results go to the validation log.
+    the curated suite on the written one; results go to the validation log. With ``raw_root``
+    the parsed dump is also kept as the raw layer under the same date, once the run succeeded.
     """
     raw = stage_dump(spark, dump_path)
     sites = load_sites(registry)
     check_hosts(host_audit(raw, registry))
     curated = curate(raw, sites)
     path = write_snapshot(curated, lake_root, run_date, overwrite=overwrite, max_files=max_files)
+    keep_raw(raw, raw_root, run_date, overwrite)
     written = spark.read.schema(CURATED_SCHEMA).parquet(path)
     _validate(
         spark,
@@ -85,6 +97,7 @@ def ingest_recipes_quarantine(
     quarantine_root: str,
     host_counts_root: str,
     overwrite: bool = False,
+    raw_root: str | None = None,
 ) -> DataFrame:
     """Curate a dump without aborting: rows on NULL or unregistered hosts are written unchanged,
     with their host, to ``<quarantine_root>/execution_date=D``; the other rows are curated into
@@ -96,6 +109,7 @@ def ingest_recipes_quarantine(
     write_snapshot(hosted.where(~ok), quarantine_root, run_date, overwrite=overwrite)
     write_snapshot(host_audit(raw, registry).coalesce(1), host_counts_root, run_date, overwrite=overwrite)
     path = write_snapshot(curate(hosted.where(ok).select(*RECIPE_FIELDS), sites), lake_root, run_date, overwrite=overwrite)
+    keep_raw(raw, raw_root, run_date, overwrite)
     return spark.read.schema(CURATED_SCHEMA).parquet(path)
 
 
@@ -106,6 +120,7 @@ def ingest_by_host(
     run_date,
     lake_root: str,
     overwrite: bool = False,
+    raw_root: str | None = None,
 ) -> DataFrame:
     """Curate a dump into ``<lake_root>/execution_date=D/url_domain=HOST`` (same audit and
     failure as ``ingest_recipes``) and return the written rows with ``url_domain``."""
@@ -113,6 +128,7 @@ def ingest_by_host(
     sites = load_sites(registry)
     check_hosts(host_audit(raw, registry))
     path = write_snapshot(curate(raw, sites, keep_host=True), lake_root, run_date, overwrite=overwrite, partition_by=[HOST])
+    keep_raw(raw, raw_root, run_date, overwrite)
     schema = T.StructType(CURATED_SCHEMA.fields + [T.StructField(HOST, T.StringType(), True)])
     return spark.read.schema(schema).parquet(path)
 
