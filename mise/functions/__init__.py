@@ -25,6 +25,7 @@ from mise.functions.text import (
     is_whole_number,
     title_key,
     trim_space,
+    without_stop_words,
     word_tokens,
 )
 from mise.functions.urls import HOST_PATTERN, host_of, title_from_url
@@ -52,5 +53,6 @@ __all__ = [
     "title_from_url",
     "title_key",
     "trim_space",
+    "without_stop_words",
     "word_tokens",
 ]

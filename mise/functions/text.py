@@ -38,13 +38,18 @@ def default_stop_words() -> list[str]:
     return StopWordsRemover.loadDefaultStopWords("english")
 
 
-def word_tokens(text: Column, stop_words: list[str] | None = None) -> Column:
-    """Words of a text: lower-cased, newlines made spaces, every character other than a-z and
-    space deleted, split on spaces, empty tokens and stop words dropped; order and repeats kept."""
+def without_stop_words(tokens: Column, stop_words: list[str] | None = None) -> Column:
+    """A token array without empty tokens and stop words (default: Spark's English list); order
+    and repeats kept. Unlike a set difference it does not de-duplicate the remaining tokens."""
     words = default_stop_words() if stop_words is None else stop_words
-    cleaned = F.regexp_replace(F.translate(F.lower(text), "\n", " "), "[^a-z ]", "")
-    tokens = F.split(cleaned, " ")
     if not words:
         return F.filter(tokens, lambda t: t != "")
     # IN over many literals becomes a hash-set lookup (InSet) in the optimised plan.
     return F.filter(tokens, lambda t: (t != "") & ~t.isin(words))
+
+
+def word_tokens(text: Column, stop_words: list[str] | None = None) -> Column:
+    """Words of a text: lower-cased, newlines made spaces, every character other than a-z and
+    space deleted, split on spaces, empty tokens and stop words dropped; order and repeats kept."""
+    cleaned = F.regexp_replace(F.translate(F.lower(text), "\n", " "), "[^a-z ]", "")
+    return without_stop_words(F.split(cleaned, " "), stop_words)

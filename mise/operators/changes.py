@@ -264,9 +264,9 @@ def hot_recipes(changes: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` urls with the most events (ties by url), ranked 1..n."""
     ev = dedupe_events(changes, ["url", "changed_at"])
     per_url = ev.groupBy("url").agg(F.count(F.lit(1)).alias("events"), F.max("changed_at").alias("last_changed_at"))
-    top = per_url.orderBy(F.col("events").desc(), F.col("url").asc()).limit(n)
-    rank = F.row_number().over(Window.orderBy(F.col("events").desc(), F.col("url").asc()))
-    return top.select(rank.cast("int").alias("rank"), "url", "events", "last_changed_at")
+    from mise.operators.profile import top_values
+
+    return top_values(per_url, [F.col("events").desc(), F.col("url").asc()], n)
 
 
 def redelivery_report(changes: DataFrame) -> DataFrame:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mise.functions import trim_space, word_tokens
+from mise.operators.profile import top_values
 
 
 def ingredient_lines(raw: DataFrame) -> DataFrame:
@@ -28,9 +29,7 @@ def top_ingredient_lines(raw: DataFrame, n: int = 20) -> DataFrame:
     lines = F.transform(F.split(F.col("ingredients"), "\n"), lambda s: F.lower(trim_space(s)))
     per_row = raw.where(F.col("ingredients").isNotNull()).select(F.explode(F.array_distinct(lines)).alias("line"))
     counts = per_row.where(F.col("line") != "").groupBy("line").agg(F.count(F.lit(1)).alias("rows"))
-    top = counts.orderBy(F.col("rows").desc(), F.col("line").asc()).limit(n)
-    rank = F.row_number().over(Window.orderBy(F.col("rows").desc(), F.col("line").asc()))
-    return top.select(rank.cast("int").alias("rank"), "line", "rows")
+    return top_values(counts, [F.col("rows").desc(), F.col("line").asc()], n)
 
 
 def ingredient_tfidf(raw: DataFrame) -> DataFrame:

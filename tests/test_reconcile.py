@@ -29,3 +29,15 @@ def test_routing_gives_every_site_a_table(spark):
     parts = split_by_site(df, load_sites(registry(spark)))
     assert {k: v.count() for k, v in parts.items()} == {"ranch.example": 1, "pantry.example": 1, "hearth.example": 0}
     assert parts["hearth.example"].columns == df.columns
+
+
+def test_sorting_and_top_values(spark):
+    from pyspark.sql import functions as F
+
+    from mise.operators.profile import sorted_values, top_values
+
+    df = spark.createDataFrame([("b", 2), ("a", 2), ("c", 1), (None, 3)], SCHEMA)
+    assert [tuple(r) for r in sorted_values(df, ["b"], descending=True).collect()] == [(None, 3), ("a", 2), ("b", 2), ("c", 1)]
+    assert [tuple(r) for r in sorted_values(df, ["b"]).collect()] == [("c", 1), ("a", 2), ("b", 2), (None, 3)]
+    top = top_values(df, [F.col("b").desc(), F.col("a").asc()], 2).collect()
+    assert [tuple(r) for r in top] == [(1, None, 3), (2, "a", 2)]
