@@ -42,14 +42,11 @@ def split_trusted(raw: DataFrame, sites: list[Site]) -> tuple[DataFrame, DataFra
 
 
 def write_split(raw: DataFrame, sites: list[Site], trusted_path: str, quarantine_path: str) -> DataFrame:
-    """Tag a dump once, stage the tagged rows, and write the trusted rows and the quarantined
-    rows (raw, with their defect codes) apart. Returns the quarantined rows as written."""
-    from mise.session import fresh_folder
-
+    """Write the trusted rows and the quarantined rows (raw, with their defect codes) apart and
+    return the quarantined rows as written. The tags are deterministic, so each output is one
+    filtered scan of the (columnar) input that recomputes them; no tagged copy is staged."""
     spark = raw.sparkSession
-    staged = fresh_folder(spark, "tagged")
-    raw.withColumn("reasons", reasons(sites)).write.parquet(staged)
-    tagged = spark.read.parquet(staged)
+    tagged = raw.withColumn("reasons", reasons(sites))
     tagged.where(F.size("reasons") == 0).drop("reasons").write.parquet(trusted_path)
     tagged.where(F.size("reasons") > 0).write.parquet(quarantine_path)
     return spark.read.parquet(quarantine_path).select("url", "name", "datePublished", "cookTime", "prepTime", "reasons")
