@@ -32,6 +32,19 @@ def snapshot_dates(history: DataFrame) -> DataFrame:
     )
 
 
+def rows_per_host_per_date(history: DataFrame) -> DataFrame:
+    """Rows and distinct recipes (urls) per site host on every stored date. Distinct urls are
+    counted in two aggregations, so a host holding most rows is combined map-side."""
+    from mise.functions import host_of
+
+    per_url = history.groupBy("execution_date", host_of(F.col("url")).alias("host"), "url").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return per_url.groupBy("execution_date", "host").agg(
+        F.sum("n").cast("bigint").alias("rows"), F.count("url").alias("recipes")
+    )
+
+
 def _on(history: DataFrame, day) -> DataFrame:
     return history.where(F.col("execution_date") == F.lit(day)).select(*RECIPE_FIELDS)
 

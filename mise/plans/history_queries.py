@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mise.operators import profile, report, snapshots
+from mise.plans import reference_sql as _sql
 from mise.plans.tables import DEFAULT_DATE, DEFAULT_EARLIER_DATE, DEFAULT_KEYWORDS, history, snapshot_of
 from mise.schemas import RECIPE_FIELDS
 
@@ -14,6 +15,11 @@ def snapshot_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.snapshot_dates(history(spark, data_dir))
 
 
+def rows_per_host_per_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and distinct recipes per site host on every stored date."""
+    return snapshots.rows_per_host_per_date(history(spark, data_dir))
+
+
 def snapshot_diff(spark: SparkSession, data_dir: str, date_a=DEFAULT_EARLIER_DATE, date_b=DEFAULT_DATE) -> DataFrame:
     """Rows on only one of two dates."""
     return snapshots.snapshot_diff(history(spark, data_dir), date_a, date_b)
@@ -155,7 +161,7 @@ SELECT *, {_TOTAL} AS total,
 FROM recipe_snapshots WHERE {_TIMED}
 """
 
-_HOST = r"regexp_extract(url, '^(?:https?://)?(?:[^@/\n]+@)?(?:www\.)?([^:/?\n]*)', 1)"
+_HOST = _sql.host("url")
 
 DIFFICULTY_REPORT_SQL_SQL = f"""
 SELECT difficulty, avg(total)::DOUBLE AS avg_total_cooking_time FROM ({_LEVELLED})
@@ -204,3 +210,8 @@ DESCRIBE_SNAPSHOT_SQL = (
         + [_describe_text(c) for c in ("description", "image", "ingredients", "name", "recipeYield", "url")]
     )
 )
+
+ROWS_PER_HOST_PER_DATE_SQL = f"""
+SELECT execution_date, {_HOST} AS host, count(*) AS rows, count(DISTINCT url) AS recipes
+FROM recipe_snapshots GROUP BY 1, 2
+"""
