@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from mise.functions import parse_keywords
 from mise.operators import report
 from mise.operators.curate import HOST, curate, registered
-from mise.operators.quality import evaluate_suite, observed_suite
+from mise.operators.quality import evaluate_suite, load_suites, observed_suite
 from mise.plans.validation import CURATED_SUITE, REPORT_SUITE, record_run
 from mise.schemas import RECIPE_FIELDS, REPORT_SCHEMA
 from mise.sources.lake import as_date, read_csv_report, read_snapshot, write_csv_report
@@ -43,12 +43,15 @@ def difficulty_report_job(
     parse_keywords(keywords)
     rows = read_snapshot(spark, lake_root, run_date, by_folder=by_folder)
     # The curated suite's aggregates ride along the report's own scan of the date.
-    observed, curated_results = (rows, None) if checks is None else observed_suite(rows, checks, CURATED_SUITE)
+    defs = load_suites(checks, [CURATED_SUITE, REPORT_SUITE]) if checks is not None else {}
+    observed, curated_results = (
+        (rows, None) if checks is None else observed_suite(rows, checks, CURATED_SUITE, defs[CURATED_SUITE])
+    )
     result = report.difficulty_report(observed, keywords)
     path = write_csv_report(result, report_root, run_date, overwrite=overwrite)
     written = read_csv_report(spark, path, REPORT_SCHEMA)
     if checks is not None:
-        results = curated_results().unionByName(evaluate_suite(written, checks, REPORT_SUITE))
+        results = curated_results().unionByName(evaluate_suite(written, checks, REPORT_SUITE, defs[REPORT_SUITE]))
         record_run(
             results,
             run_name or f"report-{as_date(run_date)}",
