@@ -39,17 +39,22 @@ def cast_failures(raw: DataFrame) -> DataFrame:
 
 
 def publish_date_range(raw: DataFrame) -> DataFrame:
-    """Earliest and latest parsed publication date per host and, as host '*', overall."""
+    """Earliest and latest parsed publication date per host and, as host '*', overall.
+
+    The overall row is an aggregate of the (small) per-host rows, so it exists even for an
+    empty dump and costs no second scan.
+    """
     df = raw.select(host_of(F.col("url")).alias("host"), publish_date(F.col("datePublished")).alias("d"))
-    grouped = df.rollup("host").agg(
-        F.min("d").alias("first_date"),
-        F.max("d").alias("last_date"),
-        F.count("d").alias("dated"),
-        F.grouping("host").alias("g"),
+    per_host = df.groupBy("host").agg(
+        F.min("d").alias("first_date"), F.max("d").alias("last_date"), F.count("d").alias("dated")
     )
-    return grouped.select(
-        F.when(F.col("g") == 1, F.lit("*")).otherwise(F.col("host")).alias("host"), "first_date", "last_date", "dated"
+    overall = per_host.agg(
+        F.lit("*").alias("host"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.coalesce(F.sum("dated"), F.lit(0)).cast("bigint").alias("dated"),
     )
+    return per_host.unionByName(overall)
 
 
 def url_format_violations(raw: DataFrame, columns: tuple[str, ...] = ("url", "image")) -> DataFrame:
