@@ -58,14 +58,28 @@ def publish_date_range(raw: DataFrame) -> DataFrame:
 
 
 def url_format_violations(raw: DataFrame, columns: tuple[str, ...] = ("url", "image")) -> DataFrame:
-    """Per URL column: checked (non-NULL), bad (not well formed; '' is bad) and NULL counts."""
-    pairs = _pairs(raw, list(columns))
-    v = F.col("value")
-    return pairs.groupBy("column_name").agg(
-        F.count(v).alias("checked"),
-        F.count_if(v.isNotNull() & ~v.rlike(URL_SHAPE)).alias("bad"),
-        F.count_if(v.isNull()).alias("nulls"),
-    ).select("column_name", "checked", "bad", "nulls")
+    """Per URL column: checked (non-NULL), bad (not well formed; '' is bad) and NULL counts.
+
+    One global aggregation over the scan, stacked into one row per column (so every column has
+    its row, even for an empty dump)."""
+    aggs = []
+    structs = []
+    for i, c in enumerate(columns):
+        v = F.col(c)
+        aggs += [
+            F.count(v).alias(f"c{i}"),
+            F.count_if(v.isNotNull() & ~v.rlike(URL_SHAPE)).alias(f"b{i}"),
+            F.count_if(v.isNull()).alias(f"n{i}"),
+        ]
+        structs.append(
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.col(f"c{i}").alias("checked"),
+                F.col(f"b{i}").alias("bad"),
+                F.col(f"n{i}").alias("nulls"),
+            )
+        )
+    return raw.agg(*aggs).select(F.explode(F.array(*structs)).alias("r")).select("r.*")
 
 
 def value_counts(df: DataFrame, column: str, count_name: str = "rows") -> DataFrame:

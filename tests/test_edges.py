@@ -105,3 +105,8 @@ def test_describe_counts_and_numbers(spark):
 def test_rollup_of_nothing_keeps_the_grand_total(spark):
     empty = spark.createDataFrame([], "cookTime bigint, prepTime bigint, ingredients string, url string")
     assert [tuple(r) for r in report.difficulty_rollup(empty).collect()] == [(None, None, 2, None, 0)]
+
+
+def test_url_columns_always_have_a_row(spark):
+    empty = spark.createDataFrame([], RAW_SCHEMA)
+    assert sorted(tuple(r) for r in profile.url_format_violations(empty).collect()) == [("image", 0, 0, 0), ("url", 0, 0, 0)]
