@@ -38,18 +38,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     which is then registered as its checkpoint folder; a cluster session without it is an error,
     because a machine-local folder is not visible to other executors.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    folder = tempfile.mkdtemp(prefix="mise-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return spark.sparkContext.getCheckpointDir() or folder
+    # The setting itself is fixed once a session runs; its context keeps the folder instead.
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="mise-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def fresh_folder(spark: SparkSession, name: str) -> str:

@@ -34,7 +34,6 @@ def spark() -> SparkSession:
     # Tests set their own shared folder only where the session names none.
     if not session.conf.get("spark.checkpoint.dir", None):
         folder = tempfile.mkdtemp(prefix="mise-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
         session.sparkContext.setCheckpointDir(folder)
     yield session
 
