@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mise.llm import packing, quality, simhash
+from mise.llm import mixing, packing, quality, simhash
 from mise.session import table_path
 
 
@@ -43,3 +43,9 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer: str | None =
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = packing.token_pieces(_documents(spark, data_dir), path)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the weighted mix takes of every document, beside its source's size and target."""
+    taken = mixing.Mix(_documents(spark, data_dir)).taken()
+    return taken.select("doc_id", "size", "source_size", "target", "taken", "source")
