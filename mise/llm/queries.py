@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mise.llm import mixing, packing, quality, simhash
+from mise.llm import mixing, packing, pii, quality, simhash
 from mise.session import table_path
 
 
@@ -15,6 +15,15 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
+def _listed(spans: Column) -> Column:
+    """Spans as text: kind:start:end, joined by commas."""
+    return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+
+def _exact_of(spans: str, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["exact"] & (s["kind"] == kind))).cast("long").alias(f"n_{kind}")
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's measurements, failed rules and verdict under the prose policy."""
     ledger = quality.rule_ledger(_documents(spark, data_dir))
@@ -49,3 +58,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the weighted mix takes of every document, beside its source's size and target."""
     taken = mixing.Mix(_documents(spark, data_dir)).taken()
     return taken.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data: exact matches by kind, a digest of them, and all spans."""
+    found = _documents(spark, data_dir).select("doc_id", pii.find_personal_data(F.col("text")).alias("found"))
+    return found.select(
+        "doc_id",
+        *[_exact_of("found", kind) for kind in pii.KINDS],
+        F.sha2(_listed(F.filter("found", lambda s: s["exact"])), 256).alias("base_sha256"),
+        _listed(F.col("found")).alias("spans"),
+    )
