@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mise.llm import mixing, packing, pii, quality, simhash
+from mise.llm import mixing, packing, pii, quality, simhash, suffixes
 from mise.session import table_path
 
 
@@ -69,3 +69,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(_listed(F.filter("found", lambda s: s["exact"])), 256).alias("base_sha256"),
         _listed(F.col("found")).alias("spans"),
     )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share word for word."""
+    return suffixes.repeated_passages(_documents(spark, data_dir))
