@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mise.llm import mixing, packing, pii, quality, simhash, suffixes
-from mise.session import table_path
+from mise.llm import mixing, packing, pii, quality, secrets, sharding, simhash, suffixes
+from mise.session import ensure_checkpoint_dir, table_path
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,3 +74,19 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents share word for word."""
     return suffixes.repeated_passages(_documents(spark, data_dir))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the shard that its id is placed in."""
+    return sharding.place_in_shards(_documents(spark, data_dir))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's secrets: exact findings by rule, a digest of them, and all spans."""
+    ensure_checkpoint_dir(spark)
+    docs = _documents(spark, data_dir)
+    found = secrets.findings(docs, secrets.scan(docs))
+    listed = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["rule"], s["start"], s["end"])))
+    exact = F.filter("spans", lambda s: s["rule"].isin(*secrets.EXACT))
+    count = lambda rule: F.size(F.filter("spans", lambda s: s["rule"] == rule)).cast("long").alias(f"n_{rule}")
+    return found.select("doc_id", *map(count, secrets.EXACT), F.sha2(listed(exact), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"), "blob")
