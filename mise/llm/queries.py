@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mise.llm import mixing, packing, pii, quality, secrets, sharding, simhash, suffixes
+from mise.llm import mixing, packing, pii, quality, secrets, sharding, simhash, site_text, suffixes
 from mise.session import ensure_checkpoint_dir, table_path
 
 
@@ -90,3 +90,9 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     exact = F.filter("spans", lambda s: s["rule"].isin(*secrets.EXACT))
     count = lambda rule: F.size(F.filter("spans", lambda s: s["rule"] == rule)).cast("long").alias(f"n_{rule}")
     return found.select("doc_id", *map(count, secrets.EXACT), F.sha2(listed(exact), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"), "blob")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    texts = site_text.main_texts(spark.read.parquet(table_path(data_dir, "pages")))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
