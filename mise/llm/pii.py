@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 KINDS = ["email", "ip", "card", "phone"]
 MAX_WORDS = 6
-CONTEXT = 2
+CONTEXT = 4
 # Weights of a feature that no training sentence had: what looks like nothing known is left alone.
 UNSEEN = [-3.0] * len(KINDS)
 
