@@ -12,7 +12,6 @@ from mise.functions.difficulty import (
     total_minutes,
 )
 from mise.functions.durations import (
-    DURATION_SHAPE,
     duration_matches,
     minutes_keep_unknown,
     minutes_of,
@@ -31,7 +30,6 @@ from mise.functions.text import (
 from mise.functions.urls import HOST_PATTERN, host_of, title_from_url
 
 __all__ = [
-    "DURATION_SHAPE",
     "HOST_PATTERN",
     "InvalidKeywordsError",
     "contains_any",

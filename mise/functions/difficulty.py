@@ -46,8 +46,10 @@ def contains_any(text: Column, terms: list[str]) -> Column:
 
 
 def total_minutes(cook: Column, prep: Column) -> Column:
-    """Total time with a NULL part counted as 0."""
-    return (F.coalesce(cook, F.lit(0)) + F.coalesce(prep, F.lit(0))).cast("int")
+    """Total time with a NULL part counted as 0; a total beyond the largest int is given as that int, so
+    it still counts as long."""
+    total = F.coalesce(cook, F.lit(0)).cast("bigint") + F.coalesce(prep, F.lit(0))
+    return F.least(total, F.lit(2**31 - 1)).cast("int")
 
 
 def has_time(cook: Column, prep: Column) -> Column:

@@ -3,18 +3,18 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A well-formed duration: PT, then optionally digits and H, then optionally digits and M.
-DURATION_SHAPE = r"^PT(?:\d+H)?(?:\d+M)?$"
-
 
 def minutes_of(text: Column) -> Column:
     """Minutes in a duration text: 60 x (first digit run directly followed by 'H') + (first digit
     run directly followed by 'M'). The search is unanchored and case-sensitive; a missing part
-    counts 0, so 'PT', 'PT45S' and 'junk' give 0 and 'PT1.5H' reads '5H'."""
-    hours = F.regexp_extract(text, r"(\d+)H", 1).try_cast("bigint")
-    minutes = F.regexp_extract(text, r"(\d+)M", 1).try_cast("bigint")
-    total = F.coalesce(hours, F.lit(0)) * 60 + F.coalesce(minutes, F.lit(0))
-    return total.try_cast("int")
+    counts 0, so 'PT', 'PT45S' and 'junk' give 0 and 'PT1.5H' reads '5H'. A time too long for an int is
+    none that a recipe takes and gives NULL."""
+
+    def digits(unit: str) -> Column:
+        found = F.regexp_extract(text, rf"(\d+){unit}", 1)
+        return F.when(found == "", F.lit(0)).otherwise(found.try_cast("int")).cast("bigint")
+
+    return (digits("H") * 60 + digits("M")).try_cast("int")
 
 
 def minutes_zero_fill(text: Column) -> Column:

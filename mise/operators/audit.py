@@ -13,22 +13,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mise.functions import host_of
+from mise.session import fresh_folder
 
 log = logging.getLogger(__name__)
 
 PRESENT, ABSENT, UNREGISTERED = "present", "absent", "unregistered"
 
-# How many offending hosts an audit failure names.
-MAX_NAMED_HOSTS = 50
-
 
 class UnregisteredHostError(ValueError):
-    """Raised when a dump has rows whose host is NULL or not exactly a registered host."""
+    """Raised when a dump has rows whose host is NULL or not exactly a registered host. ``table`` is the
+    path of a table of these hosts with their row counts."""
 
-    def __init__(self, hosts: list, more: bool = False):
-        self.hosts = hosts
+    def __init__(self, hosts: list, table: str):
+        self.hosts, self.table = hosts, table
         names = ", ".join("NULL" if h is None else repr(h) for h in hosts)
-        super().__init__(f"rows on unregistered hosts: {names}{' and more' if more else ''}")
+        super().__init__(f"rows on unregistered hosts: {names} (with row counts in {table})")
 
 
 def rows_per_host(raw: DataFrame) -> DataFrame:
@@ -64,14 +63,17 @@ def active_sites(raw: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def check_hosts(audit: DataFrame) -> None:
-    """Raise ``UnregisteredHostError`` naming unregistered hosts; warn on absent sites.
+    """Raise ``UnregisteredHostError`` naming every unregistered host; warn on absent sites.
 
-    This is an action over the (small) audit table, run before anything is written.
+    This is an action over the audit table, one row per distinct host, run before anything is written
+    to the lake. The offenders are kept as a table in the work folder, so they outlive the error.
     """
-    rows = audit.where(F.col("status") != PRESENT).select("host", "status", "rows").limit(10 * MAX_NAMED_HOSTS).collect()
-    bad = sorted((r["host"] for r in rows if r["status"] == UNREGISTERED), key=lambda h: (h is not None, h or ""))
-    for r in rows:
-        if r["status"] == ABSENT:
-            log.warning("registered site %s has no rows", r["host"])
-    if bad:
-        raise UnregisteredHostError(bad[:MAX_NAMED_HOSTS], more=len(bad) > MAX_NAMED_HOSTS)
+    spark = audit.sparkSession
+    bad = audit.where(F.col("status") == UNREGISTERED).select("host", "rows")
+    if not bad.isEmpty():
+        path = fresh_folder(spark, "unregistered-hosts")
+        bad.write.parquet(path)
+        hosts = spark.read.parquet(path).select("host").orderBy(F.col("host").asc_nulls_first())
+        raise UnregisteredHostError([r["host"] for r in hosts.toLocalIterator()], path)
+    for r in audit.where(F.col("status") == ABSENT).select("host").toLocalIterator():
+        log.warning("registered site %s has no rows", r["host"])

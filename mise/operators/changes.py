@@ -95,10 +95,9 @@ def finalize_state(summary: DataFrame) -> DataFrame:
 
 def state_summary(changes: DataFrame, until=None) -> DataFrame:
     """Per-url state summary of deduplicated events (those with changed_at <= ``until``)."""
-    events = dedupe_events(changes, STATE_COLUMNS)
-    if until is not None:
-        events = events.where(F.col("changed_at") <= F.lit(until).cast("timestamp"))
-    return combine_summaries(event_summaries(events), ["url"])
+    if until is not None:  # all copies of an event changed at the same time, so the scan can filter
+        changes = changes.where(F.col("changed_at") <= F.lit(until).cast("timestamp"))
+    return combine_summaries(event_summaries(dedupe_events(changes, STATE_COLUMNS)), ["url"])
 
 
 def merge_state(previous: DataFrame | None, changes: DataFrame) -> DataFrame:
@@ -280,16 +279,16 @@ def redelivery_report(changes: DataFrame) -> DataFrame:
 
 
 def field_change_frequency(changes: DataFrame) -> DataFrame:
-    """Per payload field: updates that set it and updates that cleared it ('')."""
-    ups = dedupe_events(changes, ["change_type", "payload"]).where(F.col("change_type") == UPDATE)
-    pairs = ups.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(f).alias("field"), F.col("payload").getField(f).alias("value")) for f in PAYLOAD_FIELDS])
-        ).alias("p")
-    ).select("p.field", "p.value")
-    return pairs.where(F.col("value").isNotNull()).groupBy("field").agg(
-        F.count(F.lit(1)).alias("updates"), F.count_if(F.col("value") == "").alias("cleared")
-    )
+    """Per payload field: updates that set it and updates that cleared it (''). Only two flags per
+    field travel to where the copies of an event meet."""
+    value = lambda f: F.col("payload").getField(f)
+    flags = [x for f in PAYLOAD_FIELDS for x in (value(f).isNotNull().alias(f"{f}_set"), (value(f) == "").alias(f"{f}_cleared"))]
+    updates = changes.where(F.col("change_type") == UPDATE).select("event_id", *flags)
+    names = updates.columns[1:]
+    per_event = updates.groupBy("event_id").agg(*[F.bool_or(n).alias(n) for n in names])
+    counts = per_event.agg(*[F.count_if(n).alias(n) for n in names])
+    fields = [F.struct(F.lit(f).alias("field"), F.col(f"{f}_set").alias("updates"), F.col(f"{f}_cleared").alias("cleared")) for f in PAYLOAD_FIELDS]
+    return counts.select(F.inline(F.array(*fields))).where(F.col("updates") > 0)
 
 
 def orphan_changes(changes: DataFrame, dump: DataFrame) -> DataFrame:

@@ -1,100 +1,50 @@
-"""Curation: apply each registered site's cleaning rules to its rows, in one projection.
+"""Curation: apply each registered site's cleaning rules to its rows.
 
-Every rule set is a map from output column to expression. All sites compile into one projection
-that tests the row's host against each rule set's host list (a hash-set lookup) and branches
-per distinct title marker, so a dump is cleaned in one scan inside one whole-stage-codegen span,
-and the expressions do not grow with the number of registered sites.
+The registry is joined to the rows by host, so the rules travel as columns: one projection cleans the
+rows of all sites in one scan, and neither the plan nor the driver grows with the registry.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mise.functions import (
-    first_line,
-    host_of,
-    minutes_keep_unknown,
-    minutes_zero_fill,
-    publish_date,
-    title_from_url,
-)
+from mise.functions import first_line, minutes_keep_unknown, minutes_zero_fill, publish_date, title_from_url
 from mise.schemas import CURATED_SCHEMA
-from mise.sources.registry import KEEP_UNKNOWN, ZERO_FILL, Site
-
-HOST = "url_domain"
-
-
-def marker_pattern(marker: str) -> str:
-    """Regex for a title after a marker in free text: the marker's words separated by any white
-    space, white space, then the longest run of ASCII letters, digits, '_' and white space."""
-    words = [re.escape(w) for w in marker.split()]
-    return r"\s+".join(words) + r"\s+([A-Za-z0-9_\s]+)"
+from mise.sources.registry import HOST, KEEP_UNKNOWN, RULES, TITLE, ZERO_FILL, with_site
 
 
-def title_after_marker(text: Column, marker: str) -> Column:
-    """Title following ``marker`` in ``text``; NULL when absent or empty."""
-    found = F.regexp_extract(text, marker_pattern(marker), 1)
+def title_after_marker(text: Column, pattern: Column) -> Column:
+    """The title that ``pattern`` (see ``title_pattern``) finds in a text; NULL when absent or empty."""
+    found = F.call_function("regexp_extract", text, pattern, F.lit(1))
     return F.when(found != "", found)
 
 
-def backfilled_name(name: Column, description: Column, url: Column, image: Column, marker: str | None) -> Column:
+def backfilled_name(name: Column, description: Column, url: Column, image: Column, pattern: Column) -> Column:
     """A non-blank name is kept; a blank or NULL one is filled from the description marker, then
     the page URL, then the image URL."""
-    from_text = title_after_marker(description, marker) if marker else F.lit(None).cast("string")
     return F.when(name.isNotNull() & (name != ""), name).otherwise(
-        F.coalesce(from_text, title_from_url(url), title_from_url(image))
+        F.coalesce(title_after_marker(description, pattern), title_from_url(url), title_from_url(image))
     )
 
 
-def _hosts(sites: list[Site], rules: str) -> list[str]:
-    return [s.host for s in sites if s.rules == rules]
-
-
-def _in(host: Column, hosts: list[str]) -> Column:
-    """Membership in a host list (a hash-set lookup in the optimised plan); False when empty."""
-    return host.isin(hosts) if hosts else F.lit(False)
-
-
-def backfilled_name_by_marker(host: Column, sites: list[Site]) -> Column:
-    """Backfilled names for keep_unknown sites, with one branch per distinct title marker (not
-    per site), so the expression stays small however many sites share a marker."""
-    c = F.col
-    by_marker: dict = {}
-    for s in sites:
-        if s.rules == KEEP_UNKNOWN:
-            by_marker.setdefault(s.name_marker, []).append(s.host)
-    expr = None
-    for marker, hosts in sorted(by_marker.items(), key=lambda kv: (kv[0] is None, kv[0] or "")):
-        branch = backfilled_name(c("name"), c("description"), c("url"), c("image"), marker)
-        expr = F.when(_in(host, hosts), branch) if expr is None else expr.when(_in(host, hosts), branch)
-    return expr if expr is not None else c("name")
-
-
-def curated_columns(sites: list[Site], host: Column | None = None) -> list[Column]:
-    """The nine curated columns of a raw row, by the rules of the site its host names (NULL
-    times for hosts that are not registered)."""
+def curated_columns() -> list[Column]:
+    """The nine curated columns of a raw row of ``with_site``, by the rules of its site (NULL times for
+    hosts that are not registered)."""
     c = F.col
-    host = host_of(c("url")) if host is None else host
-    zero_fill = _in(host, _hosts(sites, ZERO_FILL))
-    keep_unknown = _in(host, _hosts(sites, KEEP_UNKNOWN))
+    zero_fill, keep_unknown = c(RULES) == ZERO_FILL, c(RULES) == KEEP_UNKNOWN
 
-    def times(col_name: str) -> Column:
-        return (
-            F.when(zero_fill, minutes_zero_fill(c(col_name)))
-            .when(keep_unknown, minutes_keep_unknown(c(col_name)))
-            .cast("int")
-        )
+    def times(name: str) -> Column:
+        return F.when(zero_fill, minutes_zero_fill(c(name))).when(keep_unknown, minutes_keep_unknown(c(name)))
 
+    name = backfilled_name(c("name"), c("description"), c("url"), c("image"), c(TITLE))
     exprs = {
         "cookTime": times("cookTime"),
         "datePublished": publish_date(c("datePublished")),
         "description": c("description"),
         "image": c("image"),
         "ingredients": c("ingredients"),
-        "name": F.when(keep_unknown, backfilled_name_by_marker(host, sites)).otherwise(c("name")),
+        "name": F.when(keep_unknown, name).otherwise(c("name")),
         "prepTime": times("prepTime"),
         "recipeYield": F.when(keep_unknown, first_line(c("recipeYield"))).otherwise(c("recipeYield")),
         "url": c("url"),
@@ -102,54 +52,28 @@ def curated_columns(sites: list[Site], host: Column | None = None) -> list[Colum
     return [exprs[f.name].cast(f.dataType).alias(f.name) for f in CURATED_SCHEMA.fields]
 
 
-def with_host(raw: DataFrame, column: str = HOST) -> DataFrame:
-    """The raw rows with the host of their url added."""
-    return raw.withColumn(column, host_of(F.col("url")))
-
+def curate(raw: DataFrame, registry: DataFrame, keep_host: bool = False) -> DataFrame:
+    """Curated rows of a raw table, one per input row. Rows of unregistered hosts get NULL times; audit
+    or quarantine them first, or use ``curate_registered``."""
+    return with_site(raw, registry).select(*curated_columns(), *([F.col(HOST)] if keep_host else []))
 
-def registered(host: Column, sites: list[Site]) -> Column:
-    """Whether a host is exactly a registered host (NULL and '' hosts are not)."""
-    return F.coalesce(_in(host, [s.host for s in sites]), F.lit(False))
 
+def curate_registered(raw: DataFrame, registry: DataFrame) -> DataFrame:
+    """Curated rows of a raw table, without those of NULL and unregistered hosts."""
+    return with_site(raw, registry).where(F.col(RULES).isNotNull()).select(*curated_columns())
 
-def curate(raw: DataFrame, sites: list[Site], keep_host: bool = False) -> DataFrame:
-    """Curated rows of a raw table whose hosts are all registered (rows of other hosts get
-    NULL times; audit or quarantine them first). One output row per input row."""
-    # The host is computed once in its own projection and then referenced by every branch.
-    hosted = raw.withColumn(HOST, host_of(F.col("url")))
-    cols = curated_columns(sites, F.col(HOST))
-    if keep_host:
-        cols = cols + [F.col(HOST)]
-    return hosted.select(*cols)
 
+def site_rows(raw: DataFrame, host: str) -> DataFrame:
+    """The raw rows of one site, by exact host."""
+    from mise.functions import host_of
 
-def split_by_site(raw: DataFrame, sites: list[Site]) -> dict[str, DataFrame]:
-    """One table per registered site (its rows, by exact host); a site without rows gets an
-    empty table. Each table is a filter over the same scan; prefer ``curate`` to clean all
-    sites in one pass."""
-    hosted = with_host(raw)
-    return {s.host: hosted.where(F.col(HOST) == F.lit(s.host)).drop(HOST) for s in sites}
+    return raw.where(host_of(F.col("url")) == F.lit(host))
 
 
-def keep_unknown_rows(raw: DataFrame, sites: list[Site]) -> DataFrame:
+def keep_unknown_rows(raw: DataFrame, registry: DataFrame) -> DataFrame:
     """Raw rows of keep_unknown sites with their names backfilled and yields cut to a first line."""
-    h = F.col(HOST)
-    return with_host(raw).where(_in(h, _hosts(sites, KEEP_UNKNOWN))).select(
-        F.col("url"),
-        backfilled_name_by_marker(h, sites).cast("string").alias("name"),
-        first_line(F.col("recipeYield")).alias("recipeYield"),
+    c = F.col
+    name = backfilled_name(c("name"), c("description"), c("url"), c("image"), c(TITLE))
+    return with_site(raw, registry).where(c(RULES) == KEEP_UNKNOWN).select(
+        "url", name.alias("name"), first_line(c("recipeYield")).alias("recipeYield")
     )
-
-
-__all__ = [
-    "HOST",
-    "backfilled_name",
-    "curate",
-    "curated_columns",
-    "keep_unknown_rows",
-    "marker_pattern",
-    "split_by_site",
-    "registered",
-    "title_after_marker",
-    "with_host",
-]

@@ -79,7 +79,7 @@ def all_known_urls(dump: DataFrame, snapshots: DataFrame, changes: DataFrame) ->
     )
 
 
-def recipe_groups(raw: DataFrame, placeholder_suffix: str = "placeholder.jpg", max_rounds: int = 60) -> DataFrame:
+def recipe_groups(raw: DataFrame, placeholder_suffix: str = "placeholder.jpg") -> DataFrame:
     """Pages linked by a shared image (not blank, not a placeholder) or an equal title key,
     grouped transitively. One row per url in a group of two or more: the group's least url and
     its size.
@@ -100,7 +100,7 @@ def recipe_groups(raw: DataFrame, placeholder_suffix: str = "placeholder.jpg", m
     edges = links.join(shared.select("attr"), "attr").select(
         F.concat(F.lit("0"), F.col("url")).alias("u"), F.col("attr").alias("v")
     )
-    comp = connected_components(edges, max_rounds=max_rounds)
+    comp = connected_components(edges)
     pages = comp.where(F.col("node").startswith("0")).select(
         F.expr("substring(node, 2)").alias("url"), F.expr("substring(component, 2)").alias("group_id")
     )

@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 from mise.session import ensure_checkpoint_dir
 
 
-class NoConvergenceError(RuntimeError):
-    """Raised when the component labels do not settle within the allowed rounds."""
-
-
 def _oriented(edges: DataFrame) -> DataFrame:
     """Each undirected edge once, as (hi, lo) with hi > lo; self loops dropped."""
     return edges.select(F.greatest("u", "v").alias("hi"), F.least("u", "v").alias("lo")).where(
@@ -56,18 +52,15 @@ def is_star_forest(edges: DataFrame) -> bool:
     return per_node.where((F.col("ups") > 1) | ((F.col("ups") >= 1) & (F.col("down") == 1))).isEmpty()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of an undirected edge list with columns ``u`` and ``v``
-    (string or numeric ids). The component is the least node id in it."""
+    (string or numeric ids). The component is the least node id in it. The rounds
+    go on until the labels settle; their number grows with the logarithm of the nodes."""
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     current = _oriented(edges).checkpoint()
-    for _ in range(max_rounds):
-        if is_star_forest(current):
-            break
+    while not is_star_forest(current):
         current = _oriented(_small_star(_oriented(_large_star(current)))).checkpoint()
-    else:
-        raise NoConvergenceError(f"components did not settle within {max_rounds} rounds")
     labels = current.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
     roots = current.select(F.col("lo").alias("node"), F.col("lo").alias("component"))
     return labels.union(roots).distinct()

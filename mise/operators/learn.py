@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from mise.functions import difficulty_of, has_time, host_of, total_minutes, word_tokens
 
 TEXT_COLUMNS = ["name", "description", "ingredients", "recipeYield"]
+RECIPES_IN_TASK = 20_000
 LEVEL_INDEX = {"easy": 0.0, "medium": 1.0, "hard": 2.0}
 
 
@@ -174,10 +175,16 @@ def recipe_clusters(raw: DataFrame, k: int = 8, seed: int = 11, num_features: in
 
 def ingredient_embeddings(raw: DataFrame, size: int = 32, min_count: int = 5, window: int = 5, seed: int = 3) -> DataFrame:
     """Word vectors of ingredient words learned from their co-occurrence in recipes (word2vec),
-    one row per word that occurs at least ``min_count`` times."""
+    one row per word that occurs at least ``min_count`` times.
+
+    Every ``RECIPES_IN_TASK`` recipes are trained in a task of their own and the tasks' vectors are
+    combined after each pass; more tasks take more passes to agree.
+    """
     docs = raw.where(F.col("ingredients").isNotNull()).select(word_tokens(F.col("ingredients")).alias("words"))
+    tasks = max(1, docs.count() // RECIPES_IN_TASK)
     model = Word2Vec(
-        vectorSize=size, minCount=min_count, windowSize=window, seed=seed, inputCol="words", outputCol="v", maxIter=3
+        vectorSize=size, minCount=min_count, windowSize=window, seed=seed, inputCol="words", outputCol="v",
+        numPartitions=tasks, maxIter=3 + tasks.bit_length(),
     ).fit(docs)
     from pyspark.ml.functions import vector_to_array
 

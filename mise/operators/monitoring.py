@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mise.functions import host_of, publish_date
 from mise.operators.changes import dedupe_events
+from mise.schemas import RECIPE_FIELDS
 
 
 def site_freshness(dump: DataFrame, history: DataFrame, changes: DataFrame, registry: DataFrame, recent_days: int = 30) -> DataFrame:
@@ -49,3 +50,20 @@ def site_freshness(dump: DataFrame, history: DataFrame, changes: DataFrame, regi
             "changed_share"
         ),
     )
+
+
+def snapshot_stream_audit(rows: DataFrame, recipes: DataFrame) -> DataFrame:
+    """Curated snapshot ``rows`` against the curated ``recipes`` that the change stream gives for the same
+    moment: per url only_stream, only_snapshot, differs or same, and the columns in which no snapshot
+    row of the url holds the stream's value."""
+    names = sorted(f for f in RECIPE_FIELDS if f != "url")
+    stored = rows.select("url", F.struct(*names).alias("stored"))
+    streamed = recipes.select("url", F.struct(*names).alias("streamed"))
+    equal = [F.bool_or(F.col(f"stored.{n}").eqNullSafe(F.col(f"streamed.{n}"))).alias(n) for n in names]
+    by_url = stored.join(streamed, "url", "full_outer").groupBy("url").agg(
+        F.bool_or(F.col("stored").isNotNull()).alias("is_stored"), F.bool_or(F.col("streamed").isNotNull()).alias("is_streamed"), *equal
+    )
+    both = F.col("is_stored") & F.col("is_streamed")
+    differing = F.when(both, F.array_compact(F.array(*[F.when(~F.col(n), n) for n in names]))).otherwise(F.array().cast("array<string>"))
+    status = F.when(~F.col("is_stored"), "only_stream").when(~F.col("is_streamed"), "only_snapshot").when(F.size("differing_columns") > 0, "differs").otherwise("same")
+    return by_url.withColumn("differing_columns", differing).select("url", status.alias("status"), "differing_columns")

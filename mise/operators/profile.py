@@ -189,20 +189,6 @@ def describe(rows: DataFrame, skip: tuple[str, ...] = ("execution_date", "datePu
     return rows.agg(*aggs).select(F.explode(F.array(*structs)).alias("r")).select("r.*")
 
 
-def infer_type_report(schema: T.StructType) -> list[tuple[str, str]]:
-    """(column name, simple type name) pairs of a schema."""
-    return [(f.name, f.dataType.simpleString()) for f in schema.fields]
-
-
-def sorted_values(df: DataFrame, keys: list, descending: bool = False) -> DataFrame:
-    """A global sort on ``keys`` (range-partitioned by Spark), ties broken by every other
-    column so the order is fully determined."""
-    names = [k if isinstance(k, str) else None for k in keys]
-    rest = [c for c in df.columns if c not in names]
-    order = [F.col(k).desc() if descending else F.col(k).asc() for k in keys] + [F.col(c).asc() for c in rest]
-    return df.orderBy(*order)
-
-
 def top_values(df: DataFrame, order: list, n: int, rank: str = "rank") -> DataFrame:
     """The first ``n`` rows by ``order`` (a list of sort Columns, ties included in it), with a
     1-based rank. Each task keeps only its own top ``n`` before they are merged."""

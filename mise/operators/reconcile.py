@@ -25,21 +25,22 @@ def union_distinct(tables: list[DataFrame]) -> DataFrame:
 
 def _sides(a: DataFrame, b: DataFrame) -> DataFrame:
     cols = a.columns
-    tagged = a.select(*cols, F.lit("A").alias("_side")).unionByName(b.select(*cols, F.lit("B").alias("_side")))
-    return tagged.groupBy(*cols).agg(F.min("_side").alias("_lo"), F.max("_side").alias("_hi"))
+    flags = lambda in_a: (F.lit(in_a).alias("_a"), F.lit(not in_a).alias("_b"))
+    tagged = a.select(*cols, *flags(True)).unionByName(b.select(*cols, *flags(False)))
+    return tagged.groupBy(*cols).agg(F.bool_or("_a").alias("_a"), F.bool_or("_b").alias("_b"))
 
 
 def intersect_rows(a: DataFrame, b: DataFrame) -> DataFrame:
     """Distinct rows found in both tables."""
-    return _sides(a, b).where(F.col("_lo") != F.col("_hi")).select(*a.columns)
+    return _sides(a, b).where(F.col("_a") & F.col("_b")).select(*a.columns)
 
 
 def except_rows(a: DataFrame, b: DataFrame) -> DataFrame:
     """Distinct rows of ``a`` that ``b`` does not have."""
-    return _sides(a, b).where(F.col("_hi") == "A").select(*a.columns)
+    return _sides(a, b).where(~F.col("_b")).select(*a.columns)
 
 
 def table_diff(a: DataFrame, b: DataFrame) -> DataFrame:
     """Distinct rows found in exactly one table, tagged with ``side`` 'A' or 'B'. Multiplicity is
     ignored: a row repeated on one side only is not a difference."""
-    return _sides(a, b).where(F.col("_lo") == F.col("_hi")).select(F.col("_lo").alias("side"), *a.columns)
+    return _sides(a, b).where(F.col("_a") != F.col("_b")).select(F.when(F.col("_a"), "A").otherwise("B").alias("side"), *a.columns)

@@ -57,6 +57,7 @@ def near_duplicates(
     )
     banded = hashed.select(
         "set_id",
+        F.size("words").alias("n"),
         F.explode(
             F.array(
                 *[
@@ -65,11 +66,13 @@ def near_duplicates(
                 ]
             )
         ).alias("b"),
-    ).select("set_id", "b.band", "b.key")
+    ).select("set_id", "n", "b.band", "b.key")
     cands = (
         banded.alias("x")
         .join(banded.alias("y"), ["band", "key"])
         .where(F.col("x.set_id") < F.col("y.set_id"))
+        # Sets of too different size cannot be alike.
+        .where((F.col("x.n") >= threshold * F.col("y.n")) & (F.col("y.n") >= threshold * F.col("x.n")))
         .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
         .distinct()
     )

@@ -14,9 +14,6 @@ from mise.functions import difficulty_of, has_time, total_minutes
 from mise.operators import reconcile
 from mise.schemas import RECIPE_FIELDS
 
-# Largest date table broadcast to the history scan (one row per stored date).
-MAX_BROADCAST_DATES = 1_000_000
-
 
 def row_digest(columns: list[str]):
     """SHA-256 of a row's exact JSON encoding (NULL fields left out, '' kept), so rows can be
@@ -70,21 +67,14 @@ def date_index(history: DataFrame) -> DataFrame:
     return dates.select("execution_date", (F.row_number().over(Window.orderBy("execution_date")) - 1).alias("idx"))
 
 
-def _small_dates(idx: DataFrame) -> tuple[DataFrame, int]:
-    """The date numbering marked for broadcast when its (counted) size allows."""
-    n = idx.count()
-    return (F.broadcast(idx) if n <= MAX_BROADCAST_DATES else idx), n
-
-
-def _indexed(history: DataFrame, idx: DataFrame | None = None) -> tuple[DataFrame, int]:
-    side, n = _small_dates(date_index(history) if idx is None else idx)
-    return history.join(side, "execution_date"), n
+def _indexed(history: DataFrame) -> DataFrame:
+    return history.join(date_index(history), "execution_date")
 
 
 def recipe_lifespans(history: DataFrame) -> DataFrame:
     """Per url: first and last stored date holding it, the number of dates, and whether it is
     missing on some stored date in between."""
-    indexed, _ = _indexed(history.select("execution_date", "url").distinct())
+    indexed = _indexed(history.select("execution_date", "url").distinct())
     return indexed.groupBy("url").agg(
         F.min("execution_date").alias("first_seen"),
         F.max("execution_date").alias("last_seen"),
@@ -98,10 +88,11 @@ def churn_per_date(history: DataFrame) -> DataFrame:
     rows) and kept, compared with the previous stored date."""
     digested = history.select("execution_date", "url", row_digest(RECIPE_FIELDS).alias("digest")).distinct()
     idx = date_index(history)
-    rows, n_dates = _indexed(digested, idx)
+    rows = digested.join(idx, "execution_date")
     new = rows.select(F.col("idx").alias("pair"), F.lit(True).alias("is_new"), F.lit(False).alias("is_old"), "url", "digest")
     old = rows.select((F.col("idx") + 1).alias("pair"), F.lit(False).alias("is_new"), F.lit(True).alias("is_old"), "url", "digest")
-    both = new.union(old).where((F.col("pair") >= 1) & (F.col("pair") < n_dates))
+    # The pair after the last date has no date and falls out at the end.
+    both = new.union(old).where(F.col("pair") >= 1)
     per_row = both.groupBy("pair", "url", "digest").agg(F.bool_or("is_new").alias("n"), F.bool_or("is_old").alias("o"))
     per_url = per_row.groupBy("pair", "url").agg(
         F.bool_or("n").alias("on_new"), F.bool_or("o").alias("on_old"), F.bool_or(F.col("n") != F.col("o")).alias("differs")
@@ -112,8 +103,7 @@ def churn_per_date(history: DataFrame) -> DataFrame:
         F.count_if(F.col("on_new") & F.col("on_old") & F.col("differs")).alias("changed"),
         F.count_if(F.col("on_new") & F.col("on_old") & ~F.col("differs")).alias("kept"),
     )
-    small_idx, _ = _small_dates(idx)
-    return counts.join(small_idx, counts["pair"] == small_idx["idx"]).select(
+    return counts.join(idx, counts["pair"] == idx["idx"]).select(
         "execution_date", "added", "removed", "changed", "kept"
     )
 
@@ -130,8 +120,7 @@ def difficulty_transitions(history: DataFrame) -> DataFrame:
         .where(F.col("lo") == F.col("hi"))
         .select("execution_date", "url", F.col("lo").alias("level"))
     )
-    idx, _ = _small_dates(date_index(history))
-    lv = levels.join(idx, "execution_date")
+    lv = levels.join(date_index(history), "execution_date")
     cur = lv.alias("cur")
     prev = lv.select("url", (F.col("idx") + 1).alias("idx"), F.col("level").alias("prev_level"))
     return (

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -73,8 +72,3 @@ def mention_only_terms(raw: DataFrame, term: str) -> DataFrame:
     return rows.select(F.explode(F.array_distinct(word_tokens(F.col("ingredients")))).alias("token")).groupBy(
         "token"
     ).agg(F.count(F.lit(1)).alias("recipes"))
-
-
-def idf(n_docs: int, df: int) -> float:
-    """Smoothed inverse document frequency, ln((N + 1) / (df + 1))."""
-    return math.log((n_docs + 1) / (df + 1))

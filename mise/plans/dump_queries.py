@@ -9,7 +9,6 @@ from mise.operators.curate import keep_unknown_rows
 from mise.plans import reference_sql as _sql
 from mise.plans.tables import DEFAULT_KEYWORDS, DEFAULT_SITE, dump, registry
 from mise.session import fresh_folder
-from mise.sources.registry import load_sites
 
 
 def rows_per_host(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +150,7 @@ def duplicate_recipe_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names and yields of keep_unknown sites, with blank names filled."""
-    return keep_unknown_rows(dump(spark, data_dir), load_sites(registry(spark, data_dir)))
+    return keep_unknown_rows(dump(spark, data_dir), registry(spark, data_dir))
 
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +159,7 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     from mise.operators.quarantine import write_split
 
     out = fresh_folder(spark, "quarantine")
-    return write_split(dump(spark, data_dir), load_sites(registry(spark, data_dir)), f"{out}/trusted", f"{out}/quarantined")
+    return write_split(dump(spark, data_dir), registry(spark, data_dir), f"{out}/trusted", f"{out}/quarantined")
 
 
 # ---------------------------------------------------------------------------------------------

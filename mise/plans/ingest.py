@@ -12,18 +12,16 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mise.operators.audit import check_hosts, host_audit
-from mise.operators.curate import HOST, curate, registered
+from mise.operators.curate import curate, curated_columns
 from mise.plans.validation import CURATED_SUITE, RAW_SUITE, validation_run
-from mise.schemas import CURATED_SCHEMA, RECIPE_FIELDS
+from mise.schemas import CURATED_SCHEMA
 from mise.session import fresh_folder
 from mise.sources.dump import read_dump_json, with_date_parsed
 from mise.sources.lake import dated_folder, write_snapshot
-from mise.sources.registry import load_sites
-from mise.functions import host_of
+from mise.sources.registry import HOST, RULES, TITLE, registered, with_site
 
 
 def stage_dump(spark: SparkSession, dump_path: str) -> DataFrame:
@@ -46,7 +44,7 @@ def _validate(spark, pairs, checks, run_date, validation_log, run_name):
     if checks is None:
         return None
     name = run_name or f"ingest-{run_date}"
-    return validation_run(pairs, checks, name, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), validation_log)
+    return validation_run(pairs, checks, name, dt.datetime.now(dt.timezone.utc), validation_log)
 
 
 def ingest_recipes(
@@ -71,9 +69,8 @@ def ingest_recipes(
     the parsed dump is also kept as the raw layer under the same date, once the run succeeded.
     """
     raw = stage_dump(spark, dump_path)
-    sites = load_sites(registry)
     check_hosts(host_audit(raw, registry))
-    curated = curate(raw, sites)
+    curated = curate(raw, registry)
     path = write_snapshot(curated, lake_root, run_date, overwrite=overwrite, max_files=max_files)
     keep_raw(raw, raw_root, run_date, overwrite)
     written = spark.read.schema(CURATED_SCHEMA).parquet(path)
@@ -103,12 +100,10 @@ def ingest_recipes_quarantine(
     with their host, to ``<quarantine_root>/execution_date=D``; the other rows are curated into
     the lake. Rows per host (and registered hosts with no rows) go to ``host_counts_root``."""
     raw = stage_dump(spark, dump_path)
-    sites = load_sites(registry)
-    hosted = raw.withColumn(HOST, host_of(F.col("url")))
-    ok = registered(F.col(HOST), sites)
-    write_snapshot(hosted.where(~ok), quarantine_root, run_date, overwrite=overwrite)
+    hosted = with_site(raw, registry)
+    write_snapshot(hosted.where(~registered()).drop(RULES, TITLE), quarantine_root, run_date, overwrite=overwrite)
     write_snapshot(host_audit(raw, registry).coalesce(1), host_counts_root, run_date, overwrite=overwrite)
-    path = write_snapshot(curate(hosted.where(ok).select(*RECIPE_FIELDS), sites), lake_root, run_date, overwrite=overwrite)
+    path = write_snapshot(hosted.where(registered()).select(*curated_columns()), lake_root, run_date, overwrite=overwrite)
     keep_raw(raw, raw_root, run_date, overwrite)
     return spark.read.schema(CURATED_SCHEMA).parquet(path)
 
@@ -125,9 +120,8 @@ def ingest_by_host(
     """Curate a dump into ``<lake_root>/execution_date=D/url_domain=HOST`` (same audit and
     failure as ``ingest_recipes``) and return the written rows with ``url_domain``."""
     raw = stage_dump(spark, dump_path)
-    sites = load_sites(registry)
     check_hosts(host_audit(raw, registry))
-    path = write_snapshot(curate(raw, sites, keep_host=True), lake_root, run_date, overwrite=overwrite, partition_by=[HOST])
+    path = write_snapshot(curate(raw, registry, keep_host=True), lake_root, run_date, overwrite=overwrite, partition_by=[HOST])
     keep_raw(raw, raw_root, run_date, overwrite)
     schema = T.StructType(CURATED_SCHEMA.fields + [T.StructField(HOST, T.StringType(), True)])
     return spark.read.schema(schema).parquet(path)

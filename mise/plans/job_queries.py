@@ -9,8 +9,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mise.operators import learn, mining, quality, similarity
+from mise.functions import difficulty_of, has_time, host_of, total_minutes
+from mise.operators import changes as ch
+from mise.operators import learn, mining, monitoring, ordering, quality, report, similarity, trends
+from mise.operators.curate import curate_registered
 from mise.plans import reference_sql as _sql
 from mise.plans import reports, state
 from mise.plans.tables import (
@@ -23,6 +27,7 @@ from mise.plans.tables import (
     registry,
     requests,
     snapshot_of,
+    table,
 )
 from mise.plans.validation import CURATED_SUITE, RAW_SUITE, REPORT_SUITE, validation_run as run_suites
 from mise.session import fresh_folder, table_path
@@ -158,14 +163,18 @@ def near_duplicate_recipes(spark: SparkSession, data_dir: str, threshold: float
     return similarity.near_duplicates(dump(spark, data_dir), threshold)
 
 
-def impute_total_time(spark: SparkSession, data_dir: str, run_date=DEFAULT_DATE) -> DataFrame:
+def _curated_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    return curate_registered(table(spark, data_dir, "registered_dump"), registry(spark, data_dir))
+
+
+def impute_total_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted total minutes where a site left both times unknown."""
-    return learn.impute_total_time(snapshot_of(spark, data_dir, run_date))
+    return learn.impute_total_time(_curated_dump(spark, data_dir))
 
 
-def difficulty_classifier(spark: SparkSession, data_dir: str, run_date=DEFAULT_DATE) -> DataFrame:
+def difficulty_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted difficulty from text where both times are unknown."""
-    return learn.difficulty_classifier(snapshot_of(spark, data_dir, run_date))
+    return learn.difficulty_classifier(_curated_dump(spark, data_dir))
 
 
 def recipe_clusters(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
@@ -178,6 +187,42 @@ def ingredient_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return learn.ingredient_embeddings(dump(spark, data_dir))
 
 
+def validation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data-quality check followed over successive runs, read back from the validation log."""
+    return trends.validation_trend(table(spark, data_dir, "validation_log"))
+
+
+def keyword_report_matrix(spark: SparkSession, data_dir: str, run_date=DEFAULT_DATE) -> DataFrame:
+    """The difficulty report of one date for every ingredient word at once."""
+    return report.keyword_matrix(snapshot_of(spark, data_dir, run_date))
+
+
+def daily_difficulty_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recipes available per difficulty level on every day of the change stream, stored by day."""
+    root = f"{fresh_folder(spark, 'difficulty-history')}/levels"
+    return state.extend_difficulty_history(spark, changes(spark, data_dir), registry(spark, data_dir), root)
+
+
+def recipe_catalogue(spark: SparkSession, data_dir: str, run_date=DEFAULT_DATE) -> DataFrame:
+    """The numbered alphabetical catalogue of one date, written in reading order."""
+    c = F.col
+    total = F.when(has_time(c("cookTime"), c("prepTime")), total_minutes(c("cookTime"), c("prepTime")).cast("bigint"))
+    recipes = snapshot_of(spark, data_dir, run_date).select("name", "url", total.alias("total_cook_time")).distinct()
+    order = [F.lower("name").asc_nulls_last(), *[c(x).asc_nulls_last() for x in recipes.columns]]
+    catalogue = ordering.numbered(recipes.withColumn("difficulty", difficulty_of(c("total_cook_time"))), order)
+    return ordering.write_in_order(catalogue, f"{fresh_folder(spark, 'catalogue')}/recipes")
+
+
+def snapshot_stream_audit(spark: SparkSession, data_dir: str, run_date=DEFAULT_DATE) -> DataFrame:
+    """A stored date checked against the change stream as it stood at the end of that day (UTC)."""
+    sites = registry(spark, data_dir)
+    end = dt.datetime.combine(run_date + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+    streamed = ch.current_recipes(changes(spark, data_dir).where(F.col("changed_at") < F.lit(end)))
+    stored = snapshot_of(spark, data_dir, run_date)
+    known = stored.join(sites.select("host"), host_of(F.col("url")) == F.col("host"), "left_semi")
+    return monitoring.snapshot_stream_audit(known, curate_registered(streamed, sites))
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the default parameters.
 

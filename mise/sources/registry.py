@@ -2,41 +2,43 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame
+from mise.functions import host_of
 
 ZERO_FILL = "zero_fill"
 KEEP_UNKNOWN = "keep_unknown"
 
-# A registry is configuration, not data: it is collected to build one projection with a branch
-# per site. Refuse registries that are too large to be configuration.
-MAX_SITES = 10_000
+# The columns that ``with_site`` adds: the row's host, and its site's rule set and title pattern.
+HOST, RULES, TITLE = "url_domain", "site_rules", "site_title"
 
 
-@dataclass(frozen=True)
-class Site:
-    host: str
-    rules: str
-    name_marker: str | None = None
+def title_pattern(marker: Column) -> Column:
+    """Regex for a title after a marker in free text: the marker's words separated by any white
+    space, white space, then the longest run of ASCII letters, digits, '_' and white space."""
+    words = F.transform(F.split(F.trim(marker), r"\s+"), lambda w: F.concat(F.lit(r"\Q"), w, F.lit(r"\E")))
+    return F.concat(F.array_join(words, r"\s+"), F.lit(r"\s+([A-Za-z0-9_\s]+)"))
 
 
-class RegistryTooLargeError(ValueError):
-    """Raised when a registry holds more sites than ``MAX_SITES``."""
-
-
-def load_sites(registry: DataFrame, max_sites: int = MAX_SITES) -> list[Site]:
-    """The registered sites, in host order, after checking the registry's size bound."""
-    rows = (
-        registry.select("host", "rules", "name_marker")
-        .where("host IS NOT NULL")
+def with_site(rows: DataFrame, registry: DataFrame) -> DataFrame:
+    """``rows`` with the host of their url and what the registry says of it; the two site columns are
+    NULL where the host is not exactly a registered one. An unknown rule set fails the job."""
+    known = F.col("rules").isin(ZERO_FILL, KEEP_UNKNOWN)
+    refused = F.raise_error(F.concat(F.lit("unknown rule set of site "), F.col("host"), F.lit(": "), F.coalesce("rules", F.lit("NULL"))))
+    sites = (
+        registry.where(F.col("host").isNotNull())
         .dropDuplicates(["host"])
-        .limit(max_sites + 1)
-        .collect()
+        .select(
+            F.col("host").alias("site_host"),
+            F.when(known, F.col("rules")).otherwise(refused.cast("string")).alias(RULES),
+            title_pattern(F.col("name_marker")).alias(TITLE),
+        )
     )
-    if len(rows) > max_sites:
-        raise RegistryTooLargeError(f"site registry holds more than {max_sites} sites")
-    for r in rows:
-        if r["rules"] not in (ZERO_FILL, KEEP_UNKNOWN):
-            raise ValueError(f"unknown rule set {r['rules']!r} for site {r['host']!r}")
-    return sorted((Site(r["host"], r["rules"], r["name_marker"]) for r in rows), key=lambda s: s.host)
+    hosted = rows.withColumn(HOST, host_of(F.col("url")))
+    return hosted.join(sites, hosted[HOST] == sites["site_host"], "left").drop("site_host")
+
+
+def registered() -> Column:
+    """Whether a row of ``with_site`` is on a registered host."""
+    return F.col(RULES).isNotNull()

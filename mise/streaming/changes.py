@@ -14,10 +14,6 @@ from pyspark.sql.streaming import StreamingQuery
 from mise.operators.changes import dedupe_events
 from mise.schemas import CHANGES_SCHEMA
 
-# Micro-batches are bounded by file count, so a batch's event ids have a known size and can be
-# broadcast against the lake; beyond this many rows the anti-join shuffles instead.
-MAX_BROADCAST_BATCH = 5_000_000
-
 
 def read_change_stream(spark: SparkSession, incoming: str, max_files_per_trigger: int = 16) -> DataFrame:
     """Change messages as a stream, files taken oldest first (arrival order)."""
@@ -44,16 +40,14 @@ def land_batch(batch: DataFrame, lake_root: str) -> None:
 
     Within the batch the earliest arrival of an event wins; events already in the lake (from an
     earlier batch, an earlier run, or a replay of this batch) are dropped by an anti-join with
-    the lake's event ids, restricted to this batch's ids by a broadcast semi-join.
+    those of the lake's event ids that the batch has.
     """
     spark = batch.sparkSession
     first = dedupe_events(batch).select(*[f.name for f in CHANGES_SCHEMA.fields])
     if _lake_exists(spark, lake_root):
         ids = first.select("event_id")
-        small = ids.limit(MAX_BROADCAST_BATCH + 1).count() <= MAX_BROADCAST_BATCH
-        ids = F.broadcast(ids) if small else ids
         seen = spark.read.parquet(lake_root).select("event_id").join(ids, "event_id", "left_semi")
-        first = first.join(F.broadcast(seen) if small else seen, "event_id", "left_anti")
+        first = first.join(seen, "event_id", "left_anti")
     first.write.mode("append").partitionBy("arrival_date").parquet(lake_root)
 
 

@@ -2,28 +2,34 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from mise.operators.audit import UnregisteredHostError, check_hosts, host_audit
-from mise.operators.curate import curate
+from mise.operators.curate import curate, site_rows
 from mise.operators.quarantine import defects
-from mise.sources.registry import load_sites
 from tests.rows import raw, raw_row, registry
 
 A = "http://ranch.example/cooking/1/smoky-stew/"
 B = "https://www.pantry.example/archives/leek-and-pea-soup.html"
 
 
-def test_zero_fill_times(spark):
-    df = raw(spark, [raw_row(A, cook="PT", prep="PT8H"), raw_row(A, cook="PT", prep="PT"), raw_row(A, cook="", prep=None)])
-    out = curate(df, load_sites(registry(spark))).select("cookTime", "prepTime").collect()
-    assert [tuple(r) for r in out] == [(0, 480), (0, 0), (0, 0)]
+def minutes(spark, url, *times):
+    rows = curate(raw(spark, [raw_row(url, cook=c, prep=p) for c, p in times]), registry(spark)).select("cookTime", "prepTime").collect()
+    return [tuple(r) for r in rows]
 
 
-def test_keep_unknown_times(spark):
-    df = raw(spark, [raw_row(B, cook="", prep="PT40M"), raw_row(B, cook="", prep=""), raw_row(B, cook="PT180M", prep=None)])
-    out = curate(df, load_sites(registry(spark))).select("cookTime", "prepTime").collect()
-    assert [tuple(r) for r in out] == [(None, 40), (None, None), (180, None)]
+def test_missing_times_are_none_needed_on_zero_fill_sites(spark):
+    assert minutes(spark, A, ("", "PT7M"), (None, ""), ("PT3H05M", None)) == [(0, 7), (0, 0), (185, 0)]
+
+
+def test_missing_times_stay_unknown_on_keep_unknown_sites(spark):
+    assert minutes(spark, B, ("", "PT7M"), (None, ""), ("PT", None)) == [(None, 7), (None, None), (0, None)]
+
+
+def test_times_too_long_for_a_number_are_unknown(spark):
+    absurd = "PT" + "9" * 18 + "H"
+    assert minutes(spark, A, (absurd, "PT1M"), ("PT" + "9" * 40 + "M", "PT35791395H")) == [(None, 1), (None, None)]
 
 
 def test_backfilled_names_and_yields(spark):
@@ -37,7 +43,7 @@ def test_backfilled_names_and_yields(spark):
         raw_row(B, name="   ", yld="Serves 4\nChill overnight"),
         raw_row(B, yld=""),
     ]
-    out = curate(raw(spark, rows), load_sites(registry(spark))).select("name", "recipeYield").collect()
+    out = curate(raw(spark, rows), registry(spark)).select("name", "recipeYield").collect()
     assert [r["name"] for r in out] == [
         "Kept Name",
         "Pasta alla Norma",
@@ -52,21 +58,22 @@ def test_backfilled_names_and_yields(spark):
 
 
 def test_zero_fill_sites_keep_names_and_yields(spark):
-    out = curate(raw(spark, [raw_row(A, name="", yld="a\nb")]), load_sites(registry(spark))).first()
+    out = curate(raw(spark, [raw_row(A, name="", yld="a\nb")]), registry(spark)).first()
     assert out["name"] == "" and out["recipeYield"] == "a\nb"
 
 
-def test_one_pass_equals_split_clean_union(spark):
+def test_one_pass_equals_curating_each_site(spark):
     rows = [raw_row(A, cook=""), raw_row(B, cook=""), raw_row(B, name=""), raw_row(A, name="")] * 3
-    df = raw(spark, rows)
-    sites = load_sites(registry(spark))
+    df, sites = raw(spark, rows), registry(spark)
     whole = curate(df, sites)
-    parts = None
-    for s in sites:
-        part = curate(df.where(F.expr(f"regexp_extract(url, '^(?:https?://)?(?:www\\\\.)?([^:/?]*)', 1) = '{s.host}'")), [s])
-        parts = part if parts is None else parts.unionByName(part)
-    assert sorted(map(tuple, whole.collect()), key=repr) == sorted(map(tuple, parts.collect()), key=repr)
-    assert whole.count() == len(rows)
+    parts = [r for host in ("ranch.example", "pantry.example") for r in curate(site_rows(df, host), sites.where(F.col("host") == host)).collect()]
+    assert sorted(map(tuple, whole.collect()), key=repr) == sorted(map(tuple, parts), key=repr)
+    assert whole.count() == len(rows) == len(parts)
+
+
+def test_unknown_rule_sets_fail(spark):
+    with pytest.raises(Exception, match="unknown rule set of site .*: guess"):
+        curate(raw(spark, [raw_row(A)]), registry(spark).withColumn("rules", F.lit("guess"))).collect()
 
 
 def test_audit_names_unregistered_hosts(spark):
@@ -93,9 +100,23 @@ def test_quarantine_reasons(spark):
         raw_row("http://blog.ranch.example/x", cook="pt5m", prep="PT1.5H"),
         raw_row(A, date="", cook="", prep=""),
     ]
-    out = defects(raw(spark, rows), load_sites(registry(spark))).collect()
+    out = defects(raw(spark, rows), registry(spark)).collect()
     assert [r["reasons"] for r in out] == [
         ["blank_name", "no_url"],
         ["bad_date", "no_url"],
         ["bad_cook_time", "bad_prep_time", "unknown_host"],
     ]
+
+
+def test_one_bad_row_among_thousands_of_silent_sites_fails_the_audit(spark):
+    sites = spark.range(3000).select(F.concat(F.lit("site"), "id", F.lit(".example")).alias("host"), F.lit("zero_fill").alias("rules"))
+    with pytest.raises(UnregisteredHostError) as err:
+        check_hosts(host_audit(raw(spark, [raw_row("http://site1.example/x"), raw_row("http://other.example/x")]), sites))
+    assert err.value.hosts == ["other.example"]
+
+
+def test_every_bad_host_is_named(spark):
+    with pytest.raises(UnregisteredHostError) as err:
+        check_hosts(host_audit(raw(spark, [raw_row(f"http://bad{i:03d}.example/x") for i in range(120)]), registry(spark)))
+    assert err.value.hosts == [f"bad{i:03d}.example" for i in range(120)] and "bad119.example" in str(err.value)
+    assert spark.read.parquet(err.value.table).count() == 120

@@ -5,14 +5,10 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
-from mise.functions import host_of
-from mise.operators.curate import HOST, curate, registered
+from mise.operators.curate import curate_registered
 from mise.plans import reference_sql
 from mise.plans.tables import dump, registry
-from mise.schemas import RECIPE_FIELDS
-from mise.sources.registry import load_sites
 from tests.compare import assert_same_rows
 from tests.conftest import data_root, duckdb_rows
 
@@ -20,8 +16,5 @@ from tests.conftest import data_root, duckdb_rows
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_curated_rows_match_reference(spark, folder):
     data = os.path.join(data_root(), folder)
-    sites = load_sites(registry(spark, data))
-    hosted = dump(spark, data).withColumn(HOST, host_of(F.col("url")))
-    kept = hosted.where(registered(F.col(HOST), sites)).select(*RECIPE_FIELDS)
     cols, rows = duckdb_rows(data, reference_sql.curated_dump())
-    assert_same_rows(curate(kept, sites), cols, rows)
+    assert_same_rows(curate_registered(dump(spark, data), registry(spark, data)), cols, rows)

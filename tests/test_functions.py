@@ -54,9 +54,12 @@ def test_hosts(spark):
 
 
 def test_minutes(spark):
-    values = ["PT950M", "PT20M", "", "PT", "PT2H30M", "PT12H", "PT45S", "pt5m", "junk", "P1DT2H", "PT1.5H", None, " PT45M "]
-    assert one_column(spark, values, minutes_zero_fill) == [950, 20, 0, 0, 150, 720, 0, 0, 0, 120, 300, 0, 45]
-    assert one_column(spark, values, minutes_keep_unknown) == [950, 20, None, 0, 150, 720, 0, 0, 0, 120, 300, None, 45]
+    """An hour run counts 60 each, a minute run 1, wherever they stand; other units and cases count 0."""
+    cases = {"PT": 0, "PT4M": 4, "PT3H": 180, "PT3H4M": 184, "PT4M3H": 184, "7H and 8H": 420, "PT2.5H": 300, "PT9S": 0, "pt4m": 0, "x": 0, " PT4M ": 4, "P2DT1H": 60}
+    assert one_column(spark, list(cases), minutes_zero_fill) == list(cases.values())
+    assert one_column(spark, list(cases), minutes_keep_unknown) == list(cases.values())
+    assert one_column(spark, ["", None], minutes_zero_fill) == [0, 0]
+    assert one_column(spark, ["", None], minutes_keep_unknown) == [None, None]
 
 
 def test_publish_dates(spark):

@@ -10,7 +10,6 @@ from mise.operators import changes as ch
 from mise.operators.curate import curate
 from mise.operators.report import difficulty_report
 from mise.plans.tables import changes, dump, registry, snapshot_of
-from mise.sources.registry import load_sites
 from tests.conftest import data_root
 
 
@@ -23,9 +22,9 @@ def data():
 
 
 def test_curation_is_one_scan_without_python(spark):
-    p = plan(curate(dump(spark, data()), load_sites(registry(spark, data()))))
-    assert p.count("FileScan") == 1
-    assert "Exchange" not in p
+    p = plan(curate(dump(spark, data()), registry(spark, data())))
+    assert p.count("recipe_dump.parquet") == 1
+    assert "SortMergeJoin" not in p  # the small registry travels to the rows
     assert "EvalPython" not in p
 
 

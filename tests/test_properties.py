@@ -14,7 +14,6 @@ from mise.operators import changes as ch
 from mise.operators.curate import curate
 from mise.operators.report import difficulty_report
 from mise.plans.tables import changes, dump, registry, snapshot_of
-from mise.sources.registry import load_sites
 from tests.conftest import data_root
 
 
@@ -52,4 +51,4 @@ def test_results_do_not_depend_on_partitioning(spark):
 def test_curation_keeps_every_row(spark):
     data = os.path.join(data_root(), "odd")
     raw = dump(spark, data)
-    assert curate(raw, load_sites(registry(spark, data))).count() == raw.count()
+    assert curate(raw, registry(spark, data)).count() == raw.count()

@@ -8,8 +8,8 @@ import os
 import pytest
 
 from mise.functions import InvalidKeywordsError
-from mise.operators.report import difficulty_report, difficulty_rollup
-from mise.plans.reports import difficulty_report_job
+from mise.operators.report import difficulty_report, difficulty_rollup, keyword_matrix, keyword_rows
+from mise.plans.reports import difficulty_report_job, report_requests_job
 from mise.session import fresh_folder
 from mise.sources.lake import SnapshotExistsError, write_snapshot
 
@@ -31,33 +31,54 @@ def as_dict(df):
     return {r["difficulty"]: r["avg_total_cooking_time"] for r in df.collect()}
 
 
-def test_buckets_and_averages(spark):
-    df = times(spark, [(30, 30), (10, 10), (20, 20), (None, None), (25, None), (None, 45)])
-    assert as_dict(difficulty_report(df, "beef")) == {"hard": 60.0, "medium": 42.5, "easy": 22.5}
+def test_levels_change_at_30_and_60_minutes(spark):
+    for total, level in [(0, "easy"), (29, "easy"), (30, "medium"), (59, "medium"), (60, "hard"), (5000, "hard")]:
+        for pair in ((total, None), (None, total), (total // 3, total - total // 3)):
+            assert as_dict(difficulty_report(times(spark, [pair]), "beef")) == {level: float(total)}
 
 
-def test_job_cases(spark):
-    assert as_dict(difficulty_report(times(spark, [(90, None), (30, 10), (0, 15), (10, 6)]), "beef")) == {
-        "hard": 90.0,
-        "medium": 40.0,
-        "easy": 15.5,
-    }
-    assert as_dict(difficulty_report(times(spark, [(20, 40), (10, 85), (None, 75), (60, None)]), "beef")) == {"hard": 72.5}
+def test_averages_leave_out_rows_without_times(spark):
+    assert as_dict(difficulty_report(times(spark, [(7, None), (None, None), (8, 1), (0, 100)]), "beef")) == {"easy": 8.0, "hard": 100.0}
+    assert as_dict(difficulty_report(times(spark, [(None, None)]), "beef")) == {}
 
 
-def test_keyword_matching(spark):
-    df = spark.createDataFrame(
-        [(10, 0, t, f"u{i}") for i, t in enumerate(["beef", "beef,carrot", "carrot,beef", "bee", None, "BEEFSTEAK", "carrot"])],
-        "cookTime bigint, prepTime bigint, ingredients string, url string",
-    )
-    from mise.operators.report import bucketed, keyword_rows
+def test_very_long_times_are_still_hard(spark):
+    assert set(as_dict(difficulty_report(times(spark, [(2_000_000_000, 2_000_000_000)]), "beef"))) == {"hard"}
 
-    assert keyword_rows(df, ["beef"]).count() == 4
-    assert keyword_rows(df, ["beef", "carrot"]).count() == 5
-    assert difficulty_report(df, "Beef").first()["avg_total_cooking_time"] == 10.0
-    assert bucketed(df).count() == 7
-    with pytest.raises(InvalidKeywordsError):
-        difficulty_report(df, "beef#carrot")
+
+def test_keywords_match_anywhere_whatever_the_case(spark):
+    texts = ["2 LEEKS", "leek-top oil", "dried sleekfish", "lee k", "", None, "Oats"]
+    df = spark.createDataFrame([(10, 0, t, f"u{i}") for i, t in enumerate(texts)], "cookTime bigint, prepTime bigint, ingredients string, url string")
+    assert keyword_rows(df, ["leek"]).count() == 3
+    assert keyword_rows(df, ["leek", "oats"]).count() == 4
+    assert as_dict(difficulty_report(df, "Leek|")) == {"easy": 10.0}
+    for refused in ("leek oats", "leek#oats", "", "|leek"):
+        with pytest.raises(InvalidKeywordsError):
+            difficulty_report(df, refused)
+
+
+def test_the_matrix_equals_one_report_per_word(spark):
+    texts = ["beef, Beefsteak", "steak and eggs", "egg é", None, "BEEF", "beef, Beefsteak"]
+    df = spark.createDataFrame([(10 * i, 5, t, f"u{i}") for i, t in enumerate(texts)] + [(None, None, "salt", "x")], "cookTime bigint, prepTime bigint, ingredients string, url string")
+    matrix = {}
+    for r in keyword_matrix(df).collect():
+        matrix.setdefault(r.word, {})[r.difficulty] = r.avg_total_cooking_time
+    assert set(matrix) == {"beef", "beefsteak", "steak", "and", "eggs", "egg", "é"}
+    for word, levels in matrix.items():
+        assert levels == as_dict(difficulty_report(df, word))
+
+
+def test_requests_keep_each_others_reports(spark, tmp_path):
+    days = [dt.date(2019, 11, 4), dt.date(2019, 11, 11)]
+    history = times(spark, [(10, 0), (50, 0)]).crossJoin(spark.createDataFrame([(d,) for d in days], "execution_date date"))
+    ask = lambda rows: spark.createDataFrame(rows, "request_id long, keywords string, execution_date date")
+    root = tmp_path / "reports"
+    report_requests_job(spark, ask([(1, "beef", days[0]), (2, "nothing", days[0]), (3, "a b", days[0])]), history, str(root))
+    answers = report_requests_job(spark, ask([(4, "beef,", days[1]), (5, "Beef", days[1])]), history, str(root))
+    assert {(r.request_id, r.difficulty, r.recipes) for r in answers.collect()} == {(i, level, 1) for i in (4, 5) for level in ("easy", "medium")}
+    folders = {str(p.relative_to(root)) for p in root.glob("*/*")}
+    assert folders == {f"execution_date={days[0]}/request_id={i}" for i in (1, 2)} | {f"execution_date={days[1]}/request_id={i}" for i in (4, 5)}
+    assert all(len(list((root / f).glob("*.csv"))) == 1 for f in folders)
 
 
 def test_rollup_levels(spark):
