@@ -9,9 +9,9 @@ Models are Spark ML estimators, trained distributed over the partitions of the l
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, IDF, Normalizer, OneHotEncoder, StringIndexer, VectorAssembler, Word2Vec
+from pyspark.ml.feature import CountVectorizer, HashingTF, IDF, Normalizer, OneHotEncoder, StringIndexer, VectorAssembler, Word2Vec
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from mise.functions import difficulty_of, has_time, host_of, total_minutes, word
 
 TEXT_COLUMNS = ["name", "description", "ingredients", "recipeYield"]
 RECIPES_IN_TASK = 20_000
+VOCABULARY = 4000
 LEVEL_INDEX = {"easy": 0.0, "medium": 1.0, "hard": 2.0}
 
 
@@ -60,27 +61,30 @@ def unknown_time_urls(rows: DataFrame) -> DataFrame:
     return text_words(per_url.where(~c("timed")).select("url", *[c(f"t.{x}").alias(x) for x in TEXT_COLUMNS]))
 
 
-def fit_time_model(labelled: DataFrame, num_features: int = 1 << 12) -> PipelineModel:
-    """Robust (Huber) linear regression of total minutes on word presence and host.
+def _word_presence():
+    """Which of the most common words a recipe has. The vocabulary is bounded by ``VOCABULARY``."""
+    return CountVectorizer(inputCol="words", outputCol="tf", vocabSize=VOCABULARY, minDF=5.0, binary=True)
 
-    The loss is quadratic near the fit and linear in the tails, so the long tail of very slow
-    recipes does not drag predictions up, and strong regularisation keeps the model near the
-    robust centre unless words carry real signal: the error measure is absolute.
+
+def fit_time_model(labelled: DataFrame) -> PipelineModel:
+    """Ridge regression of the logarithm of total minutes on word presence and host.
+
+    Times spread over orders of magnitude and the parts of a dish multiply rather than add, so the
+    logarithm follows the words, and its centre is a median, which suits an absolute error.
     """
     stages = [
-        HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features, binary=True),
+        _word_presence(),
         StringIndexer(inputCol="host", outputCol="host_ix", handleInvalid="keep"),
         OneHotEncoder(inputCol="host_ix", outputCol="host_vec", handleInvalid="keep"),
         VectorAssembler(inputCols=["tf", "host_vec"], outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="total", loss="huber", epsilon=1.35, regParam=10.0, maxIter=100),
+        LinearRegression(featuresCol="features", labelCol="log_total", regParam=0.01),
     ]
-    return Pipeline(stages=stages).fit(labelled)
+    return Pipeline(stages=stages).fit(labelled.withColumn("log_total", F.log1p("total")))
 
 
 def predict_minutes(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Predicted total minutes (>= 0) per row."""
-    pred = model.transform(rows)
-    return pred.withColumn("predicted_minutes", F.greatest(F.col("prediction"), F.lit(0.0)))
+    return model.transform(rows).withColumn("predicted_minutes", F.greatest(F.expm1("prediction"), F.lit(0.0)))
 
 
 def impute_total_time(rows: DataFrame) -> DataFrame:
@@ -111,13 +115,9 @@ def labelled_levels(rows: DataFrame) -> DataFrame:
     return text_words(rows.where(has_time(c("cookTime"), c("prepTime")))).withColumn("label", mapping[level])
 
 
-def fit_level_model(labelled: DataFrame, num_features: int = 1 << 12) -> PipelineModel:
-    """Random forest of the level on word presence: trees split only on words that separate the
-    levels, and otherwise vote for the most common level."""
-    stages = [
-        HashingTF(inputCol="words", outputCol="features", numFeatures=num_features, binary=True),
-        RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=100, maxDepth=6, seed=1),
-    ]
+def fit_level_model(labelled: DataFrame) -> PipelineModel:
+    """Multinomial logistic regression of the level on word presence."""
+    stages = [_word_presence(), LogisticRegression(featuresCol="tf", labelCol="label", regParam=0.01)]
     return Pipeline(stages=stages).fit(labelled)
 
 

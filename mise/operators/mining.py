@@ -1,7 +1,6 @@
 """Frequent ingredient-word sets and co-occurring pairs.
 
-Sets are counted level by level: words, then pairs of frequent words, then triples whose pairs are all
-frequent. Equal baskets are merged first and counted with their number, so a recipe repeated a
+Sets are counted by size: words first, then pairs and triples of the frequent words only. Equal baskets are merged first and counted with their number, so a recipe repeated a
 thousand times is taken apart once, and a basket never gives more than its sets of the size asked for.
 """
 

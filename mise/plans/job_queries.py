@@ -279,3 +279,29 @@ timed AS (
 SELECT url, (coalesce(c, 0) + coalesce(p, 0))::INTEGER AS total_cook_time, {_sql.level('(coalesce(c, 0) + coalesce(p, 0))')} AS difficulty
 FROM timed WHERE c IS NOT NULL OR p IS NOT NULL
 """
+
+VALIDATION_TREND_SQL = """
+WITH one AS (
+  SELECT run_name, run_time, check_id, any_value(suite) AS suite, any_value(kind) AS kind, any_value(column_name) AS column_name,
+         any_value(success) AS success, any_value(unexpected) / nullif(any_value(evaluated), 0)::DOUBLE AS unexpected_share
+  FROM validation_log GROUP BY run_name, run_time, check_id
+), prev AS (
+  SELECT *, lag(success) OVER w AS previous_success, lag(unexpected_share) OVER w AS previous_unexpected_share
+  FROM one WINDOW w AS (PARTITION BY check_id ORDER BY run_time, run_name)
+), spells AS (
+  SELECT *, count(*) FILTER (success IS DISTINCT FROM previous_success) OVER (PARTITION BY check_id ORDER BY run_time, run_name) AS spell FROM prev
+)
+SELECT run_name, run_time, check_id, suite, kind, column_name, success, unexpected_share, previous_success, previous_unexpected_share,
+       row_number() OVER (PARTITION BY check_id, spell ORDER BY run_time, run_name) AS streak
+FROM spells
+"""
+
+RECIPE_CATALOGUE_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT name, url, CASE WHEN cookTime IS NOT NULL OR prepTime IS NOT NULL THEN {_TOTAL} END AS total_cook_time
+  FROM recipe_snapshots WHERE execution_date = DATE '2019-11-11'
+)
+SELECT row_number() OVER (ORDER BY lower(name) NULLS LAST, name NULLS LAST, url, total_cook_time NULLS LAST) AS position, name, url, total_cook_time,
+       CASE WHEN total_cook_time IS NOT NULL THEN {_sql.level('total_cook_time')} END AS difficulty
+FROM r
+"""

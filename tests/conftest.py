@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["recipe_dump", "recipe_changes", "recipe_snapshots", "site_registry", "quality_checks", "report_requests"]
+TABLES = ["recipe_dump", "recipe_changes", "recipe_snapshots", "site_registry", "quality_checks", "report_requests", "validation_log"]
 
 
 def data_root() -> str:

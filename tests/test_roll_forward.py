@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from mise.plans.state import apply_changes_to_snapshot, difficulty_from_changes
-from mise.schemas import CHANGES_SCHEMA, PAYLOAD_FIELDS
+from pyspark.sql import functions as F
+
+from mise.operators.monitoring import snapshot_stream_audit
+from mise.plans.state import apply_changes_to_snapshot, difficulty_from_changes, extend_difficulty_history
+from mise.schemas import CHANGES_SCHEMA, PAYLOAD_FIELDS, RECIPE_FIELDS
 from tests.rows import registry
 
 BASE, NEW = dt.date(2019, 11, 11), dt.date(2019, 11, 18)
@@ -69,6 +72,51 @@ def test_roll_forward(spark):
     assert (out[R6]["cookTime"], out[R6]["prepTime"], out[R6]["name"]) == (120, 0, None)
 
 
+def test_older_changes_that_land_late_set_nothing(spark):
+    """An update lands again in the window, and an older one lands for the first time; a newer name has
+    long been in the snapshot. A field that only the late one sets is taken over."""
+    history = spark.createDataFrame([(BASE, 10, None, "d", "img", "1 beef", "Newer", 5, "4", R1)], HISTORY)
+    changes = spark.createDataFrame(
+        [
+            event(1, R1, "update", 2, 8, payload(name="Old")),
+            event(2, R1, "update", 5, 8, payload(name="Newer")),
+            event(1, R1, "update", 2, 8, payload(name="Old"), arrive_day=13),
+            event(3, R1, "update", 3, 8, payload(name="Late", cookTime="PT1H"), arrive_day=14),
+        ],
+        CHANGES_SCHEMA,
+    )
+    (row,) = apply_changes_to_snapshot(spark, history, changes, registry(spark), BASE, NEW).collect()
+    assert (row["name"], row["cookTime"], row["prepTime"]) == ("Newer", 60, 5)
+
+
+def test_daily_levels_know_what_had_landed(spark, tmp_path):
+    day = lambda d: dt.date(2019, 11, d)
+    events = [
+        event(1, R1, "create", 1, 1, payload(cookTime="PT20M")),
+        event(2, R2, "create", 1, 2, payload(cookTime="PT40M")),
+        event(3, R1, "update", 2, 1, payload(cookTime="PT2H"), arrive_day=4),
+        event(1, R1, "create", 1, 1, payload(cookTime="PT20M"), arrive_day=5),
+        event(4, R2, "delete", 3, 1),
+        event(5, X7, "create", 1, 1, payload(cookTime="PT1H")),
+    ]
+    want = {(day(1), "easy", 1, 20.0), (day(2), "easy", 1, 20.0), (day(3), "easy", 1, 20.0), (day(1), "medium", 1, 40.0), (day(2), "medium", 1, 40.0)}
+    want |= {(day(4), "hard", 1, 120.0), (day(5), "hard", 1, 120.0)}
+    root = str(tmp_path / "levels")
+    first = spark.createDataFrame([e for e in events if e[5] < day(4)], CHANGES_SCHEMA)
+    assert {tuple(r) for r in extend_difficulty_history(spark, first, registry(spark), root).collect()} == {w for w in want if w[0] < day(4)}
+    whole = spark.createDataFrame(events, CHANGES_SCHEMA)
+    assert sorted(map(tuple, extend_difficulty_history(spark, whole, registry(spark), root).collect())) == sorted(want)
+
+
+def test_snapshot_against_stream(spark):
+    columns = "cookTime bigint, name string, url string"
+    fill = lambda rows: spark.createDataFrame(rows, columns).select("*", *[F.lit(None).cast("string").alias(c) for c in RECIPE_FIELDS if c not in ("cookTime", "name", "url")])
+    stored = fill([(1, "a", "same"), (1, "a", "same"), (2, "b", "twice"), (1, "c", "twice"), (1, None, "old"), (5, "x", "differs")])
+    streamed = fill([(1, "a", "same"), (1, "b", "twice"), (1, None, "new"), (6, None, "differs")])
+    found = {r.url: (r.status, r.differing_columns) for r in snapshot_stream_audit(stored, streamed).collect()}
+    assert found == {"same": ("same", []), "twice": ("same", []), "old": ("only_snapshot", []), "new": ("only_stream", []), "differs": ("differs", ["cookTime", "name"])}
+
+
 def test_difficulty_from_changes(spark):
     changes = spark.createDataFrame(
         [
