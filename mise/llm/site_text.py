@@ -199,6 +199,10 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     )
     # Where all pages say the same, they do not tell what is frame.
     weak = weak.where((F.col("most") >= LEAST_OUTSIDE) & (F.size("weak") > 0)).select("host", "weak")
+    # Written, so that Spark knows how small it is and need not move the pages to join it.
+    judged = fresh_folder(pages.sparkSession, "site-frames")
+    weak.write.parquet(judged)
+    weak = pages.sparkSession.read.parquet(judged)
 
     def frame(block: Column) -> Column:
         least = F.when(block["inside"], LEAST_INSIDE).otherwise(LEAST_OUTSIDE)
