@@ -35,22 +35,30 @@ def _lake_exists(spark: SparkSession, lake_root: str) -> bool:
         raise
 
 
-def land_batch(batch: DataFrame, lake_root: str) -> None:
-    """Append the first copy of each new event of a micro-batch to the lake.
-
-    Within the batch the earliest arrival of an event wins; events already in the lake (from an
-    earlier batch, an earlier run, or a replay of this batch) are dropped by an anti-join with
-    those of the lake's event ids that the batch has.
-    """
-    spark = batch.sparkSession
-    first = dedupe_events(batch).select(*[f.name for f in CHANGES_SCHEMA.fields])
+def land_batch(events: DataFrame, lake_root: str) -> None:
+    """Append the first copy of each event to the lake. Events that the lake holds for the same arrival
+    dates are left out, so a batch that runs again after a failure adds nothing twice; only the ids of
+    those dates are read."""
+    spark = events.sparkSession
+    first = dedupe_events(events).select(*[f.name for f in CHANGES_SCHEMA.fields])
+    days = first.agg(F.min("arrival_date").alias("low"), F.max("arrival_date").alias("high")).first()
+    if days["low"] is None:
+        return
     if _lake_exists(spark, lake_root):
-        ids = first.select("event_id")
-        seen = spark.read.parquet(lake_root).select("event_id").join(ids, "event_id", "left_semi")
-        first = first.join(seen, "event_id", "left_anti")
+        stored = spark.read.parquet(lake_root).where(F.col("arrival_date").between(F.lit(days["low"]), F.lit(days["high"])))
+        first = first.join(stored.select("event_id"), "event_id", "left_anti")
     first.write.mode("append").partitionBy("arrival_date").parquet(lake_root)
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Of a stream of messages: the ids seen for the first time in a micro-batch, with their earliest
+    arrival. The state keeps three times per event, not the event; a later copy changes the time of its
+    last sighting and is thereby told from a new event."""
+    seen = stream.select("event_id", "arrived_at", F.current_timestamp().alias("seen_at"))
+    known = seen.groupBy("event_id").agg(F.min("arrived_at").alias("arrived_at"), F.min("seen_at").alias("first"), F.max("seen_at").alias("last"))
+    return known.where(F.col("first") == F.col("last")).select("event_id", "arrived_at")
+
+
 def stream_changes_to_lake(
     spark: SparkSession,
     incoming: str,
@@ -62,14 +70,23 @@ def stream_changes_to_lake(
     """Land change messages in a Parquet table partitioned by arrival_date, one row per
     event_id (its earliest arrival), however late a redelivery lands.
 
-    With ``available_now`` the query processes what has landed and stops; otherwise it keeps
-    running with the default trigger.
+    A micro-batch finds its new events in the streaming state, then reads them from the incoming files
+    of their arrival times, so its cost follows its own size and not the lake's. With
+    ``available_now`` the query processes what has landed and stops; otherwise it keeps running with
+    the default trigger.
     """
-    writer = (
-        read_change_stream(spark, incoming, max_files_per_trigger)
-        .writeStream.foreachBatch(lambda df, _batch_id: land_batch(df, lake_root))
-        .option("checkpointLocation", checkpoint)
-    )
+
+    def land(new: DataFrame, _batch_id: int) -> None:
+        new = new.persist()
+        span = new.agg(F.min("arrived_at").alias("low"), F.max("arrived_at").alias("high")).first()
+        if span["low"] is not None:
+            files = spark.read.schema(CHANGES_SCHEMA).parquet(incoming)
+            near = files.where(F.col("arrived_at").between(F.lit(span["low"]), F.lit(span["high"])))
+            land_batch(near.join(new, ["event_id", "arrived_at"], "left_semi"), lake_root)
+        new.unpersist()
+
+    arrivals = first_arrivals(read_change_stream(spark, incoming, max_files_per_trigger))
+    writer = arrivals.writeStream.outputMode("update").foreachBatch(land).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -77,20 +94,20 @@ def stream_changes_to_lake(
 
 def hourly_counts_stream(
     spark: SparkSession,
-    incoming: str,
+    lake_root: str,
     sink: str,
     checkpoint: str,
     max_files_per_trigger: int = 16,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Counts of deduplicated events per UTC hour of change time and change type.
+    """Counts of events per UTC hour of change time and change type, from the lake that
+    ``stream_changes_to_lake`` fills with one row per event.
 
-    Event ids are deduplicated in the streaming state without a watermark, since a redelivery
-    may land at any time, and hour windows stay open for the same reason. Each micro-batch
-    emits the windows whose counts changed (update mode); they are appended to ``sink`` with
-    the batch id, and ``final_hourly_counts`` reads the latest count per window.
+    The state holds hour windows only. They stay open, since an event may land at any time. Each
+    micro-batch emits the windows whose counts changed (update mode); they are appended to ``sink``
+    with the batch id, and ``final_hourly_counts`` reads the latest count per window.
     """
-    events = read_change_stream(spark, incoming, max_files_per_trigger).dropDuplicates(["event_id"])
+    events = read_change_stream(spark, lake_root, max_files_per_trigger)
     counts = events.groupBy(F.window("changed_at", "1 hour").alias("w"), "change_type").agg(
         F.count(F.lit(1)).alias("events")
     )

@@ -38,6 +38,19 @@ def test_lake_stream_restarts_without_loss_or_repeats(spark):
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
 
 
+def test_the_earliest_copy_stays_across_batches_of_a_month(spark):
+    """An event lands twice in one file, again in a later batch and again months later."""
+    at = lambda month, day, hour: dt.datetime(2019, month, day, hour)
+    copy = lambda event_id, arrived: (event_id, "u", "delete", at(1, 1, 0), arrived, arrived.date(), None)
+    base = fresh_folder(spark, "copies")
+    batches = [[copy(1, at(1, 2, 5)), copy(1, at(1, 2, 3)), copy(2, at(1, 2, 4))], [copy(1, at(1, 9, 1)), copy(3, at(1, 9, 2))], [copy(2, at(6, 1, 1)), copy(3, at(6, 1, 1))]]
+    for batch in batches:
+        spark.createDataFrame(batch, CHANGES_SCHEMA).coalesce(1).write.mode("append").parquet(f"{base}/in")
+        stream_changes_to_lake(spark, f"{base}/in", f"{base}/lake", f"{base}/ckpt").awaitTermination()
+    landed = {(r.event_id, r.arrived_at) for r in spark.read.parquet(f"{base}/lake").collect()}
+    assert landed == {(1, at(1, 2, 3)), (2, at(1, 2, 4)), (3, at(1, 9, 2))}
+
+
 def test_replayed_batch_is_harmless(spark):
     rows = make_events(seed=29)[:50]
     lake = f"{fresh_folder(spark, 'replay')}/lake"
@@ -50,11 +63,11 @@ def test_replayed_batch_is_harmless(spark):
 def test_hourly_counts_match_batch(spark):
     rows = make_events(seed=31)
     base = fresh_folder(spark, "hourly")
-    incoming, sink, ckpt = f"{base}/in", f"{base}/sink", f"{base}/ckpt"
-    land_in_parts(spark, rows[: len(rows) // 2], incoming, 2)
-    hourly_counts_stream(spark, incoming, sink, ckpt, max_files_per_trigger=1).awaitTermination()
-    land_in_parts(spark, rows[len(rows) // 2 :], incoming, 2)
-    hourly_counts_stream(spark, incoming, sink, ckpt, max_files_per_trigger=1).awaitTermination()
+    incoming, lake, sink, ckpt = f"{base}/in", f"{base}/lake", f"{base}/sink", f"{base}/ckpt"
+    for half in (rows[: len(rows) // 2], rows[len(rows) // 2 :]):
+        land_in_parts(spark, half, incoming, 2)
+        stream_changes_to_lake(spark, incoming, lake, f"{base}/landing", max_files_per_trigger=1).awaitTermination()
+        hourly_counts_stream(spark, lake, sink, ckpt).awaitTermination()
     got = {(r["window_start"], r["change_type"]): r["events"] for r in final_hourly_counts(spark, sink).collect()}
     ev = dedupe_events(spark.createDataFrame(rows, CHANGES_SCHEMA))
     want = {
