@@ -25,13 +25,19 @@ ANCHORS = (
 ).split()
 THRESHOLD = 0.8
 
-_LETTER = r"[\p{L}\p{N}]"
 _GAP = r"[^\p{L}\p{N}]++"
-_COMMON = rf"(?:{'|'.join(sorted(set(ANCHORS)))})(?!{_LETTER})"
-# At most eight common words are passed over between two words of a chain.
-_BETWEEN = rf"(?:{_GAP}{_COMMON}){{0,8}}+{_GAP}"
-_NEXT = rf"{_BETWEEN}{_LETTER}++"
-_SPOT = rf"(?<!{_LETTER}){_COMMON}(?=({_NEXT}{_NEXT}))"
+
+
+def _alternatives(words: list[str]) -> str:
+    """A pattern for any of the words that shares their beginnings, so a text is read once for all."""
+    tails: dict[str, list[str]] = {}
+    for word in sorted(set(words)):
+        tails.setdefault(word[:1], []).append(word[1:])
+    parts = [first + (f"(?:{_alternatives(rest)})" if rest != [""] else "") for first, rest in tails.items() if first]
+    return "|".join(parts + [""] * ("" in tails))
+
+
+_COMMON = f" (?:{_alternatives(ANCHORS)})(?= )"
 
 
 def signatures(text: Column) -> Column:
@@ -41,11 +47,20 @@ def signatures(text: Column) -> Column:
     empty or NULL text none. Case and the marks between words do not count.
     """
     lower = F.lower(F.coalesce(text, F.lit("")))
-    chains = F.transform(F.regexp_extract_all(lower, F.lit(_SPOT), F.lit(1)), lambda c: F.regexp_replace(c, _BETWEEN, " "))
-    words = F.regexp_extract_all(lower, F.lit(f"{_LETTER}++"), F.lit(0))
+    words = F.concat(F.lit(" "), F.regexp_replace(lower, _GAP, " "), F.lit(" "))
+    # Common words become bars, and a run of bars goes to the content word that follows it.
+    barred = F.regexp_replace(F.regexp_replace(words, _COMMON, "|"), r"\|++ ", " |")
+    chains = F.regexp_extract_all(barred, F.lit(r"\|(?=([^ |]++ \|?[^ |]++))"), F.lit(1))
+    plain = F.filter(F.split(words, " "), lambda w: w != "")
     itself = F.when(lower == "", F.array().cast("array<string>")).otherwise(F.array(lower))
-    spots = F.when(F.size(chains) > 0, chains).when(F.size(words) > 0, words).otherwise(itself)
-    return F.array_sort(F.array_distinct(F.transform(spots, lambda s: F.shiftrightunsigned(F.xxhash64(s), 32))))
+
+    def chosen(found: Column) -> Column:
+        return F.when(F.size(found) > 0, found).when(words.rlike("[^ ]"), plain).otherwise(itself)
+
+    # One element, so that the chains are found once however often they are looked at.
+    spots = F.transform(F.array(chains), chosen)[0]
+    hashes = F.transform(spots, lambda s: F.shiftrightunsigned(F.xxhash64(F.translate(s, "|", "")), 32))
+    return F.array_sort(F.array_distinct(hashes))
 
 
 def likeness(a: Column, b: Column) -> Column:

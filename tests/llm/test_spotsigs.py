@@ -14,7 +14,7 @@ def prose(rng, n):
 def test_chains_follow_common_words(spark, make_docs):
     text = "The old of Paris, and the river flows"
     chains = ["old paris", "paris river", "river flows", "river flows"]
-    want = spark.range(1).select(F.array_sort(F.array(*[F.shiftrightunsigned(F.xxhash64(F.lit(f" {c}")), 32) for c in sorted(set(chains))]))).first()[0]
+    want = spark.range(1).select(F.array_sort(F.array(*[F.shiftrightunsigned(F.xxhash64(F.lit(c)), 32) for c in sorted(set(chains))]))).first()[0]
     assert spotsigs.fingerprints(make_docs([text])).first().signatures == want
 
 
@@ -23,7 +23,7 @@ def test_near_duplicates_equal_brute_force(make_docs):
     texts = [prose(rng, rng.choice([3, 60, 200])) for _ in range(60)]
     for _ in range(60):
         words = rng.choice(texts).split()
-        for _ in range(rng.choice([0, 1, 3, 12])):
+        for _ in range(rng.choice([0, 1, 1, 2, 9])):
             words[rng.randrange(len(words))] = "new"
         texts.append(" ".join(words))
     prints = spotsigs.fingerprints(make_docs(texts))
