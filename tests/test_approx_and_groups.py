@@ -141,7 +141,7 @@ def test_frequent_sets_match_counting(spark):
 
     from mise.operators.mining import baskets
 
-    bs = [set(r["items"]) for r in baskets(dump(spark, data)).collect()]
+    bs = [set(r["items"]) for r in baskets(dump(spark, data)).collect() for _ in range(r["n"])]
     counts = {}
     for b in bs:
         for k in (1, 2, 3):
