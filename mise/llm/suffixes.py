@@ -6,9 +6,10 @@ on the words alone, so a passage of 50 words has a retained suffix in the same p
 occurs, with at least 19 of its words to the right of it.
 
 Suffixes that agree in those words form a candidate group. Those with equal surroundings are one
-entry, so thousands of copies cost one comparison. The entries are sorted by the words that follow,
-neighbours are compared, and each match is extended left and right. Matches of a document that touch
-are joined, so a passage is reported at its full length.
+entry, so thousands of copies cost no more than one. Where a group has several entries, each run of 50
+words around them is looked up by its hash, so every run that two documents share is found however
+many others hold a part of it. Runs of a document that touch are joined, so a passage is reported at
+its full length.
 """
 
 from __future__ import annotations
@@ -16,12 +17,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from mise.session import ensure_checkpoint_dir, fresh_folder
 
@@ -31,8 +30,6 @@ WINDOW = 32  # a power of two
 SEED_WORDS = MIN_WORDS - WINDOW + 1
 LEFT = WINDOW - 1
 RIGHT = MIN_WORDS
-# Neighbours on either side with which a sorted entry is compared.
-NEIGHBOURS = 4
 
 _STEP = 0x9E3779B97F4A7C15
 _BACK = pow(_STEP, -1, 1 << 64)
@@ -61,9 +58,9 @@ def runs(hashes: np.ndarray, size: int) -> np.ndarray:
     return found ^ (found >> np.uint64(29))
 
 
-def minimisers(hashes: np.ndarray) -> np.ndarray:
-    """Places whose next ``GRAM`` words hash lowest in some ``WINDOW`` consecutive places (the first
-    such place on ties), if ``SEED_WORDS`` words follow."""
+def lowest_places(hashes: np.ndarray) -> np.ndarray:
+    """For every ``WINDOW`` consecutive places, the one whose next ``GRAM`` words hash lowest (the first
+    such place on ties)."""
     lowest = runs(hashes, GRAM)
     if len(lowest) < WINDOW:
         return np.empty(0, np.int64)
@@ -73,16 +70,26 @@ def minimisers(hashes: np.ndarray) -> np.ndarray:
     while span < WINDOW:
         lowest = np.minimum(lowest[:-span], lowest[span:])
         span *= 2
-    places = np.unique(lowest & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    return (lowest & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+
+
+def minimisers(hashes: np.ndarray) -> np.ndarray:
+    """The places that are lowest among some ``WINDOW`` consecutive ones, if ``SEED_WORDS`` words follow."""
+    places = np.unique(lowest_places(hashes))
     return places[places + SEED_WORDS <= len(hashes)]
 
 
+def surroundings(hashes: np.ndarray) -> np.ndarray:
+    """A hash of the words around every place, from ``LEFT`` before it to ``RIGHT`` after."""
+    ends = np.array([1], np.uint64)
+    return runs(np.concatenate([np.repeat(ends, LEFT), hashes, np.repeat(ends, RIGHT)]), LEFT + RIGHT).view(np.int64)
+
+
 def retained_suffixes(docs: DataFrame) -> DataFrame:
     """(doc_id, at, seed, around, left, right): the retained suffixes, hashes of the words that follow
     and of the surroundings, and how many words the surroundings have on either side."""
 
     def retain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ends = np.array([1], np.uint64)
         for whole in batches:
             for first in range(0, whole.num_rows, 500):
                 batch, row, columns = whole.slice(first, 500), [], [[], [], [], [], []]
@@ -91,8 +98,7 @@ def retained_suffixes(docs: DataFrame) -> DataFrame:
                     at = minimisers(hashes)
                     if not len(at):
                         continue
-                    padded = np.concatenate([np.repeat(ends, LEFT), hashes, np.repeat(ends, RIGHT)])
-                    found = (at, runs(hashes, SEED_WORDS)[at].view(np.int64), runs(padded, LEFT + RIGHT)[at].view(np.int64), np.minimum(at, LEFT), np.minimum(len(hashes) - at, RIGHT))
+                    found = (at, runs(hashes, SEED_WORDS)[at].view(np.int64), surroundings(hashes)[at], np.minimum(at, LEFT), np.minimum(len(hashes) - at, RIGHT))
                     row.append(np.full(len(at), i))
                     for column, values in zip(columns, found):
                         column.append(values)
@@ -105,92 +111,47 @@ def retained_suffixes(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(retain, f"doc_id {kind}, at int, seed long, around long, left short, right short")
 
 
-def _surroundings(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """(doc_id, at, seed, before, after): 32-bit hashes of the words on either side of each place, the
-    nearest first, as bytes that sort like the words' hashes."""
+def _whole_runs(docs: DataFrame, entries: DataFrame) -> DataFrame:
+    """(doc_id, last_id, around, copied, back, runs): hashes of the runs of ``MIN_WORDS`` words in which an
+    entry's place is the lowest, in order, and how many words before the place the first of them starts.
+
+    Which place is lowest depends on the words of a run alone, so equal runs belong to the same seed
+    and each run is listed once.
+    """
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for first in range(0, whole.num_rows, 100):
                 batch = whole.slice(first, 100)
-                row, at, seed, before, after = [], [], [], [], []
-                for i, (text, found) in enumerate(zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())):
-                    words = (word_hashes(text) >> np.uint64(32)).astype(">u4")
-                    for place in found:
-                        p = place["at"]
-                        row.append(i)
-                        at.append(p)
-                        seed.append(place["seed"])
-                        before.append(words[max(0, p - LEFT) : p][::-1].tobytes())
-                        after.append(words[p + SEED_WORDS : p + RIGHT].tobytes())
-                columns = [pa.array(at, pa.int32()), pa.array(seed, pa.int64()), pa.array(before, pa.binary()), pa.array(after, pa.binary())]
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row, pa.int64())), *columns], ["doc_id", "at", "seed", "before", "after"])
-
-    by_doc = places.groupBy("doc_id").agg(F.collect_list(F.struct("at", "seed")).alias("places"))
+                places, counts = batch.column(2).flatten(), batch.column(2).value_lengths().to_numpy()
+                at, around = places.field("at").to_numpy(), places.field("around").to_numpy()
+                kept, back, found, done = [], [], [], 0
+                for text, n in zip(batch.column(1).to_pylist(), counts):
+                    here, hashes = np.arange(done, done + n), word_hashes(text)
+                    done += n
+                    # Another text under the same id has other words there.
+                    here = here[at[here] < len(hashes)]
+                    here = here[surroundings(hashes)[at[here]] == around[here]]
+                    hashed = runs(hashes, MIN_WORDS).view(np.int64)
+                    lowest = lowest_places(hashes)[: len(hashed)]
+                    low, high = (np.searchsorted(lowest, at[here], side) for side in ("left", "right"))
+                    for i, a, b in zip(here, low, high):
+                        if a < b:
+                            kept.append(i)
+                            back.append(at[i] - a)
+                            found.append(hashed[a:b])
+                if kept:
+                    rows, kept = np.repeat(np.arange(len(counts)), counts)[kept], pa.array(kept)
+                    ends = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())
+                    columns = [batch.column(0).take(pa.array(rows)), *[places.field(c).take(kept) for c in ("last_id", "around", "copied")]]
+                    columns += [pa.array(back, pa.int32()), pa.ListArray.from_arrays(ends, pa.array(np.concatenate(found)))]
+                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "last_id", "around", "copied", "back", "runs"])
+
+    by_doc = entries.groupBy("doc_id").agg(F.collect_list(F.struct("at", "around", "last_id", "copied")).alias("places"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.join(by_doc, "doc_id").select("doc_id", "text", "places").mapInArrow(look, f"doc_id {kind}, at int, seed long, before binary, after binary")
-
-
-def _shared(column: pd.Series, size: int, apart: int) -> np.ndarray:
-    """How many leading hashes each row has in common with the row ``apart`` places later."""
-    lengths = column.map(len).to_numpy() // 4
-    table = np.zeros((len(column), size + 1), ">u4")
-    for i, (value, n) in enumerate(zip(column, lengths)):
-        table[i, :n] = np.frombuffer(value, ">u4")
-    differ = table[:-apart] != table[apart:]
-    differ[:, size] = True
-    return np.minimum(differ.argmax(axis=1), np.minimum(lengths[:-apart], lengths[apart:]))
-
-
-def _compare(rows: pd.DataFrame) -> pd.DataFrame:
-    """For every row of a sorted table: its longest match of at least ``MIN_WORDS`` with another
-    document among the neighbours, as words to the left and right; 0 and 0 if there is none."""
-    best = np.zeros((len(rows), 2), np.int64)
-    other = rows["doc_id"].to_numpy(copy=True)
-    ids, seeds = rows["doc_id"].to_numpy(), rows["seed"].to_numpy()
-    for apart in range(1, min(NEIGHBOURS, len(rows) - 1) + 1):
-        match = np.stack([_shared(rows["before"], LEFT, apart), SEED_WORDS + _shared(rows["after"], RIGHT - SEED_WORDS, apart)], axis=1)
-        good = (seeds[:-apart] == seeds[apart:]) & (ids[:-apart] != ids[apart:]) & (match.sum(axis=1) >= MIN_WORDS)
-        for here, there in ((slice(None, -apart), slice(apart, None)), (slice(apart, None), slice(None, -apart))):
-            better = good & (match.sum(axis=1) > best[here].sum(axis=1))
-            best[here][better] = match[better]
-            other[here][better] = ids[there][better]
-    return rows[["doc_id", "at"]].assign(left=best[:, 0], right=best[:, 1], other=other)
-
-
-def _compare_neighbours(entries: DataFrame) -> DataFrame:
-    """``_compare`` over a table sorted by seed and the words that follow, across all its partitions."""
-    fields = {f.name: f.dataType for f in entries.schema}
-    row = T.StructType([T.StructField("part", T.IntegerType()), *[T.StructField(c, fields[c]) for c in ("seed", "after", "before", "doc_id", "at")]])
-    result = T.StructType(
-        [
-            T.StructField("doc_id", fields["doc_id"]), T.StructField("at", T.IntegerType()), T.StructField("left", T.LongType()),
-            T.StructField("right", T.LongType()), T.StructField("other", fields["doc_id"]), T.StructField("edge", row),
-        ]
-    )
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, opened = None, False
-        for batch in batches:
-            rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
-            found = _compare(rows).assign(edge=None)
-            if not opened:
-                found["edge"] = pd.Series([r if i < NEIGHBOURS else None for i, r in enumerate(rows.to_dict("records"))], dtype="object")
-                opened = True
-            held = rows.tail(NEIGHBOURS)
-            yield found
-        if held is not None:
-            yield _compare(held).assign(edge=pd.Series(held.to_dict("records"), dtype="object").to_numpy())
-
-    ordered = entries.sort("seed", "after", "before", "doc_id", "at").select(F.spark_partition_id().alias("part"), "seed", "after", "before", "doc_id", "at")
-    found = ordered.mapInPandas(run, result).checkpoint()
-    # Neighbours that the cut between two partitions parts: the rows at both ends of each partition.
-    edges = found.where("edge IS NOT NULL").select("edge.*").distinct().withColumn("turn", F.dense_rank().over(Window.orderBy("part")))
-    near = edges.withColumn("cut", F.explode(F.array("turn", F.col("turn") + 1))).drop("part", "turn")
-    across = near.groupBy("cut").applyInPandas(
-        lambda rows: _compare(rows.sort_values(["seed", "after", "before", "doc_id", "at"], ignore_index=True)), T.StructType(result.fields[:-1])
+    return docs.join(by_doc, "doc_id").select("doc_id", "text", "places").mapInArrow(
+        look, f"doc_id {kind}, last_id {kind}, around long, copied boolean, back int, runs array<long>"
     )
-    return found.drop("edge").union(across).where("right > 0")
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -214,15 +175,18 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     same_around = (F.col("first.doc_id") != F.col("last_id")) & (F.col("left") + F.col("right") >= MIN_WORDS)
     entries = entries.select("seed", "around", "first.*", "last_id", "left", "right", same_around.alias("copied")).checkpoint()
     varied = entries.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("seed")
-    places = entries.join(varied, "seed", "left_semi").select("doc_id", "at", "seed")
-    folder = fresh_folder(spark, "surroundings")
-    _surroundings(docs, places).distinct().write.parquet(folder)
-    compared = _compare_neighbours(spark.read.parquet(folder))
-    copied = entries.where("copied").select("seed", "around", "left", "right", F.col("doc_id").alias("other"), "last_id")
-    alike = entries.where("NOT copied").select("seed", "around", "doc_id", "at").join(compared, ["doc_id", "at"])
-    matched = copied.unionByName(alike.select("seed", "around", "left", "right", "other", F.col("other").alias("last_id")))
-
-    spans = suffixes.select("doc_id", "at", "seed", "around").join(matched, ["seed", "around"])
+    folder = fresh_folder(spark, "runs")
+    _whole_runs(docs, entries.join(varied, "seed", "left_semi")).write.parquet(folder)
+    listed = spark.read.parquet(folder).select("doc_id", "last_id", "around", "copied", "back", F.posexplode("runs").alias("turn", "run"))
+    shared = listed.groupBy("run").agg(F.min("doc_id").alias("other"), F.max("last_id").alias("last_id")).where("other != last_id")
+    # All shared runs of an entry hold its place, so together they are one stretch.
+    before = F.col("back") - F.col("turn")
+    alike = listed.where("NOT copied").select("run", "around", before.alias("before")).join(shared, "run").groupBy("around").agg(
+        F.max("before").alias("left"), (MIN_WORDS - F.min("before")).alias("right"), F.min("other").alias("other"), F.max("last_id").alias("last_id")
+    )
+    copied = entries.where("copied").select("around", "left", "right", F.col("doc_id").alias("other"), "last_id")
+
+    spans = suffixes.select("doc_id", "at", "around").join(copied.unionByName(alike), "around")
     other = F.when(F.col("other") != F.col("doc_id"), F.col("other")).otherwise(F.col("last_id"))
     spans = spans.select("doc_id", (F.col("at") - F.col("left")).cast("int").alias("start"), (F.col("at") + F.col("right")).cast("int").alias("end"), other.alias("other"))
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")

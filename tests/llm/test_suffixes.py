@@ -32,6 +32,18 @@ def test_passages_equal_brute_force(make_docs):
     assert all(r.n_words >= 50 and r.other_doc_id != r.doc_id for r in rows)
 
 
+def test_a_frequent_phrase_does_not_hide_rarer_passages_that_end_in_it(make_docs):
+    rng = random.Random(6)
+    words = lambda n: rng.choices([f"w{i}" for i in range(50_000)], k=n)
+    phrase = words(40)
+    docs = [words(30) + phrase + words(30) for _ in range(200)]
+    for _ in range(20):
+        own = words(12)
+        docs += [words(30) + own + phrase + words(30) for _ in range(2)]
+    found = covered(suffixes.repeated_passages(make_docs([" ".join(d) for d in docs])).collect())
+    assert found == {i: set(range(30, 82)) for i in range(200, 240)}
+
+
 def test_odd_rows_and_empty_table(odd_docs, no_docs):
     rows = {(r.doc_id, r.start, r.end) for r in suffixes.repeated_passages(odd_docs).collect()}
     assert rows == {(4, 0, 80), (5, 0, 80), (6, 1, 81)}
