@@ -130,12 +130,15 @@ def near_duplicate_groups(
 def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **how) -> DataFrame:
     """The document with the least id of each near-duplicate group, all columns unchanged.
 
-    Rows that repeat the id of a kept document are dropped but for one. Documents without an id are
-    kept only if nothing in their group has one.
+    Every group keeps exactly one row, so different texts stay even if they share an id or have none.
+    A document without an id is kept only if nothing in its group has one.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col, **how).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    counts = groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).checkpoint()
-    once, more = (counts.where(c).select(F.col("doc_id").alias("kept_id")) for c in ("n = 1", "n > 1"))
-    same = docs[id_col].eqNullSafe(F.col("kept_id"))
+    doc_id, said = F.col(f"`{id_col}`"), F.xxhash64(F.col(f"`{text_col}`"))
+    # Rows are told apart by id and text, and those without an id come last.
+    place = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), said.alias("said")).alias("place")
+    groups = near_duplicate_groups(docs.select(place, F.col(f"`{text_col}`").alias("text")), "place", "text", **how)
+    counts = groups.where("doc_id = component_id").groupBy("doc_id.id", "doc_id.said").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    once, more = (counts.where(c).select(F.col("id").alias("kept_id"), F.col("said").alias("kept_said")) for c in ("n = 1", "n > 1"))
+    same = docs[id_col].eqNullSafe(F.col("kept_id")) & (F.xxhash64(docs[text_col]) == F.col("kept_said"))
     kept = docs.join(once, same, "left_semi")
-    return kept if more.isEmpty() else kept.union(docs.join(more, same, "left_semi").dropDuplicates([id_col]))
+    return kept if more.isEmpty() else kept.union(docs.join(more, same, "left_semi").dropDuplicates([id_col, text_col]))

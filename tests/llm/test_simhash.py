@@ -47,6 +47,14 @@ def test_groups_and_survivors(make_docs):
     assert sorted(r.doc_id for r in simhash.keep_one_of_each_group(docs).collect()) == sorted(set(groups.values()))
 
 
+def test_different_texts_without_an_id_or_with_the_same_one_all_stay(make_docs):
+    rng = random.Random(8)
+    a, b, c, d, e, f = (" ".join(rng.choices([f"w{i}" for i in range(2000)], k=300)) for _ in range(6))
+    docs = make_docs([(None, a), (None, b), (None, c), (None, c), (1, d), (None, d), (2, e), (2, f), (2, f)])
+    kept = [(r.doc_id, r.text) for r in simhash.keep_one_of_each_group(docs).collect()]
+    assert len(kept) == 6 and set(kept) == {(None, a), (None, b), (None, c), (1, d), (2, e), (2, f)}
+
+
 def test_odd_rows_and_empty_table(odd_docs, no_docs):
     assert simhash.near_duplicate_groups(odd_docs).count() == odd_docs.count()
     kept = simhash.keep_one_of_each_group(odd_docs)
