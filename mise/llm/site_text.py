@@ -165,11 +165,20 @@ def branch_importance(read: DataFrame) -> DataFrame:
     A text on n of a branch's m pages has the entropy log n / log m. The words of a branch are worth
     one less the mean entropy of its texts. The look of a branch is worth the entropy of its child
     sequences; it weighs the more, the more kinds of children there are.
+
+    Pages of a host with the same content count as one, as a page stored again does not make its words
+    a part of the frame.
     """
-    texts = read.select("host", F.explode(F.array_distinct(F.transform("blocks", lambda b: F.struct(b["path"], F.xxhash64(b["text"]).alias("said"))))).alias("b"))
-    texts = texts.groupBy("host", "b.path", "b.said").agg(F.count(F.lit(1)).alias("n"))
+    read = read.withColumn("content", F.xxhash64("blocks", F.array_sort("looks")))
+    # Written, so that Spark knows how small it is and need not move the pages to join it.
+    stored = fresh_folder(read.sparkSession, "site-copies")
+    read.groupBy("host", "content").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1").write.parquet(stored)
+    read = read.join(read.sparkSession.read.parquet(stored), ["host", "content"], "left").withColumn("share", 1 / F.coalesce("copies", F.lit(1)))
+    n = F.round(F.sum("share")).alias("n")
+    texts = read.select("host", "share", F.explode(F.array_distinct(F.transform("blocks", lambda b: F.struct(b["path"], F.xxhash64(b["text"]).alias("said"))))).alias("b"))
+    texts = texts.groupBy("host", "b.path", "b.said").agg(n)
     said = texts.select("host", F.explode(_branches(F.col("path"))).alias("branch"), "n").groupBy("host", "branch").agg(F.avg(F.log("n")).alias("said"))
-    looks = read.select("host", F.explode("looks").alias("x")).groupBy("host", F.col("x.path").alias("branch"), "x.look").agg(F.count(F.lit(1)).alias("n"))
+    looks = read.select("host", "share", F.explode("looks").alias("x")).groupBy("host", F.col("x.path").alias("branch"), "x.look").agg(n)
     looks = looks.groupBy("host", "branch").agg(
         F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("nlogn"), F.max(F.size(F.array_distinct(F.split("look", " ")))).alias("kinds")
     )

@@ -35,6 +35,13 @@ def test_a_site_of_copies_keeps_its_text(texts):
     assert set(texts(["<article><p>same text</p></article>"] * 9).values()) == {"same text"}
 
 
+def test_pages_stored_several_times_keep_their_text(texts):
+    for n in (3, 10):
+        pages = [f"<div class=u1><p>Story {i}</p><p>More of {i}</p></div>" for i in range(n)] * n
+        found = texts([*pages, "<div class=u1><p>Last</p></div><div class=u2>Seen at noon</div>"])
+        assert found == {i: f"Story {i % n}\n\nMore of {i % n}" for i in range(n * n)} | {n * n: "Last\n\nSeen at noon"}
+
+
 def test_odd_pages(texts):
     found = texts([(None, None), ("x", ""), ("http://q", "a > b < c"), ("http://q", "<p>" * 20_000 + "deep"), ("http://q", "<div>" * 3000 + "deep"), ("http://q", '<a title="' * 5000), ("http://q", "<nav>only")])
     assert found == {0: "", 1: "", 2: "a > b < c", 3: "deep", 4: "deep", 5: found[5], 6: ""}
