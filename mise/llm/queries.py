@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mise.llm import mixing, packing, pii, quality, secrets, sharding, simhash, site_text, suffixes
+from mise.llm import infill, manifest, minhash, mixing, packing, pii, quality, secrets, sharding, simhash, site_text, suffixes
 from mise.session import ensure_checkpoint_dir, table_path
 
 
@@ -92,6 +92,42 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *map(count, secrets.EXACT), F.sha2(listed(exact), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"), "blob")
 
 
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fill-in-the-middle form, with digests of the training text and of the text that
+    is rebuilt from it."""
+    rows = infill.restore(infill.fill_in_middle(_documents(spark, data_dir)))
+    digests = [F.sha2(text, 256).alias(name) for text, name in (("output", "output_sha256"), ("text", "restored_sha256"))]
+    return rows.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def alike_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies by its runs of four words; one document of each is kept."""
+    groups = minhash.near_duplicate_groups(_documents(spark, data_dir), size=4)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def verified_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in a Merkle manifest, and a trial: some texts are changed to lower case, and
+    the root that the changed row leads to is compared with the manifest's."""
+    docs = _documents(spark, data_dir)
+    values = {name: F.col(name) for name in manifest.COLUMNS}
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    changed = manifest.leaf(*(values | {"text": F.translate("text", upper, upper.lower())}).values())
+    hit = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    rows = docs.select("doc_id", "source", manifest.leaf(*values.values()).alias("leaf"), F.when(hit, changed).alias("changed"))
+    found, root = manifest.witnesses(rows)
+    proof = F.sha2(F.array_join(F.col("witness.siblings"), ""), 256)
+    folded = found.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        F.lit(root).alias("root"),
+        proof.alias("proof_sha256"),
+        manifest.fold(F.coalesce("changed", "leaf"), F.col("witness")).alias("folded_root"),
+    )
+    return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page and its length."""
     texts = site_text.main_texts(spark.read.parquet(table_path(data_dir, "pages")))
