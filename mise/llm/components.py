@@ -27,14 +27,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return edges.join(least, "u").select(F.col("v").alias("u"), F.col("least").alias("v")).union(least)
 
 
-def _settled(edges: DataFrame) -> DataFrame:
-    return edges.where("u != v").distinct().checkpoint()
+def _tidy(edges: DataFrame) -> DataFrame:
+    return edges.where("u != v").distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
     """(node, component) for the nodes of the links (u, v): the least node of each one's component."""
     ensure_checkpoint_dir(links.sparkSession)
-    edges = _settled(links.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")))
+    edges = _tidy(links.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))).checkpoint()
     seen = None
     while True:
         # Neither step changes a table of stars, and any other table changes.
@@ -42,5 +42,5 @@ def components(links: DataFrame) -> DataFrame:
         if state == seen:
             break
         seen = state
-        edges = _settled(_small_star(_settled(_large_star(edges))))
+        edges = _tidy(_small_star(_tidy(_large_star(edges)))).checkpoint()
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(edges.select("v", "v").distinct())
