@@ -5,10 +5,10 @@ agree in a place as often as the sets overlap. The minima are cut into 32 bands
 that agree in a band meet in a bucket. Two sets with a similarity of 0.8 miss each other in all bands
 once in 20 million cases.
 
-Equal sets become one node first. In a bucket, all nodes are compared with one of them, which joins groups
-of near copies at a cost that grows with their size alone. What then remains in several components is
-compared pair by pair. A comparison looks at one bit of each minimum, which settles most pairs, and the
-others are confirmed on the full sets.
+Equal sets become one node first. In a bucket, all nodes are compared with one of them, the hub, which
+joins most near copies at a cost that grows with their number alone. Two others can be alike only if they
+deviate from the hub in the same shingles, so an index of deviations finds the links that are still
+missing. One bit of each minimum rules most of its finds out, and the rest are confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mise.llm.components import components
@@ -28,8 +28,8 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 BANDS = 32
 ROWS = 4
-# Turns in which the nodes of a bucket are compared with one of them only.
-HUB_TURNS = 2
+# Nodes around one hub that a task compares with it, about.
+PART_NODES = 10_000
 # Of the 128 bits, two sets with a similarity of 0.8 differ in 13 on average, and in more than this many
 # less than once in ten million cases.
 MAX_BITS = 36
@@ -122,51 +122,87 @@ def _stored(table: DataFrame, name: str) -> DataFrame:
     return table.sparkSession.read.parquet(path)
 
 
-class _Search:
-    """The nodes of a corpus, one per distinct set, and the links found between them."""
-
-    def __init__(self, docs: DataFrame, signed: DataFrame, size: int, percent: int):
-        self.docs, self.size, self.percent = docs, size, percent
-        classes = signed.where("same IS NOT NULL").groupBy("same").agg(
-            F.min("doc_id").alias("first_id"), *[F.first(c).alias(c) for c in ("n_shingles", "keys", "low", "high")]
-        )
-        self.nodes = _stored(classes.withColumn("node", F.monotonically_increasing_id()), "minhash-nodes")
-        keyed = self.nodes.select("node", F.explode("keys").alias("key"))
-        shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-        self.buckets = keyed.join(shared, "key").join(self.nodes.select("node", "n_shingles", "low", "high"), "node").checkpoint()
-        self.links = _stored(self.nodes.select(F.col("node").alias("u"), F.col("node").alias("v")).limit(0), "minhash-links")
-        self.tried = self.links
-
-    def labelled(self) -> DataFrame:
-        """The buckets whose nodes are in several components, with the component of each node."""
-        found = components(self.links)
-        self.links = found.select(F.col("node").alias("u"), F.col("component").alias("v"))  # fewer, and as good
-        rows = self.buckets.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        several = rows.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b").select("key")
-        return rows.join(several, "key").checkpoint()
-
-    def compare(self, left: DataFrame, right: DataFrame) -> None:
-        """Link the alike pairs among rows of the two tables that share a bucket but no component."""
-        a, b = left.alias("a"), right.alias("b")
-        apart = F.bit_count(F.col("a.low").bitwiseXOR(F.col("b.low"))) + F.bit_count(F.col("a.high").bitwiseXOR(F.col("b.high")))
-        smaller, larger = (f("a.n_shingles", "b.n_shingles") for f in (F.least, F.greatest))
-        near = (F.col("a.component") != F.col("b.component")) & (apart <= MAX_BITS) & (100 * smaller >= self.percent * larger)
-        met = a.join(b, (F.col("a.key") == F.col("b.key")) & near).select(F.least("a.node", "b.node").alias("u"), F.greatest("a.node", "b.node").alias("v"))
-        pairs = _stored(met.distinct().join(self.tried, ["u", "v"], "left_anti"), "minhash-pairs")
-        self.tried = self.tried.union(pairs)
-        self.links = self.links.union(_stored(self._confirmed(pairs), "minhash-links"))
-
-    def _confirmed(self, pairs: DataFrame) -> DataFrame:
-        """The pairs whose full sets are alike. Only the texts of documents that are in a pair are read."""
-        wanted = pairs.select(F.explode(F.array("u", "v")).alias("node")).distinct()
-        wanted = wanted.join(self.nodes.select("node", "same", "first_id"), "node").checkpoint()
-        named = self.docs.join(wanted.select("first_id").distinct(), F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
-        sets = _full_sets(named, self.size).join(wanted.select("same", "node"), "same").groupBy("node").agg(F.first("shingles").alias("shingles"))
-        sets = _stored(sets, "minhash-sets")
-        a, b = (sets.select(F.col("node").alias(end), F.col("shingles").alias(name)) for end, name in (("u", "a"), ("v", "b")))
-        both = F.size(F.array_intersect("a", "b"))
-        alike = 100 * both >= self.percent * (F.size("a") + F.size("b") - both)
-        return pairs.join(a, "u").join(b, "v").where(alike).select("u", "v")
+def _nodes(signed: DataFrame) -> DataFrame:
+    """One node, a number, for each distinct set, with its signature and the least id that has it."""
+    classes = signed.where("same IS NOT NULL").groupBy("same").agg(
+        F.min("doc_id").alias("first_id"), *[F.first(c).alias(c) for c in ("n_shingles", "keys", "low", "high")]
+    )
+    return _stored(classes.withColumn("node", F.monotonically_increasing_id()), "minhash-nodes")
+
+
+def _meetings(nodes: DataFrame) -> DataFrame:
+    """(hub, part, node): for every bucket its hub, the node that meets most others, and the other nodes.
+    The nodes of a hub are dealt into parts of about ``PART_NODES``."""
+    keyed = nodes.select("node", F.explode("keys").alias("key"))
+    shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    buckets = keyed.join(shared, "key").checkpoint()
+    met = buckets.groupBy("node").agg(F.sum("n").alias("met"))
+    hubs = buckets.join(met, "node").groupBy("key").agg(F.max(F.struct("met", "node"))["node"].alias("hub"))
+    pairs = buckets.join(hubs, "key").where("node != hub").select("hub", "node").distinct()
+    parts = pairs.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / PART_NODES).alias("parts"))
+    return _stored(pairs.join(parts, "hub").select("hub", F.pmod(F.xxhash64("node"), "parts").alias("part"), "node"), "minhash-meetings")
+
+
+def _sets(docs: DataFrame, wanted: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
+    """(node, shingles) of the wanted nodes. Only the texts of documents with their ids are read again."""
+    wanted = wanted.distinct().join(nodes.select("node", "same", "first_id"), "node").checkpoint()
+    named = docs.join(wanted.select("first_id").distinct(), F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
+    sets = _full_sets(named, size).join(wanted.select("same", "node"), "same").groupBy("node").agg(F.first("shingles").alias("shingles"))
+    return _stored(sets, "minhash-sets")
+
+
+def _apart(n: Column, m: Column, percent: int) -> Column:
+    """In how many shingles two sets of ``n`` and ``m`` may differ and still be alike."""
+    return (100 - percent) * (n + m) / (100 + percent)
+
+
+def _deviations(meetings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(hub, node, n, deviation, near): the size of the node's set, the shingles that only one of the two
+    sets has, and whether the sets are alike."""
+    at_hub = meetings.select("hub", "part").distinct().join(sets.select(F.col("node").alias("hub"), F.col("shingles").alias("a")), "hub")
+    both = meetings.join(sets.withColumnRenamed("shingles", "b"), "node").join(at_hub, ["hub", "part"])
+    found = both.select("hub", "node", F.size("a").alias("m"), F.size("b").alias("n"), F.concat(F.array_except("a", "b"), F.array_except("b", "a")).alias("deviation"))
+    near = F.size("deviation") <= _apart(F.col("n"), F.col("m"), percent)
+    return _stored(found.select("hub", "node", "n", "deviation", near.alias("near")), "minhash-deviations")
+
+
+def _labels(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """(node, component) for all nodes."""
+    return nodes.select("node").join(components(links), "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+
+
+def _open_pairs(deviations: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """(u, v): pairs in different components that may be alike.
+
+    Two sets that deviate from a hub differ from each other in all that their deviations do not share. So
+    alike sets share a deviation among their rarest ones, as many as can be missing, and only those are
+    joined.
+    """
+    labelled = deviations.join(labels, "node").join(labels.select(F.col("node").alias("hub"), F.col("component").alias("hub_component")), "hub")
+    labelled = labelled.withColumn("away", F.col("component") != F.col("hub_component"))
+    around = labelled.join(labelled.where("away").select("hub").distinct(), "hub", "left_semi")
+    around = around.select("hub", "node", "n", "component", "away", F.size("deviation").alias("d"), "deviation").checkpoint()
+    single = around.select("hub", "node", F.explode("deviation").alias("s"))
+    counts = single.groupBy("hub", "s").agg(F.count(F.lit(1)).alias("nodes")).where("nodes > 1")
+    rare = single.join(counts, ["hub", "s"]).groupBy("hub", "node").agg(F.sort_array(F.collect_list(F.struct("nodes", "s"))).alias("shared"))
+    keys = around.drop("deviation").join(rare, ["hub", "node"]).select("*", F.posexplode("shared").alias("turn", "x"))
+    keys = keys.select("hub", "x.s", "node", "n", "component", "away", "d", (F.col("turn") + F.col("d") - F.size("shared")).alias("place"))
+    a, b = keys.where("away").alias("a"), keys.alias("b")
+    apart = _apart(F.col("a.n"), F.col("b.n"), percent)
+    early = (2 * F.col("a.place") <= F.col("a.d") - F.col("b.d") + apart) & (2 * F.col("b.place") <= F.col("b.d") - F.col("a.d") + apart)
+    met = a.join(b, (F.col("a.hub") == F.col("b.hub")) & (F.col("a.s") == F.col("b.s")) & (F.col("a.component") != F.col("b.component")) & early)
+    return met.select(F.least("a.node", "b.node").alias("u"), F.greatest("a.node", "b.node").alias("v")).distinct()
+
+
+def _confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose signatures are close and whose full sets are alike."""
+    a, b = (nodes.select(F.col("node").alias(end), F.struct("low", "high").alias(name)) for end, name in (("u", "a"), ("v", "b")))
+    apart = F.bit_count(F.col("a.low").bitwiseXOR(F.col("b.low"))) + F.bit_count(F.col("a.high").bitwiseXOR(F.col("b.high")))
+    close = pairs.join(a, "u").join(b, "v").where(apart <= MAX_BITS).select("u", "v")
+    a, b = (sets.select(F.col("node").alias(end), F.col("shingles").alias(name)) for end, name in (("u", "a"), ("v", "b")))
+    both = F.size(F.array_intersect("a", "b"))
+    alike = 100 * both >= percent * (F.size("a") + F.size("b") - both)
+    return close.join(a, "u").join(b, "v").where(alike).select("u", "v")
 
 
 def near_duplicate_groups(
@@ -183,19 +219,14 @@ def near_duplicate_groups(
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{text_col}`").alias("text"))
     signed = _stored(_signed(docs, size), "minhash-signatures")
-    search = _Search(docs, signed, size, percent)
-    for turn in range(HUB_TURNS):
-        rows = search.labelled() if turn else search.buckets.withColumn("component", F.col("node"))
-        drawn = F.struct(F.xxhash64("node", F.lit(turn)), "node", "n_shingles", "low", "high", "component")
-        search.compare(rows, rows.groupBy("key").agg(F.min(drawn).alias("hub")).select("key", "hub.*"))
-    rows = search.labelled()
-    # Of two nodes in different components, one is outside the component with most nodes of the bucket.
-    parts = rows.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
-    most = parts.groupBy("key").agg(F.max(F.struct("n", "component"))["component"].alias("most"))
-    search.compare(rows.join(most, "key").where("component != most"), rows)
-
-    found = components(search.links)
-    nodes = search.nodes.select("same", "first_id", "node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    nodes = _nodes(signed)
+    meetings = _meetings(nodes)
+    sets = _sets(docs, meetings.select(F.explode(F.array("hub", "node")).alias("node")), nodes, size)
+    deviations = _deviations(meetings, sets, percent)
+    labels = _labels(nodes, deviations.where("near").select(F.col("hub").alias("u"), F.col("node").alias("v")))
+    more = _confirmed(_open_pairs(deviations, labels, percent), nodes, sets, percent)
+    labels = _labels(nodes, more.union(labels.where("node != component")))
+    nodes = nodes.select("same", "first_id", "node").join(labels, "node")
     named = nodes.groupBy("component").agg(F.min("first_id").alias("component_id"))
     groups = nodes.join(named, "component").select("same", "component_id")
     return signed.select("doc_id", "n_shingles", "same").join(groups, "same", "left").select(
