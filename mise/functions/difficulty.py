@@ -29,8 +29,10 @@ def parse_keywords(keywords: str) -> list[str]:
 
 
 def keywords_valid(keywords: Column) -> Column:
-    """Column form of the keyword-list grammar (Unicode word characters, as in Python)."""
-    return F.coalesce(keywords.rlike(r"(?U)^\w+(?:[,|]\w+)*[,|]?$"), F.lit(False))
+    """Column form of the keyword-list grammar, with the word characters that ``KEYWORD_LIST`` has in
+    Python: letters, numbers and the underscore. Combining marks and a newline at the end are refused."""
+    word = r"[\p{L}\p{N}_]+"
+    return F.coalesce(keywords.rlike(rf"\A{word}(?:[,|]{word})*[,|]?\z"), F.lit(False))
 
 
 def keyword_terms(keywords: Column) -> Column:

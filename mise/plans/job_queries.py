@@ -15,6 +15,7 @@ from mise.functions import difficulty_of, has_time, host_of, total_minutes
 from mise.operators import changes as ch
 from mise.operators import learn, mining, monitoring, ordering, quality, report, similarity, trends
 from mise.operators.curate import curate_registered
+from mise.operators.keywords import write_index
 from mise.plans import reference_sql as _sql
 from mise.plans import reports, state
 from mise.plans.tables import (
@@ -197,6 +198,11 @@ def keyword_report_matrix(spark: SparkSession, data_dir: str, run_date=DEFAULT_D
     return report.keyword_matrix(snapshot_of(spark, data_dir, run_date))
 
 
+def keyword_index(spark: SparkSession, data_dir: str, run_date=DEFAULT_DATE) -> DataFrame:
+    """The keyword index of one date, stored and read back: ingredient words and the pages they are on."""
+    return write_index(snapshot_of(spark, data_dir, run_date), fresh_folder(spark, "keyword-index"), run_date)
+
+
 def daily_difficulty_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recipes available per difficulty level on every day of the change stream, stored by day."""
     root = f"{fresh_folder(spark, 'difficulty-history')}/levels"
