@@ -238,6 +238,29 @@ def recipe_versions(changes: DataFrame, chunk: str = "hour", fields: list[str] |
     return j.select(*out)
 
 
+def change_diff(changes: DataFrame, chunk: str = "hour") -> DataFrame:
+    """One row per update event and field whose value it changed: event_id, url, changed_at, field, old_value
+    and new_value. The old value is NULL if the recipe had none, as after a delete.
+
+    Every event is spread into what it does to each field: creates and deletes set all of them, updates
+    those they carry. The value before an event is then that of the field's last row.
+    """
+    events = _chunked(dedupe_events(changes, STATE_COLUMNS), chunk)
+    is_update = F.col("change_type") == UPDATE
+    sets = F.array(*[F.struct(F.lit(f).alias("field"), F.col("payload").getField(f).alias("value")) for f in PAYLOAD_FIELDS])
+    kept = events.select("event_id", "url", "changed_at", "chunk", is_update.alias("is_update"), F.explode(sets).alias("x")).select("*", "x.*").drop("x")
+    kept = kept.where(~F.col("is_update") | F.col("value").isNotNull())
+    inside = Window.partitionBy("url", "field", "chunk").orderBy("changed_at", "event_id")
+    kept = kept.withColumn("before", F.lag(F.struct("value")).over(inside))
+    last = kept.groupBy("url", "field", "chunk").agg(F.max_by(F.struct("value"), order_key()).alias("last"))
+    carried = last.select("url", "field", "chunk", F.lag("last").over(Window.partitionBy("url", "field").orderBy("chunk")).alias("carried"))
+    same = [F.col(f"k.{c}").eqNullSafe(F.col(f"c.{c}")) for c in ("url", "field", "chunk")]
+    diffs = kept.where("is_update").alias("k").join(carried.alias("c"), same).select(
+        "event_id", "k.url", "changed_at", "k.field", F.coalesce("before", "carried")["value"].alias("old_value"), F.col("value").alias("new_value")
+    )
+    return diffs.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+
+
 # ---------------------------------------------------------------------------------------------
 # Activity counts
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from mise.operators import changes as ch
-from mise.operators import duplicates
+from mise.operators import drift, duplicates
 from mise.plans import reference_sql as _sql
 from mise.plans.tables import changes, dump, history
 
@@ -24,6 +24,16 @@ def recipe_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ch.recipe_versions(changes(spark, data_dir))
 
 
+def recipe_change_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Old and new value of every field that an update changed."""
+    return ch.change_diff(changes(spark, data_dir))
+
+
+def host_count_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a site's daily number of changes rose or fell for good."""
+    return drift.host_count_breaks(changes(spark, data_dir))
+
+
 def changes_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and recipes per landing day and change type."""
     return ch.changes_per_day(changes(spark, data_dir))

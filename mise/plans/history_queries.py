@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mise.operators import profile, report, snapshots
+from mise.operators import drift, profile, report, snapshots
 from mise.plans import reference_sql as _sql
 from mise.plans.tables import DEFAULT_DATE, DEFAULT_EARLIER_DATE, DEFAULT_KEYWORDS, history, snapshot_of
 from mise.schemas import RECIPE_FIELDS
@@ -15,6 +15,11 @@ def snapshot_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.snapshot_dates(history(spark, data_dir))
 
 
+def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each column's values shifted from one stored date to the next."""
+    return drift.snapshot_drift(drift.value_histograms(history(spark, data_dir)))
+
+
 def rows_per_host_per_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and distinct recipes per site host on every stored date."""
     return snapshots.rows_per_host_per_date(history(spark, data_dir))

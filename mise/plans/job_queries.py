@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from mise.functions import difficulty_of, has_time, host_of, total_minutes
 from mise.operators import changes as ch
-from mise.operators import learn, mining, monitoring, ordering, quality, report, similarity, trends
+from mise.operators import learn, mining, monitoring, ordering, quality, report, similarity, suites, trends
 from mise.operators.curate import curate_registered
 from mise.operators.keywords import write_index
 from mise.plans import reference_sql as _sql
-from mise.plans import reports, state
+from mise.plans import check_state, reports, state
 from mise.plans.tables import (
     DEFAULT_DATE,
     DEFAULT_KEYWORDS,
@@ -103,6 +103,22 @@ def curated_suite_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.evaluate_suite_by(history(spark, data_dir), checks(spark, data_dir), CURATED_SUITE, ["execution_date"])
 
 
+def check_state_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw suite on all recipes created up to each landing date, from state that every date extends."""
+    root = fresh_folder(spark, "check-state")
+    return check_state.add_created_recipes(spark, changes(spark, data_dir), checks(spark, data_dir), RAW_SUITE, root)
+
+
+def failing_checks_by_site(spark: SparkSession, data_dir: str, run_date=DEFAULT_DATE) -> DataFrame:
+    """Which sites' rows break the curated suite's checks on one date, and how often."""
+    return suites.failing_checks_by_site(snapshot_of(spark, data_dir, run_date), quality.load_checks(checks(spark, data_dir), CURATED_SUITE))
+
+
+def suggest_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strictest check suite that every stored snapshot date meets."""
+    return suites.suggest_suite(history(spark, data_dir))
+
+
 def schema_checks(spark: SparkSession, data_dir: str, suite: str = CURATED_SUITE) -> DataFrame:
     """Presence and type checks of a suite answered from the snapshot table's schema."""
     table = history(spark, data_dir).drop("execution_date")
