@@ -89,14 +89,20 @@ def _block_start(block: Column) -> Column:
     return block * F.col("block_words") + F.least(block, F.col("longer"))
 
 
+def digest(docs: DataFrame) -> Column:
+    """A hash of all that a row holds."""
+    return F.xxhash64(*[F.to_json(F.struct(F.col(f"`{f.name}`"))) if "map" in f.dataType.simpleString() else F.col(f"`{f.name}`") for f in docs.schema])
+
+
 class Mix:
     """The mix of one corpus.
 
     ``sources``: one row per source with its size, target, blocks and slots. ``documents``: one row
-    per document with its id, source and size in words. ``slots()``: what the mix reads, in order.
+    per document with its number, id, source, size in words and digest. ``slots()``: what the mix reads,
+    in order.
 
-    Rows that repeat an id, source and size count as one document. A NULL text has no words and is
-    never taken; documents without a source form one of their own. Other columns are not read.
+    Every row is a document of its own, also where ids or whole rows repeat. A NULL text has no words and
+    is never taken; documents without a source form one of their own.
     """
 
     def __init__(
@@ -110,8 +116,10 @@ class Mix:
         source_col: str = "source",
     ):
         ensure_checkpoint_dir(docs.sparkSession)
-        sized = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))
-        self.documents = _stored(sized.distinct(), "mix-documents")
+        sized = docs.select(
+            F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{source_col}`").alias("source"), word_count(F.col(f"`{text_col}`")).alias("size"), digest(docs).alias("said")
+        )
+        self.documents = _stored(sized.withColumn("row", F.monotonically_increasing_id()), "mix-documents")
         totals = self.documents.groupBy("source").agg(F.sum("size").alias("source_size"))
         targets = source_targets(totals, weights, max_repeats)
         blocks = F.greatest(F.ceil(F.col("source_size") / block_words), F.lit(1))
@@ -162,25 +170,25 @@ class Mix:
         return ranked.unionByName(late.select(F.lit(n).alias("slot"), "s", "rank"))
 
     def slots(self) -> DataFrame:
-        """What the mix reads: slot, source, doc_id, size, and the words from ``start`` (counted from
+        """What the mix reads: slot, source, row, doc_id, size, and the words from ``start`` (counted from
         0 in the document) on, ``length`` of them. Slots past the schedule share the last number."""
         shape = self.sources.select("s", "source", "blocks", "block_words", "longer", "rest", "slots")
         found = F.col("d.source").eqNullSafe(F.col("o.source"))
         ranges = max(1, -(-self.documents.count() // RANGE_ROWS))
-        drawn = F.shiftrightunsigned(F.xxhash64("doc_id", "size", F.lit(SEED)), 33)
+        drawn = F.shiftrightunsigned(F.xxhash64("doc_id", "said", F.lit(SEED)), 33)
         placed = running_total(
             self.documents.where("size > 0").alias("d").join(shape.select("s", "source").alias("o"), found).select(
-                "s", "doc_id", "size", drawn.alias("draw"), F.floor(drawn * ranges / F.lit(1 << 31)).alias("span")
+                "s", "row", "doc_id", "size", "said", drawn.alias("draw"), F.floor(drawn * ranges / F.lit(1 << 31)).alias("span")
             ),
             "size",
             "span",
-            ["draw", "doc_id", "size"],
+            ["draw", "doc_id", "said"],
             "position",
         ).join(shape, "s")
         last = F.col("position") + F.col("size")
         parts = placed.withColumn("block", F.explode(F.sequence(_block_at(F.col("position")), _block_at(last - 1))))
         parts = parts.select(
-            "s", "block", "source", "doc_id", "size", "position",
+            "s", "block", "source", "row", "doc_id", "size", "position",
             F.greatest("position", _block_start(F.col("block"))).alias("low"),
             F.least(last, _block_start(F.col("block") + 1)).alias("high"),
         )
@@ -190,32 +198,34 @@ class Mix:
         )
         high = F.least("high", "stop")
         return turns.join(parts, ["s", "block"]).where(F.col("low") < high).select(
-            "slot", "source", "doc_id", "size", (F.col("low") - F.col("position")).alias("start"), (high - F.col("low")).alias("length")
+            "slot", "source", "row", "doc_id", "size", (F.col("low") - F.col("position")).alias("start"), (high - F.col("low")).alias("length")
         )
 
     def taken(self) -> DataFrame:
-        """Per document: doc_id, source, size, source_size, target and the words the mix takes of it."""
-        sums = self.slots().groupBy("doc_id", "source", "size").agg(F.sum("length").alias("taken"))
-        same = [F.col(f"d.{c}").eqNullSafe(F.col(f"t.{c}")) for c in ("doc_id", "source", "size")]
-        shape = self.sources.select("source", "source_size", "target").alias("o")
-        return (
-            self.documents.alias("d")
-            .join(sums.alias("t"), same, "left")
-            .join(shape, F.col("d.source").eqNullSafe(F.col("o.source")))
-            .select("d.doc_id", "d.source", "d.size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+        """Per document: row, doc_id, source, size, said, source_size, target, the words the mix takes of it,
+        the first slot that reads it, and the slots from one turn of its source to the next."""
+        sums = self.slots().groupBy("row").agg(F.sum("length").alias("taken"), F.min("slot").alias("first_slot"))
+        turn = F.sum("slots").over(Window.partitionBy()) * F.col("blocks") / F.nullif("slots", F.lit(0))
+        shape = self.sources.select("source", "source_size", "target", turn.alias("turn")).alias("o")
+        own = self.documents.join(sums, "row", "left").alias("d")
+        return own.join(shape, F.col("d.source").eqNullSafe(F.col("o.source"))).select(
+            "row", "doc_id", "d.source", "size", "said", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "first_slot", "turn"
         )
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **how) -> DataFrame:
-    """The documents of the mix, whole and as often as it takes them, all columns unchanged.
+    """The documents of the mix, whole and as often as it takes them, all columns unchanged, written in the
+    order in which the mix reads them.
 
-    A document of which the mix takes a part of a turn is in for that turn if it is half or more.
-    Documents without words are not in the mix.
+    A document of which the mix takes a part of a turn is in for that turn with the part's chance, drawn by
+    a seed. So sources meet their targets on the whole even where each is a single document. Documents
+    without words are not in the mix.
     """
-    taken = Mix(docs, id_col=id_col, text_col=text_col, source_col=source_col, **how).taken()
-    times = taken.where("size > 0").select(
-        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"), F.round(F.col("taken") / F.col("size")).cast("int").alias("_times")
-    ).where("_times > 0")
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), word_count(F.col(text_col)).alias("_words"))
-    same = F.col(f"row.{id_col}").eqNullSafe(F.col("_id")) & F.col(f"row.{source_col}").eqNullSafe(F.col("_source")) & (F.col("_words") == F.col("_size"))
-    return rows.join(times, same).select("row", F.explode(F.array_repeat(F.lit(0), F.col("_times"))).alias("_turn")).select("row.*")
+    taken = Mix(docs, id_col=id_col, text_col=text_col, source_col=source_col, **how).taken().where("taken > 0")
+    # Equal rows have one entry, which tells how often each of them is taken.
+    turns = taken.groupBy("said").agg((F.avg("taken") / F.first("size")).alias("times"), F.min("first_slot").alias("slot"), F.first("turn").alias("turn"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), digest(docs).alias("said"), F.monotonically_increasing_id().alias("n"))
+    chance = F.shiftrightunsigned(F.xxhash64("said", "n", F.lit(SEED + 1)), 33) / F.lit(1 << 31)
+    chosen = rows.join(turns, "said").withColumn("times", F.floor(F.col("times") + chance).cast("int")).where("times > 0")
+    placed = chosen.select("row", "slot", "turn", F.posexplode(F.array_repeat(F.lit(0), F.col("times"))).alias("nth", "_"))
+    return placed.withColumn("slot", F.col("slot") + F.col("nth") * F.col("turn")).repartitionByRange("slot").sortWithinPartitions("slot").select("row.*")

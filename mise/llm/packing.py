@@ -166,8 +166,14 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS, block_pieces: int = BLO
     rows = spark.read.parquet(stored)
     blocks = max(1, ceil(rows.count() / block_pieces))
 
-    # Rows are dealt in turn, so that blocks are even whatever the rows hold.
-    dealt = rows.groupBy(F.pmod("n", F.lit(blocks)).alias("block")).agg(F.sort_array(F.collect_list(F.struct("len", "n")), asc=False).alias("pieces"))
+    # Rows are dealt in turn by their place in the table: those of the tasks before, and the place in the task,
+    # which the low 33 bits of n count from 0. So a block never has more than its share.
+    task = F.shiftright("n", 33)
+    before = F.sum("rows").over(Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1))
+    starts = rows.groupBy(task.alias("task")).agg(F.count(F.lit(1)).alias("rows")).select("task", F.coalesce(before, F.lit(0)).alias("start"))
+    place = F.col("start") + F.col("n").bitwiseAND(F.lit((1 << 33) - 1))
+    in_order = rows.select("n", "len", task.alias("task")).join(starts, "task")
+    dealt = in_order.groupBy(F.pmod(place, F.lit(blocks)).alias("block")).agg(F.sort_array(F.collect_list(F.struct("len", "n")), asc=False).alias("pieces"))
     dealt = dealt.checkpoint()
     none = F.lit(None).cast("array<int>")
     each = F.explode(F.sequence(F.lit(0), F.lit(islands - 1))).alias("island")

@@ -55,9 +55,10 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer: str | None =
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the weighted mix takes of every document, beside its source's size and target."""
+    """How many words the weighted mix takes of every document, beside its source's size and target, and the
+    first slot of the mix that reads it."""
     taken = mixing.Mix(_documents(spark, data_dir)).taken()
-    return taken.select("doc_id", "size", "source_size", "target", "taken", "source")
+    return taken.select("doc_id", "size", "source_size", "target", "taken", "source", "first_slot")
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

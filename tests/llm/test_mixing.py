@@ -51,6 +51,32 @@ def test_reruns_agree_and_sources_come_up_evenly(corpus):
         assert abs(half.count(s) - n / 2) <= 4
 
 
+def test_rows_that_share_an_id_each_count(make_docs):
+    docs = make_docs([(None, "a b"), (None, "c d"), (1, "e f g"), (1, "h i j"), (1, "h i j")])
+    rows = mixing.Mix(docs).taken().collect()
+    assert len(rows) == 5 and {r.source_size for r in rows} == {13} and sum(r.taken for r in rows) == 13
+    assert mixing.mixed_documents(docs).count() == 5
+
+
+def test_sources_of_one_document_meet_their_targets_together(make_docs):
+    docs = make_docs([(i, f"{i} " * 50, f"s{i:02}") for i in range(60)])
+    taken = {r.source: r.taken / 50 for r in mixing.Mix(docs).taken().collect()}
+    times = {f"s{i:02}": 0 for i in range(60)}
+    for r in mixing.mixed_documents(docs).collect():
+        times[r.source] += 1
+    assert all(int(taken[s]) <= n <= int(taken[s]) + 1 for s, n in times.items())
+    assert abs(sum(times.values()) - 60) <= 10
+    light = [s for s, share in taken.items() if share < 0.5]
+    assert light and any(times[s] for s in light)
+
+
+def test_the_mix_is_written_in_its_own_order(corpus):
+    docs, _ = corpus
+    names = [r.source for r in mixing.mixed_documents(docs, block_words=64).coalesce(1).collect()]
+    half = names[: len(names) // 2]
+    assert abs(half.count("b") - names.count("b") / 2) <= 0.2 * names.count("b")
+
+
 def test_odd_rows_and_empty_table(odd_docs, no_docs):
     mixed = mixing.mixed_documents(odd_docs)
     assert mixed.columns == odd_docs.columns

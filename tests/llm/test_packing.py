@@ -42,6 +42,31 @@ def test_pieces_and_sequences_hold_every_token_once(make_docs, tokenizer):
     assert len(by_sequence) <= ceil(sum(r.length for r in rows) / size) + 4
 
 
+def test_rows_spread_thinly_over_many_tasks_are_dealt_evenly(spark):
+    for rows, tasks in ((256, 64), (90, 90)):
+        pieces = spark.range(0, rows, 1, tasks).selectExpr("id", "1500L AS length")
+        packed = packing.pack(pieces, block_pieces=16).collect()
+        assert len({r.sequence_id for r in packed}) == len(packed) == rows
+        assert {r.offset for r in packed} == {0}
+
+
+def test_few_pieces_are_packed_as_well_as_possible(spark):
+    """Compared with the least number of sequences over all ways to group the pieces."""
+    rng = random.Random(3)
+
+    def least(lengths, fill=()):
+        if not lengths:
+            return len(fill)
+        first, rest = lengths[0], lengths[1:]
+        ways = [least(rest, (*fill[:i], f + first, *fill[i + 1 :])) for i, f in enumerate(fill) if f + first <= 10]
+        return min([*ways, least(rest, (*fill, first))])
+
+    for _ in range(4):
+        lengths = [rng.randint(1, 9) for _ in range(8)]
+        packed = packing.pack(spark.createDataFrame([(n,) for n in lengths], "length long"), 10).collect()
+        assert len({r.sequence_id for r in packed}) == least(lengths), lengths
+
+
 def test_evolution_beats_best_fit_alone():
     """Triples that fill a group exactly, which placing the longest first does not find."""
     rng = np.random.default_rng(1)
