@@ -4,8 +4,8 @@ The pages of a site share their frame and differ in what they say. Merging the e
 host's pages shows, for every branch, how much its look (the sequence of child elements) and its
 words vary from page to page. Both are measured as entropy: a branch that is laid out alike and says
 the same everywhere carries no information, and its blocks are taken out of every page. What an
-element's name, role or class declares to be frame (menus, footers, adverts, forms, comments) goes in
-any case, as a site may have too few pages to tell.
+element's name, role or class declares to be frame (menus, footers, adverts, comments) goes in any case,
+as a site may have too few pages to tell. So do forms, unless a form is put around the whole page.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ DAMPING = 0.9
 
 # Elements whose content is not text of the page, those that frame it, and those that hold the article.
 SILENT = set("script style noscript template head title svg math iframe object canvas audio video select option datalist textarea button".split())
-FRAME = set("nav footer aside header form menu dialog".split())
+FRAME = set("nav footer aside header menu dialog".split())
 ARTICLE = {"article", "main"}
 BLOCKS = set(
     "html body div section article main nav footer aside header form menu dialog fieldset details summary address blockquote center "
@@ -42,6 +42,11 @@ FRAME_WORDS = set(
     "nav navbar navigation menu breadcrumb breadcrumbs sidebar widget complementary footer contentinfo masthead search form newsletter "
     "subscribe signup login share sharing social related recommended comment comments commentlist disqus reply replies respond".split()
 )
+# Words that may stand beside them in such a name; with any other word it tells something else.
+PLAIN_WORDS = set("area bar block box button buttons container content footer header inner item items left link links list main panel post posts right section top wrap wrapper".split())
+# The style tree tells elements apart down to this depth; deeper ones belong to the branch there.
+TREE_DEPTH = 100
+
 # An element that starts closes these, if one is open above it in the same container.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 KEEPS = {"ul", "ol", "dl", "table"}
@@ -60,10 +65,17 @@ def _is_frame(name: str, labels: str, inside: bool) -> bool:
     """Whether an element's name or labels declare it to be no part of an article."""
     if name in ("html", "body"):
         return False
-    words = {w for label in labels.split() if not re.match("(has|is|no|with|without)[-_]", label) for w in re.split("[^a-z]+", label)}
+    named = any(_declares_frame(label) for label in labels.split())
     if name in ARTICLE:  # readers' comments may be articles of their own
-        return inside and bool(words & FRAME_WORDS)
-    return name in SILENT or name in FRAME and not (inside and name == "header") or bool(words & FRAME_WORDS)
+        return inside and named
+    return name in SILENT or name in FRAME and not (inside and name == "header") or named
+
+
+def _declares_frame(label: str) -> bool:
+    """Whether a class, id or role is made of words for frame alone, as ``cookie-notice`` or ``sidebar_left``,
+    and not of others too, as ``theme-widget`` or ``related-work``."""
+    words = {w for w in re.split("[^a-z]+", label) if w}
+    return bool(words & FRAME_WORDS) and words <= FRAME_WORDS | PLAIN_WORDS
 
 
 class Page:
@@ -72,8 +84,14 @@ class Page:
     def __init__(self, source: str):
         self.blocks: list[tuple[str, bool, str]] = []
         self.looks: list[tuple[str, str]] = []
-        # Open elements: name, path, whether text in it is dropped, whether it is in the article, children.
-        self.open: list[tuple[str, str, bool, bool, list[str]]] = [("", "", False, False, [])]
+        # The number of the outermost form around each block and look, or 0, and the forms with an article.
+        self.block_forms: list[int] = []
+        self.look_forms: list[int] = []
+        self.whole: set[int] = {0}
+        self.forms = 0
+        # Open elements: name, path, whether text in it is dropped, whether it is in the article, children,
+        # and the number of the form around it.
+        self.open: list[tuple[str, str, bool, bool, list[str], int]] = [("", "", False, False, [], 0)]
         self.text: list[str] = []
         at = 0
         for tag in iter(lambda: _MARKUP.search(source, at), None):
@@ -90,13 +108,24 @@ class Page:
                     self._end(name)
         self.text.append(source[at:])
         self._close(1)
+        self._drop_forms()
+
+    def _drop_forms(self) -> None:
+        """Take out forms, but for those that hold an article or most of the page's text."""
+        letters = [0] * (self.forms + 1)
+        for form, (_, _, text) in zip(self.block_forms, self.blocks):
+            letters[form] += len(text)
+        kept = self.whole | {form for form, n in enumerate(letters) if 2 * n > sum(letters)}
+        self.blocks = [b for b, form in zip(self.blocks, self.block_forms) if form in kept]
+        self.looks = [x for x, form in zip(self.looks, self.look_forms) if form in kept]
 
     def _flush(self) -> None:
         text = " ".join(html.unescape("".join(self.text)).split())
         self.text = []
-        _, path, dropped, inside, _ = self.open[-1]
+        _, path, dropped, inside, _, form = self.open[-1]
         if text and not dropped:
             self.blocks.append((path, inside, text))
+            self.block_forms.append(form)
 
     def _start(self, name: str, attributes: str) -> None:
         if name in VOID and name != "hr":
@@ -117,10 +146,17 @@ class Page:
                 break
         given = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _NAMES.finditer(attributes)}
         label = name + "".join(f".{c}" for c in given.get("class", "").split())
-        _, path, dropped, inside, children = self.open[-1]
+        _, path, dropped, inside, children, form = self.open[-1]
         children.append(label)
-        frame = _is_frame(name, " ".join(given.values()), inside) or bool(_HIDDEN.search(attributes))
-        self.open.append((name, f"{path}/{label}", dropped or frame, inside or name in ARTICLE, []))
+        if name == "form" and not form:
+            self.forms += 1
+            form = self.forms
+        frame = name != "form" and _is_frame(name, " ".join(given.values()), inside) or bool(_HIDDEN.search(attributes))
+        if name in ARTICLE and not (dropped or frame):
+            self.whole.add(form)
+        if len(self.open) <= TREE_DEPTH:
+            path = f"{path}/{label}"
+        self.open.append((name, path, dropped or frame, inside or name in ARTICLE, [], form))
 
     def _end(self, name: str) -> None:
         for i in range(len(self.open) - 1, 0, -1):
@@ -130,9 +166,10 @@ class Page:
 
     def _close(self, depth: int) -> None:
         self._flush()
-        for _, path, dropped, _, children in self.open[depth:]:
+        for _, path, dropped, _, children, form in self.open[depth:]:
             if not dropped:
                 self.looks.append((path, " ".join(children)))
+                self.look_forms.append(form)
         del self.open[depth:]
 
 

@@ -26,6 +26,21 @@ def test_blocks_keep_their_order_and_frames_go(texts):
     assert set(found.values()) == {"Title\n\nOne & two three\n\nboldly\n\nx\n\ny"}
 
 
+def test_names_do_not_take_the_article_away(texts):
+    body = "<article><h1>Title</h1><section class='related-work'><p>Others did</p></section><p>One</p></article>"
+    whole = "<div><h1>Title</h1><p>Others did</p><p>One and all the other things there are to say</p></div>"
+    found = texts([
+        f"<form id=aspnetForm><nav>Menu</nav>{body}<input></form>", f"<div class='theme-widget'>{body}</div>", f"<form>{whole}</form><form>Search <input></form>",
+        f"<div class='elementor-widget-theme-post-content'>{body}</div><div class='widget'>Ten others</div>", f"{body}<form class=comment-form>Say something</form>",
+    ])
+    text = "Title\n\nOthers did\n\nOne"
+    assert found == {0: text, 1: text, 2: text + " and all the other things there are to say", 3: text, 4: text}
+
+
+def test_very_deep_nesting(texts):
+    assert texts([("http://q", "<div>" * 50_000 + "deep" + "</div>" * 50_000 + "<p>end")]) == {0: "deep\n\nend"}
+
+
 def test_repeated_branches_without_telling_names_go(texts):
     pages = [f"<div class=u1>Join us today</div><div class=u2><h2>T{i}</h2>Text {i}<p>More {i}</div><div class=u3>All rights</div>" for i in range(12)]
     assert texts(pages) == {i: f"T{i}\n\nText {i}\n\nMore {i}" for i in range(12)}
