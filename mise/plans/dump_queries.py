@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mise.operators import audit, duplicates, profile, text
+from mise.operators import audit, duplicates, patterns, profile, text
 from mise.operators.curate import keep_unknown_rows
 from mise.plans import reference_sql as _sql
 from mise.plans.tables import DEFAULT_KEYWORDS, DEFAULT_SITE, dump, registry
@@ -41,6 +41,11 @@ def url_format_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.url_format_violations(dump(spark, data_dir))
 
 
+def column_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One pattern per formatted column, learned from its values, to be used in checks."""
+    return patterns.column_patterns(dump(spark, data_dir))
+
+
 def distinct_yields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct raw yield texts with their row counts."""
     return profile.value_counts(dump(spark, data_dir), "recipeYield")
