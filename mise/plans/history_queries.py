@@ -8,6 +8,8 @@ from mise.operators import drift, profile, report, snapshots
 from mise.plans import reference_sql as _sql
 from mise.plans.tables import DEFAULT_DATE, DEFAULT_EARLIER_DATE, DEFAULT_KEYWORDS, history, snapshot_of
 from mise.schemas import RECIPE_FIELDS
+from mise.session import fresh_folder
+from mise.sources import clustered
 
 
 def snapshot_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,6 +17,14 @@ def snapshot_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.snapshot_dates(history(spark, data_dir))
 
 
+def clustered_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot history stored anew along a curve over site, publication date and total time; what each
+    date holds there."""
+    root = fresh_folder(spark, "clustered-snapshots")
+    clustered.write_clustered(history(spark, data_dir), root)
+    return clustered.stored_dates(spark, root)
+
+
 def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each column's values shifted from one stored date to the next."""
     return drift.snapshot_drift(drift.value_histograms(history(spark, data_dir)))

@@ -21,9 +21,16 @@ def read_dump_json(spark: SparkSession, path: str) -> DataFrame:
 def infer_json_schema(spark: SparkSession, path: str) -> DataFrame:
     """Column names and inferred type names of a JSON Lines dump, inferred from every row.
 
-    A field that is absent or NULL in every row is reported as string.
+    A field that is absent or NULL in every row is reported as string. Names that differ only in case are
+    fields of their own.
     """
-    inferred = spark.read.option("samplingRatio", 1.0).option("dropFieldIfAllNull", False).json(path)
+    setting = "spark.sql.caseSensitive"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        inferred = spark.read.option("samplingRatio", 1.0).option("dropFieldIfAllNull", False).json(path)
+    finally:
+        spark.conf.set(setting, before)
     fields = [
         (f.name, "string" if isinstance(f.dataType, T.NullType) else f.dataType.simpleString())
         for f in inferred.schema.fields
