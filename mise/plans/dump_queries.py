@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mise.operators import audit, duplicates, patterns, profile, text
+from mise.operators import audit, dependencies, duplicates, patterns, profile, text
 from mise.operators.curate import keep_unknown_rows
 from mise.plans import reference_sql as _sql
 from mise.plans.tables import DEFAULT_KEYWORDS, DEFAULT_SITE, dump, registry
@@ -46,6 +46,11 @@ def column_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.column_patterns(dump(spark, data_dir))
 
 
+def column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smallest sets of columns that determine another column of the dump nearly always."""
+    return dependencies.column_dependencies(dump(spark, data_dir))
+
+
 def distinct_yields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct raw yield texts with their row counts."""
     return profile.value_counts(dump(spark, data_dir), "recipeYield")
