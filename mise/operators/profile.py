@@ -158,7 +158,8 @@ def approx_distinct_urls(raw: DataFrame, lg_config_k: int = 14) -> DataFrame:
 def describe(rows: DataFrame, skip: tuple[str, ...] = ("execution_date", "datePublished")) -> DataFrame:
     """Summary statistics per column: count of non-NULL values, and for numeric columns mean,
     sample standard deviation, min and max; for text columns mean and standard deviation of the
-    values that read fully as decimal numbers. Also the number of distinct non-NULL values."""
+    values that read fully as decimal numbers. Also the number of distinct non-NULL values, for which
+    only digests of the values are moved."""
     numeric = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
     cols = [f for f in rows.schema.fields if f.name not in skip]
     aggs = []
@@ -173,7 +174,6 @@ def describe(rows: DataFrame, skip: tuple[str, ...] = ("execution_date", "datePu
             F.stddev_samp(v).alias(f"s{i}"),
             (F.min(v) if is_num else F.lit(None).cast("double")).alias(f"lo{i}"),
             (F.max(v) if is_num else F.lit(None).cast("double")).alias(f"hi{i}"),
-            F.count_distinct(c).alias(f"d{i}"),
         ]
         structs.append(
             F.struct(
@@ -183,10 +183,13 @@ def describe(rows: DataFrame, skip: tuple[str, ...] = ("execution_date", "datePu
                 F.col(f"s{i}").cast("double").alias("stddev"),
                 F.col(f"lo{i}").cast("double").alias("min"),
                 F.col(f"hi{i}").cast("double").alias("max"),
-                F.col(f"d{i}").cast("bigint").alias("distinct_values"),
             )
         )
-    return rows.agg(*aggs).select(F.explode(F.array(*structs)).alias("r")).select("r.*")
+    digests = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.md5(F.col(f.name).cast("string")).alias("value")) for f in cols])
+    values = rows.select(F.explode(digests).alias("x")).select("x.*").where("value IS NOT NULL").distinct()
+    distinct = values.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
+    stats = rows.agg(*aggs).select(F.explode(F.array(*structs)).alias("r")).select("r.*")
+    return stats.join(distinct, "column_name", "left").fillna(0, ["distinct_values"])
 
 
 def top_values(df: DataFrame, order: list, n: int, rank: str = "rank") -> DataFrame:
