@@ -40,6 +40,11 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_rule_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per policy and quality rule: the documents that fail it, and those that only this rule rejects."""
+    return quality.ablation(quality.rule_ledger(_documents(spark, data_dir)))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and near-duplicate group."""
     groups = simhash.near_duplicate_groups(_documents(spark, data_dir))
