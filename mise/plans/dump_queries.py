@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mise.operators import audit, dependencies, duplicates, patterns, profile, text
+from mise.operators import amounts, audit, dependencies, duplicates, patterns, profile, text
 from mise.operators.curate import keep_unknown_rows
 from mise.plans import reference_sql as _sql
 from mise.plans.tables import DEFAULT_KEYWORDS, DEFAULT_SITE, dump, registry
@@ -118,6 +118,11 @@ def ingredient_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.ingredient_lines(dump(spark, data_dir))
 
 
+def ingredient_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingredient lines as quantity, unit and ingredient, to scale recipes and write shopping lists."""
+    return amounts.ingredient_amounts(dump(spark, data_dir))
+
+
 def ingredient_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingredient words per row."""
     return text.ingredient_tokens(dump(spark, data_dir))

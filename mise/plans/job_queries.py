@@ -11,9 +11,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mise.functions import difficulty_of, has_time, host_of, total_minutes
+from mise.functions import difficulty_of, has_time, host_of, minutes_of, total_minutes
 from mise.operators import changes as ch
-from mise.operators import learn, mining, monitoring, ordering, quality, report, similarity, suites, trends
+from mise.operators import learn, matching, mining, monitoring, ordering, quality, report, similarity, suites, trends
 from mise.operators.curate import curate_registered
 from mise.operators.keywords import write_index
 from mise.plans import reference_sql as _sql
@@ -180,6 +180,14 @@ def near_duplicate_recipes(spark: SparkSession, data_dir: str, threshold: float
     return similarity.near_duplicates(dump(spark, data_dir), threshold)
 
 
+def matched_recipes(spark: SparkSession, data_dir: str, run_date=DEFAULT_DATE) -> DataFrame:
+    """Pages of the dump and of a stored date that are the same recipe, found without their addresses."""
+    dumped = matching.recipe_keys(dump(spark, data_dir), minutes_of)
+    stored = matching.recipe_keys(snapshot_of(spark, data_dir, run_date), lambda minutes: minutes)
+    pairs = matching.matched_recipes(dumped, stored)
+    return pairs.select(F.col("a").alias("dump_url"), F.col("b").alias("snapshot_url"), "probability")
+
+
 def _curated_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     return curate_registered(table(spark, data_dir, "registered_dump"), registry(spark, data_dir))
 
