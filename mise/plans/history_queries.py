@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mise.operators import drift, profile, report, snapshots
+from mise.operators import drift, profile, ranges, report, snapshots
 from mise.plans import reference_sql as _sql
 from mise.plans.tables import DEFAULT_DATE, DEFAULT_EARLIER_DATE, DEFAULT_KEYWORDS, history, snapshot_of
 from mise.schemas import RECIPE_FIELDS
@@ -40,6 +40,17 @@ def snapshot_diff(spark: SparkSession, data_dir: str, date_a=DEFAULT_EARLIER_DAT
     return snapshots.snapshot_diff(history(spark, data_dir), date_a, date_b)
 
 
+def ranged_diff(spark: SparkSession, data_dir: str, date_a=DEFAULT_EARLIER_DATE, date_b=DEFAULT_DATE, parts: int = 64) -> DataFrame:
+    """Rows on only one of two dates, found by digests of ranges of urls: of two dates stored this way, only
+    the ranges that differ are read."""
+    root = fresh_folder(spark, "ranges")
+    a, b = (snapshot_of(spark, data_dir, day) for day in (date_a, date_b))
+    starts = ranges.range_starts(a, "url", parts)
+    ranges.store_in_ranges(a, f"{root}/a", "url", starts)
+    ranges.store_in_ranges(b, f"{root}/b", "url", starts)
+    return ranges.ranged_diff(spark, f"{root}/a", f"{root}/b", a.schema)
+
+
 def snapshot_intersect(spark: SparkSession, data_dir: str, date_a=DEFAULT_EARLIER_DATE, date_b=DEFAULT_DATE) -> DataFrame:
     """Rows unchanged between two dates."""
     return snapshots.snapshot_intersect(history(spark, data_dir), date_a, date_b)
@@ -123,6 +134,8 @@ UNION ALL
 SELECT 'B' AS side, * FROM (SELECT * FROM {_side('2019-11-11')} EXCEPT SELECT * FROM {_side('2019-11-04')})
 """
 
+RANGED_DIFF_SQL = SNAPSHOT_DIFF_SQL
+
 SNAPSHOT_INTERSECT_SQL = f"SELECT * FROM {_side('2019-11-04')} INTERSECT SELECT * FROM {_side('2019-11-11')}"
 
 SNAPSHOT_NEW_ROWS_SQL = f"SELECT * FROM {_side('2019-11-11')} EXCEPT SELECT * FROM {_side('2019-11-04')}"

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from mise.functions import difficulty_of, has_time, host_of, minutes_of, total_minutes
 from mise.operators import changes as ch
-from mise.operators import learn, matching, mining, monitoring, ordering, quality, report, similarity, suites, trends
+from mise.operators import learn, matching, mining, monitoring, neighbours, ordering, quality, report, similarity, suites, trends
 from mise.operators.curate import curate_registered
 from mise.operators.keywords import write_index
 from mise.plans import reference_sql as _sql
-from mise.plans import check_state, reports, state
+from mise.plans import check_state, merge, reports, state
 from mise.plans.tables import (
     DEFAULT_DATE,
     DEFAULT_KEYWORDS,
@@ -67,6 +67,14 @@ def report_from_dump(spark: SparkSession, data_dir: str, keywords: str = DEFAULT
     return reports.report_from_dump(dump(spark, data_dir), registry(spark, data_dir), keywords)
 
 
+def merge_dumps(spark: SparkSession, data_dir: str, run_date=DEFAULT_ROLL_TO, names=("recipe_dump", "registered_dump")) -> DataFrame:
+    """Several dumps, oldest first, merged into one curated snapshot; the newest decides for each page."""
+    out = fresh_folder(spark, "merge")
+    dumps = {name: table(spark, data_dir, name) for name in names}
+    sites, suites_table = registry(spark, data_dir), checks(spark, data_dir)
+    return merge.merge_dumps(spark, dumps, sites, run_date, f"{out}/lake", f"{out}/quarantine", suites_table, f"{out}/validation_log")
+
+
 def suite_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw suite on the dump with publication dates converted."""
     return quality.evaluate_suite(with_date_parsed(dump(spark, data_dir)), checks(spark, data_dir), RAW_SUITE)
@@ -180,6 +188,11 @@ def near_duplicate_recipes(spark: SparkSession, data_dir: str, threshold: float
     return similarity.near_duplicates(dump(spark, data_dir), threshold)
 
 
+def similar_recipes(spark: SparkSession, data_dir: str, run_date=DEFAULT_DATE, k: int = 10) -> DataFrame:
+    """What to cook next: for every recipe of a date, the others with the most similar ingredients."""
+    return neighbours.similar_recipes(snapshot_of(spark, data_dir, run_date), k)
+
+
 def matched_recipes(spark: SparkSession, data_dir: str, run_date=DEFAULT_DATE) -> DataFrame:
     """Pages of the dump and of a stored date that are the same recipe, found without their addresses."""
     dumped = matching.recipe_keys(dump(spark, data_dir), minutes_of)
