@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mise.llm import infill, manifest, minhash, mixing, packing, pii, quality, secrets, sharding, simhash, site_text, suffixes
-from mise.session import ensure_checkpoint_dir, table_path
+from mise.session import ensure_checkpoint_dir, fresh_folder, table_path
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,11 +87,12 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharding.place_in_shards(_documents(spark, data_dir))
 
 
-def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets: exact findings by rule, a digest of them, and all spans."""
+def secret_findings(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
+    """Every document's secrets: exact findings by rule, a digest of them, and all spans. With the path of a
+    stored ledger, only contents and rules new to it are scanned; without one, a new ledger is made."""
     ensure_checkpoint_dir(spark)
     docs = _documents(spark, data_dir)
-    found = secrets.findings(docs, secrets.scan(docs))
+    found = secrets.findings(docs, secrets.extend_ledger(docs, ledger or fresh_folder(spark, "secret-ledger")))
     listed = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["rule"], s["start"], s["end"])))
     exact = F.filter("spans", lambda s: s["rule"].isin(*secrets.EXACT))
     count = lambda rule: F.size(F.filter("spans", lambda s: s["rule"] == rule)).cast("long").alias(f"n_{rule}")

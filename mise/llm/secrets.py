@@ -35,6 +35,7 @@ RULES = {
     "url_password": Rule(r"[a-z][a-z0-9+]{1,20}://[^\s:/@]{1,200}:([^\s:/@]{1,200})@", group=1, needs="://"),
 }
 SPANS = "array<struct<start:int,place:int,end:int,rule:string>>"
+LEDGER = f"blob string, rules array<string>, spans {SPANS}"
 EXACT = ("assign", "access", "hex")
 
 
@@ -90,6 +91,15 @@ def scan(docs: DataFrame, ledger: DataFrame | None = None, id_col: str = "doc_id
     return due.select("blob", "rules").join(spans, "blob", "left").withColumn("spans", F.coalesce("spans", F.array().cast(SPANS)))
 
 
+def extend_ledger(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Scan what the ledger stored at ``path`` doesn't know yet, append it there and return the whole ledger.
+    The first run creates the ledger. A run that is stopped before its end adds nothing and can be repeated."""
+    spark = docs.sparkSession
+    spark.createDataFrame([], LEDGER).write.mode("append").parquet(path)
+    scan(docs, spark.read.schema(LEDGER).parquet(path), id_col, text_col).write.mode("append").parquet(path)
+    return spark.read.schema(LEDGER).parquet(path)
+
+
 def findings(docs: DataFrame, ledger: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: doc_id, blob and the spans that the ledger holds for its content
     under the present rule versions; an empty list if there are none."""
