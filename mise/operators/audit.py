@@ -62,8 +62,17 @@ def active_sites(raw: DataFrame, registry: DataFrame) -> DataFrame:
     return registry.select("host", "rules").join(hosts, "host", "left_semi")
 
 
+def report_sites(audit: DataFrame) -> None:
+    """Log the rows of every registered site, with a warning for sites without any."""
+    for site in audit.where(F.col("status") != UNREGISTERED).orderBy("host").toLocalIterator():
+        if site["status"] == ABSENT:
+            log.warning("registered site %s has no rows", site["host"])
+        else:
+            log.info("registered site %s has %d rows", site["host"], site["rows"])
+
+
 def check_hosts(audit: DataFrame) -> None:
-    """Raise ``UnregisteredHostError`` naming every unregistered host; warn on absent sites.
+    """Raise ``UnregisteredHostError`` naming every unregistered host; log the registered ones.
 
     This is an action over the audit table, one row per distinct host, run before anything is written
     to the lake. The offenders are kept as a table in the work folder, so they outlive the error.
@@ -75,5 +84,4 @@ def check_hosts(audit: DataFrame) -> None:
         bad.write.parquet(path)
         hosts = spark.read.parquet(path).select("host").orderBy(F.col("host").asc_nulls_first())
         raise UnregisteredHostError([r["host"] for r in hosts.toLocalIterator()], path)
-    for r in audit.where(F.col("status") == ABSENT).select("host").toLocalIterator():
-        log.warning("registered site %s has no rows", r["host"])
+    report_sites(audit)

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mise.operators.audit import ABSENT, UNREGISTERED, host_audit
+from mise.operators.audit import host_audit, report_sites
 from mise.operators.curate import curated_columns
 from mise.operators.reconcile import union_all
 from mise.plans.validation import CURATED_SUITE, RAW_SUITE, validation_run
@@ -19,8 +18,6 @@ from mise.sources.dump import with_date_parsed
 from mise.sources.lake import as_date, write_snapshot
 from mise.sources.registry import RULES, TITLE, registered, with_site
 
-log = logging.getLogger(__name__)
-
 MOST_FILES = 20
 
 
@@ -32,15 +29,6 @@ def newest_rows(dumps: dict[str, DataFrame]) -> DataFrame:
     return tagged.join(newest, "url", "left").where(F.col("url").isNull() | (F.col("age") == F.col("newest"))).select(*RECIPE_FIELDS, "dump")
 
 
-def report_sites(audit: DataFrame) -> None:
-    """Log the rows of every registered site, with a warning for sites without any."""
-    for site in audit.where(F.col("status") != UNREGISTERED).orderBy("host").toLocalIterator():
-        if site["status"] == ABSENT:
-            log.warning("registered site %s has no rows", site["host"])
-        else:
-            log.info("registered site %s has %d rows", site["host"], site["rows"])
-
-
 def merge_dumps(
     spark: SparkSession,
     dumps: dict[str, DataFrame],
