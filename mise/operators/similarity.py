@@ -2,15 +2,15 @@
 
 Pages with identical word sets are first collapsed to one set (a group of copies becomes one
 node, however large). LSH then proposes pairs of distinct sets that share a band of MinHash
-values; every proposed pair's Jaccard similarity is computed exactly from the word arrays and
-kept when it reaches the threshold. Pairs are finally expanded back to pages; the expansion is
+values. Sizes and a 64-bit sketch of the words bound a pair's similarity from above, so that only
+pairs that may be alike are moved on; their Jaccard similarity is computed exactly from the word
+arrays and kept when it reaches the threshold. Pairs are finally expanded back to pages; the expansion is
 the answer itself (every page pair of two near-equal sets), not an intermediate.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.feature import HashingTF, MinHashLSH
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,11 +32,42 @@ def jaccard(a, b):
     return (inter / union).cast("double")
 
 
+def word_bits(words):
+    """A 64-bit sketch of a word array: every word sets one bit."""
+    bit = F.transform(words, lambda w: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(w), F.lit(64)).cast("int")))
+    return F.aggregate(bit, F.lit(0).cast("long"), lambda bits, one: bits.bitwiseOR(one))
+
+
+def may_be_alike(n_a, bits_a, n_b, bits_b, threshold: float):
+    """False only for sets whose Jaccard similarity is below the threshold: each bit that one sketch has alone
+    stands for a word that its set has alone."""
+    common = F.least(n_a - F.bit_count(bits_a.bitwiseAND(F.bitwise_not(bits_b))), n_b - F.bit_count(bits_b.bitwiseAND(F.bitwise_not(bits_a))))
+    return common / (n_a + n_b - common) >= F.lit(threshold)
+
+
+def candidates(distinct_sets: DataFrame, threshold: float, rows_per_band: int, bands: int, num_features: int, seed: int) -> DataFrame:
+    """Pairs (a < b) of set_id whose sets share a band of MinHash values and may be alike."""
+    tf = HashingTF(inputCol="words", outputCol="features", numFeatures=num_features, binary=True)
+    vec = tf.transform(distinct_sets)
+    lsh = MinHashLSH(inputCol="features", outputCol="hashes", numHashTables=rows_per_band * bands, seed=seed).fit(vec)
+    hashed = lsh.transform(vec).select("set_id", F.size("words").alias("n"), word_bits(F.col("words")).alias("bits"), "hashes")
+    keys = [F.xxhash64(F.lit(i), F.slice("hashes", i * rows_per_band + 1, rows_per_band)) for i in range(bands)]
+    banded = hashed.select("set_id", "n", "bits", F.explode(F.array(*keys)).alias("key"))
+    return (
+        banded.alias("x")
+        .join(banded.alias("y"), "key")
+        .where(F.col("x.set_id") < F.col("y.set_id"))
+        .where(may_be_alike(F.col("x.n"), F.col("x.bits"), F.col("y.n"), F.col("y.bits"), threshold))
+        .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
+        .distinct()
+    )
+
+
 def near_duplicates(
     raw: DataFrame,
     threshold: float = 0.8,
-    rows_per_band: int = 5,
-    bands: int = 12,
+    rows_per_band: int = 8,
+    bands: int = 28,
     num_features: int = 1 << 20,
     seed: int = 7,
 ) -> DataFrame:
@@ -45,45 +76,18 @@ def near_duplicates(
 
     Banding: ``bands`` bands of ``rows_per_band`` MinHash values each. Two sets become
     candidates when all values of some band agree, which happens with probability
-    1 - (1 - s^r)^b for similarity s: about 99% at 0.8 and 3% at 0.3 with the defaults.
+    1 - (1 - s^r)^b for similarity s: above 99% at 0.8 and 0.2% at 0.3 with the defaults.
     """
-    sets = word_sets(raw)
-    distinct_sets = sets.groupBy("words").agg(F.min("url").alias("set_id"))
-    tf = HashingTF(inputCol="words", outputCol="features", numFeatures=num_features, binary=True)
-    vec = tf.transform(distinct_sets.where(F.size("words") > 0))
-    lsh = MinHashLSH(inputCol="features", outputCol="hashes", numHashTables=rows_per_band * bands, seed=seed).fit(vec)
-    hashed = lsh.transform(vec).select(
-        "set_id", "words", F.transform("hashes", lambda v: vector_to_array(v)[0]).alias("mh")
-    )
-    banded = hashed.select(
-        "set_id",
-        F.size("words").alias("n"),
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(i).alias("band"), F.xxhash64(F.slice("mh", i * rows_per_band + 1, rows_per_band)).alias("key"))
-                    for i in range(bands)
-                ]
-            )
-        ).alias("b"),
-    ).select("set_id", "n", "b.band", "b.key")
-    cands = (
-        banded.alias("x")
-        .join(banded.alias("y"), ["band", "key"])
-        .where(F.col("x.set_id") < F.col("y.set_id"))
-        # Sets of too different size cannot be alike.
-        .where((F.col("x.n") >= threshold * F.col("y.n")) & (F.col("y.n") >= threshold * F.col("x.n")))
-        .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
-        .distinct()
-    )
-    words = hashed.select("set_id", "words")
+    sets = word_sets(raw).where(F.size("words") > 0).withColumn("set_id", F.unhex(F.md5(F.concat_ws(" ", "words"))))
+    words = sets.groupBy("set_id").agg(F.first("words").alias("words"))
+    cands = candidates(words, threshold, rows_per_band, bands, num_features, seed)
     scored = (
         cands.join(words.withColumnRenamed("set_id", "a").withColumnRenamed("words", "wa"), "a")
         .join(words.withColumnRenamed("set_id", "b").withColumnRenamed("words", "wb"), "b")
         .select("a", "b", jaccard(F.col("wa"), F.col("wb")).alias("similarity"))
         .where(F.col("similarity") >= F.lit(threshold))
     )
-    members = sets.where(F.size("words") > 0).join(distinct_sets, "words").select("url", "set_id")
+    members = sets.select("url", "set_id")
     across = (
         scored.join(members.withColumnRenamed("url", "u1").withColumnRenamed("set_id", "a"), "a")
         .join(members.withColumnRenamed("url", "u2").withColumnRenamed("set_id", "b"), "b")

@@ -190,3 +190,18 @@ def test_near_duplicates_on_planted_pairs(spark):
     assert len(set(got) & exact) >= 0.9 * len(exact)
     for (a, b), s in got.items():
         assert abs(s - len(sets[a] & sets[b]) / len(sets[a] | sets[b])) < 1e-9 and s >= 0.8
+
+
+def test_only_pairs_that_may_be_alike_are_compared(spark):
+    """Made-up word sets: chance alone brings few of two million pairs to the exact comparison."""
+    from mise.operators.similarity import candidates
+
+    rnd = random.Random(5)
+    vocab = [f"zq{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(60)]
+    rows = [(i, sorted(rnd.sample(vocab, rnd.randint(12, 20)))) for i in range(2000)]
+    rows += [(2000 + i, sorted({*words[1:], "other"})) for i, words in rows[:50]]
+    got = candidates(spark.createDataFrame(rows, "set_id long, words array<string>"), 0.8, 8, 28, 1 << 20, 7)
+    pairs = {(r["a"], r["b"]) for r in got.collect()}
+    alike = {(i, 2000 + i) for i in range(50)}
+    assert len(pairs & alike) >= 45
+    assert len(pairs) < 200
