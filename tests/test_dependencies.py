@@ -8,6 +8,7 @@ from itertools import combinations
 
 import pytest
 
+from mise.operators import dependencies
 from mise.operators.dependencies import column_dependencies
 
 
@@ -42,3 +43,23 @@ def test_constant_columns_and_empty_tables(spark):
     table = spark.createDataFrame([("a", "c"), ("b", "c")], "x string, y string")
     assert [tuple(r) for r in column_dependencies(table, ["x", "y"]).collect()] == [([], "y", 0.0)]
     assert column_dependencies(table.limit(0), ["x", "y"]).count() == 0
+
+
+def test_sets_that_fail_by_far_are_not_counted_to_the_end(spark, monkeypatch):
+    rng = random.Random(3)
+    rows = [(str(i), *(str(rng.randint(0, 9)) for _ in range(3))) for i in range(1000)]
+    counted, errors = [], dependencies._errors
+
+    def noted(cells, wanted, first):
+        if not first:
+            counted.extend((columns, a) for columns, others in wanted for a in others)
+        return errors(cells, wanted, first)
+
+    monkeypatch.setattr(dependencies, "_errors", noted)
+    names = ["id", "a", "b", "c"]
+    table = spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names))
+    got = {(tuple(r.determinants), r.dependent): r.error for r in column_dependencies(table, names).collect()}
+    assert got == plain_dependencies(rows, names, 0.01)
+    # Only the empty set has a single group, which may lie outside the part counted first.
+    assert {(columns, a) for columns, a in counted if columns and len(columns) > 1} == set()
+    assert {(("id",), a) for a in "abc"} <= set(counted)
