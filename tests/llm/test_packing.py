@@ -18,6 +18,15 @@ def test_cached_ids_equal_the_tokenizers(tokenizer):
         assert encoder.encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_plain_words_take_the_short_way(tokenizer, monkeypatch):
+    plain, encoder, slow = Tokenizer.from_file(tokenizer), WordEncoder(tokenizer), []
+    whole = encoder._word
+    monkeypatch.setattr(encoder, "_word", lambda word: slow.append(word) or whole(word))
+    text = "Stir, stir... STIR the soup-pot; don't stop (ever)! caf\u00e9 --- a_b [salt] salt*** 3 salt"
+    assert encoder.encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert slow == [w.encode() for w in ("soup-pot;", "don't", "(ever)!", "caf\u00e9", "---", "a_b", "[salt]", "3")]
+
+
 def test_pieces_and_sequences_hold_every_token_once(make_docs, tokenizer):
     rng = random.Random(9)
     texts = [" ".join(rng.choices(["alpha", "Beta,", "gamma"], k=rng.choice([0, 1, 30, 200, 900]))) for _ in range(150)]
